@@ -1,0 +1,21 @@
+"""Size-checked broadcast of lookup tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup tables above this many rows are joined by shuffle instead.
+LOOKUP_ROW_LIMIT = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows of the lookup table, so it
+    stays cheap however large the table turns out to be. Beyond the bound
+    the table is returned unmarked and Spark plans a shuffle join (or a
+    broadcast chosen by adaptive execution from measured sizes).
+    """
+    rows = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df
