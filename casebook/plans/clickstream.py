@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from casebook.functions import exact_pct, trunc_mean
 from casebook.operators import attribute_intervals, bounded_broadcast, top_k
+from casebook.plans.duck import pct_sql
 from casebook.sources import read_table, write_table
 
 PAGE_VIEW, CART_ADD, PURCHASE, IMPRESSION, CLICK = 1, 2, 3, 4, 5
@@ -425,17 +426,6 @@ def run_campaign_visit_summary(spark: SparkSession, root: str) -> DataFrame:
 _DISTINCT_EVENTS = "(SELECT DISTINCT * FROM page_events)"
 
 
-def _pct_sql(num: str, den: str, scale: int = 2) -> str:
-    """DuckDB text for 100*num/den rounded half away from zero, exact for integers."""
-    unit = 10**scale
-    n = f"(CAST({num} AS HUGEINT) * {100 * unit})"
-    d = f"CAST({den} AS HUGEINT)"
-    return (
-        f"(CASE WHEN {d} = 0 THEN NULL ELSE "
-        f"sign({n}) * sign({d}) * ((2 * abs({n}) + abs({d})) // (2 * abs({d}))) / {float(unit)} END)"
-    )
-
-
 SITE_USER_COUNT_SQL = "SELECT CAST(count(DISTINCT user_id) AS BIGINT) AS unique_users FROM site_users"
 
 AVG_COOKIES_PER_USER_SQL = """
@@ -455,12 +445,12 @@ total AS (SELECT sum(events) AS total FROM per_type)
 SELECT CASE event_type WHEN 1 THEN 'Page View' WHEN 2 THEN 'Add to Cart' WHEN 3 THEN 'Purchase'
             WHEN 4 THEN 'Ad Impression' WHEN 5 THEN 'Ad Click' END AS event_name,
        CAST(events AS BIGINT) AS events,
-       {_pct_sql('events', 'total')} AS percentage
+       {pct_sql('events', 'total')} AS percentage
 FROM per_type, total WHERE event_type BETWEEN 1 AND 5
 """
 
 PURCHASE_VISIT_RATE_SQL = f"""
-SELECT {_pct_sql("count(DISTINCT CASE WHEN event_type = 3 THEN visit_id END)", "count(DISTINCT visit_id)")}
+SELECT {pct_sql("count(DISTINCT CASE WHEN event_type = 3 THEN visit_id END)", "count(DISTINCT visit_id)")}
        AS percentage_purchase
 FROM page_events
 """
@@ -470,7 +460,7 @@ WITH checkout AS (SELECT DISTINCT visit_id FROM page_events WHERE event_type = 1
 buyers AS (SELECT DISTINCT visit_id FROM page_events WHERE event_type = 3),
 q AS (SELECT count(*) AS n FROM checkout WHERE visit_id NOT IN (SELECT visit_id FROM buyers)),
 t AS (SELECT count(DISTINCT visit_id) AS n FROM page_events)
-SELECT {_pct_sql('q.n', 't.n')} AS percentage_view_checkout FROM q, t
+SELECT {pct_sql('q.n', 't.n')} AS percentage_view_checkout FROM q, t
 """
 
 TOP_VIEWED_PAGES_SQL = f"""
@@ -528,7 +518,7 @@ FUNNEL_TOP_PRODUCTS_SQL = " UNION ALL ".join(
 )
 
 PRODUCT_VIEW_TO_PURCHASE_SQL = f"""
-SELECT product_name, product_category, {_pct_sql('purchased', 'views')} AS purchase_per_view_percentage
+SELECT product_name, product_category, {pct_sql('purchased', 'views')} AS purchase_per_view_percentage
 FROM ({PRODUCT_FUNNEL_SQL})
 """
 
