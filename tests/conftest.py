@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 
 import pytest
@@ -10,6 +11,9 @@ from pyspark.sql import SparkSession
 
 from casebook.session import build_session
 
+# Let test modules import the shared helpers next to this file.
+sys.path.insert(0, os.path.dirname(__file__))
+
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
