@@ -16,9 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casebook.functions import trunc_mean
+from casebook.functions import exact_pct, trunc_mean
 from casebook.operators import exact_percentiles
-from casebook.plans.duck import trunc_div_sql
+from casebook.plans.duck import pct_sql, trunc_div_sql
 from casebook.sources import read_table
 
 OPEN_END = "9999-12-31"
@@ -169,6 +169,36 @@ def monthly_closing_balance(txns: DataFrame) -> DataFrame:
     )
 
 
+def balance_growth_share(txns: DataFrame, growth_pct: int = 5) -> DataFrame:
+    """Share of customers whose closing balance grew by more than ``growth_pct`` percent
+    from the end of their first active month to the end of the data.
+
+    Only customers with a positive first closing balance can qualify; the
+    share is of all customers, 2 dp. The first closing balance is the net of
+    the first active month and the last one the net of everything, so no
+    month series is needed.
+    """
+    month = F.trunc("txn_date", "month")
+    per_month = txns.groupBy("customer_id", month.alias("month")).agg(
+        F.coalesce(F.sum(signed_amount(F.col("txn_type"), F.col("txn_amount"))), F.lit(0))
+        .cast("long")
+        .alias("net")
+    )
+    per_customer = per_month.groupBy("customer_id").agg(
+        F.min_by("net", "month").alias("opening"),
+        F.sum("net").alias("closing"),
+    )
+    grew = (F.col("opening") > 0) & (
+        F.col("closing").cast("decimal(38,0)") * 100
+        > F.col("opening").cast("decimal(38,0)") * (100 + growth_pct)
+    )
+    return per_customer.agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(grew).alias("growing_customers"),
+        exact_pct(F.count_if(grew), F.count(F.lit(1))).alias("percentage"),
+    )
+
+
 def approx_transaction_amount_quantiles(txns: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile of amounts per transaction type.
 
@@ -233,6 +263,10 @@ def run_monthly_closing_balance(spark: SparkSession, root: str) -> DataFrame:
     return monthly_closing_balance(_txns(spark, root))
 
 
+def run_balance_growth_share(spark: SparkSession, root: str) -> DataFrame:
+    return balance_growth_share(_txns(spark, root))
+
+
 def run_approx_transaction_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return approx_transaction_amount_quantiles(_txns(spark, root))
 
@@ -311,3 +345,15 @@ SELECT m.customer_id, CAST(last_day(m.month) AS DATE) AS month_end,
 FROM months m LEFT JOIN t ON t.customer_id = m.customer_id AND t.month <= m.month
 GROUP BY 1, 2
 """
+
+BALANCE_GROWTH_SHARE_SQL = f"""
+WITH m AS (
+  SELECT customer_id, date_trunc('month', txn_date) AS month,
+         coalesce(sum(CASE WHEN txn_type = 'deposit' THEN txn_amount
+                           WHEN txn_type IN ('purchase', 'withdrawal') THEN -txn_amount ELSE 0 END), 0) AS net
+  FROM customer_transactions GROUP BY 1, 2
+),
+c AS (SELECT customer_id, arg_min(net, month) AS opening, sum(net) AS closing FROM m GROUP BY 1),
+g AS (SELECT count(*) AS customers, count(*) FILTER (WHERE opening > 0 AND closing * 100 > opening * 105) AS grew FROM c)
+SELECT customers, grew AS growing_customers, {pct_sql("grew", "customers")} AS percentage FROM g
+"""

@@ -131,3 +131,51 @@ def interest_month_coverage(metrics: DataFrame) -> DataFrame:
             "cumulative_percentage"
         ),
     )
+
+
+def coverage_threshold(metrics: DataFrame, share: float = 90.0) -> DataFrame:
+    """One row: the largest month count at which interests with at least that many
+    months reach ``share`` percent of all interests (the coverage cut-off)."""
+    coverage = interest_month_coverage(metrics)
+    return coverage.filter(F.col("cumulative_percentage") >= share).agg(
+        F.max("total_months").alias("threshold")
+    )
+
+
+def interest_pruning_impact(metrics: DataFrame, share: float = 90.0) -> DataFrame:
+    """What removing interests seen in fewer months than the coverage cut-off removes:
+    the cut-off, the interests removed and their metric records (rows with a month)."""
+    per_interest = (
+        metrics.filter(F.col("month_year").isNotNull())
+        .groupBy("interest_id")
+        .agg(
+            F.count_distinct("month_year").alias("total_months"),
+            F.count(F.lit(1)).alias("records"),
+        )
+    )
+    cut = coverage_threshold(metrics, share)
+    removed = F.col("total_months") < F.col("threshold")
+    return (
+        per_interest.crossJoin(F.broadcast(cut))
+        .groupBy("threshold")
+        .agg(
+            F.count_if(removed).alias("interests_removed"),
+            F.coalesce(F.sum(F.when(removed, F.col("records"))), F.lit(0)).alias("records_removed"),
+        )
+    )
+
+
+def interests_per_month_after_pruning(metrics: DataFrame, share: float = 90.0) -> DataFrame:
+    """Distinct interests per month once interests below the coverage cut-off are removed."""
+    dated = metrics.filter(F.col("month_year").isNotNull())
+    kept = (
+        months_per_interest(metrics)
+        .crossJoin(F.broadcast(coverage_threshold(metrics, share)))
+        .filter(F.col("total_months") >= F.col("threshold"))
+        .select("interest_id")
+    )
+    return (
+        dated.join(kept, "interest_id", "left_semi")
+        .groupBy("month_year")
+        .agg(F.count_distinct("interest_id").alias("interests"))
+    )
