@@ -14,11 +14,14 @@ _WIDE = "decimal(38,0)"
 
 
 def trunc_div(num: Column, den: Column) -> Column:
-    """``num / den`` truncated toward zero, as a long; NULL when ``den`` is 0 or NULL."""
-    n = num.cast(_WIDE)
-    d = den.cast(_WIDE)
-    # n % d keeps the sign of n, so n - n % d is the multiple of d nearest to zero.
-    return F.when(d != 0, ((n - n % d) / d).cast("long"))
+    """``num / den`` truncated toward zero, as a long; NULL when ``den`` is 0 or NULL.
+
+    Both sides are taken as 64-bit integers and divided with Spark's
+    integral division, which stays in generated code.
+    """
+    n = num.cast("long")
+    d = den.cast("long")
+    return F.when(d != 0, F.call_function("div", n, d))
 
 
 def trunc_mean(col: Column) -> Column:
@@ -26,17 +29,25 @@ def trunc_mean(col: Column) -> Column:
     return trunc_div(F.sum(col), F.count(col))
 
 
-def round_half_up(num: Column, den: Column, scale: int = 2, factor: int = 100) -> Column:
+def round_half_up(num: Column, den: Column, scale: int = 2, factor: int = 100, wide: bool = True) -> Column:
     """``factor * num / den`` rounded half away from zero to ``scale`` decimals, as a double.
 
     ``num`` and ``den`` must be integral. NULL when ``den`` is 0 or NULL.
+    With ``wide`` the arithmetic runs on 38-digit decimals, safe for any
+    64-bit totals; without it on 64-bit integers, which is several times
+    faster and exact while ``2 * factor * 10**scale * num`` fits in 63 bits
+    (per-row values of 32-bit columns, for example).
     """
     unit = 10**scale
-    n = num.cast(_WIDE) * F.lit(factor * unit)
-    d = den.cast(_WIDE)
+    kind = _WIDE if wide else "long"
+    n = num.cast(kind) * F.lit(factor * unit).cast(kind)
+    d = den.cast(kind)
     an = F.abs(n)
     ad = F.abs(d)
-    q = (an * 2 + ad - (an * 2 + ad) % (ad * 2)) / (ad * 2)
+    if wide:
+        q = (an * 2 + ad - (an * 2 + ad) % (ad * 2)) / (ad * 2)
+    else:
+        q = F.call_function("div", an * 2 + ad, ad * 2)
     signed = F.when((n < 0) != (d < 0), -q).otherwise(q)
     return F.when(d != 0, signed.cast("double") / F.lit(float(unit)))
 

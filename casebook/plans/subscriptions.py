@@ -173,11 +173,8 @@ def days_to_annual_plan(subs: DataFrame) -> DataFrame:
     )
     return per_customer.agg(
         trunc_div(
-            F.sum(
-                F.col("m").cast("decimal(38,0)") * F.col("sum_a")
-                - F.col("n").cast("decimal(38,0)") * F.col("sum_t")
-            ),
-            F.sum(F.col("m").cast("decimal(38,0)") * F.col("n")),
+            F.sum(F.col("m") * F.col("sum_a") - F.col("n") * F.col("sum_t")),
+            F.sum(F.col("m") * F.col("n")),
         )
         .cast("double")
         .alias("avg_conversion_days")

@@ -63,7 +63,9 @@ def clean_weekly_sales(raw: DataFrame) -> DataFrame:
             _code_lookup(segment, F.substring(segment, -1, 1), AGE_BANDS).alias("age_band"),
             _code_lookup(segment, F.substring(segment, 1, 1), DEMOGRAPHICS).alias("demographic"),
             "transactions",
-            round_half_up(F.col("sales"), F.col("transactions"), scale=2, factor=1).alias("avg_transaction"),
+            round_half_up(F.col("sales"), F.col("transactions"), scale=2, factor=1, wide=False).alias(
+                "avg_transaction"
+            ),
             F.col("sales").cast("long").alias("sales"),
         )
     )
