@@ -33,8 +33,26 @@ CHECKOUT_PAGE = 12
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per event: copies share (visit_id, sequence_number)."""
-    return events.dropDuplicates(["visit_id", "sequence_number"])
+    """One row per event.
+
+    Rows sharing (visit_id, sequence_number) are exact copies of one event,
+    so removing identical rows removes them; grouping on every column keeps
+    the de-duplication in a hash aggregate, which is faster than keeping
+    the first row per key.
+    """
+    return events.distinct()
+
+
+def events_by_visit(events: DataFrame) -> DataFrame:
+    """One row per event, hash-partitioned by visit_id.
+
+    Every later grouping or join keyed by visit_id (with or without more
+    keys) reuses this one shuffle: removing copies, counting per visit and
+    page, flagging purchasing visits and joining the two all run inside the
+    partitions. A visit holds few events, so no partition grows with a busy
+    cookie.
+    """
+    return distinct_events(events.repartition("visit_id"))
 
 
 def _is(event_type: int) -> Column:
@@ -165,10 +183,10 @@ def category_views_and_cart_adds(events: DataFrame, pages: DataFrame) -> DataFra
 
 def top_purchased_pages(events: DataFrame, pages: DataFrame, k: int = 3) -> DataFrame:
     """Pages with the most cart adds inside visits that purchased, ties to the smaller page_id."""
+    by_visit = events_by_visit(events)
     adds = (
-        distinct_events(events)
-        .filter(_is(CART_ADD))
-        .join(purchasing_visits(events), "visit_id", "left_semi")
+        by_visit.filter(_is(CART_ADD))
+        .join(purchasing_visits(by_visit), "visit_id", "left_semi")
         .groupBy("page_id")
         .agg(F.count(F.lit(1)).alias("purchases"))
     )
@@ -187,22 +205,23 @@ def product_funnel(events: DataFrame, pages: DataFrame) -> DataFrame:
     cart add counts as purchased in a purchasing visit and as abandoned
     otherwise; a pair with two or more cart adds counts in neither.
 
-    Plan: both aggregations are pre-aggregated per partition before their
-    shuffle, and the join to purchasing visits is on visit_id between two
-    already-reduced sides.
+    Plan: the events are shuffled once, by visit; the counts per (visit,
+    page), the purchasing visits and their join all run inside those
+    partitions, and only the per-(visit, page) counts, partially summed per
+    product, are shuffled again.
     """
     product_pages = bounded_broadcast(
         pages.filter(F.col("product_category").isNotNull()).select(
             "page_id", F.col("page_name").alias("product_name"), "product_category"
         )
     )
+    by_visit = events_by_visit(events)
     per_pair = (
-        distinct_events(events)
-        .filter(F.col("event_type").isin(PAGE_VIEW, CART_ADD))
+        by_visit.filter(F.col("event_type").isin(PAGE_VIEW, CART_ADD))
         .groupBy("visit_id", "page_id")
         .agg(F.count_if(_is(PAGE_VIEW)).alias("v"), F.count_if(_is(CART_ADD)).alias("c"))
     )
-    buyers = purchasing_visits(events).withColumn("purchasing", F.lit(True))
+    buyers = purchasing_visits(by_visit).withColumn("purchasing", F.lit(True))
     flagged = per_pair.join(buyers, "visit_id", "left")
     single = F.col("c") == 1
     bought = F.col("purchasing").isNotNull()
@@ -285,19 +304,18 @@ def campaign_visit_summary(
     Each event is matched to every campaign whose [start_date, end_date]
     contains its time, so a visit crossing a campaign boundary splits and
     overlapping campaigns each get the event; unmatched events get a NULL
-    campaign. Events of cookies unknown to ``users`` are dropped. The users
-    join is a shuffle join on cookie_id; adaptive execution splits the
-    partition of a very busy cookie.
+    campaign. Events of cookies unknown to ``users`` are dropped.
+
+    Plan: the events are shuffled once, by visit; campaign and page lookups
+    are broadcast, and the per-(visit, campaign) summary is built inside
+    those partitions. Only the summary rows meet the users table, so the
+    join on cookie_id moves one row per visit and campaign, and adaptive
+    execution splits the partition of a very busy cookie.
     """
-    cookies = users.select("cookie_id", "user_id").dropDuplicates(["cookie_id"])
     named_pages = bounded_broadcast(
         pages.select("page_id", "page_name", "product_category")
     )
-    matched = (
-        distinct_events(events)
-        .join(cookies, "cookie_id")
-        .join(named_pages, "page_id", "left")
-    )
+    matched = events_by_visit(events).join(named_pages, "page_id", "left")
     attributed = attribute_intervals(
         matched,
         campaigns.select(
@@ -313,7 +331,7 @@ def campaign_visit_summary(
         _is(CART_ADD) & F.col("product_category").isNotNull(),
         F.struct(F.col("sequence_number").alias("seq"), F.col("page_name").alias("name")),
     )
-    grouped = attributed.groupBy("user_id", "visit_id", "campaign_name").agg(
+    grouped = attributed.groupBy("visit_id", "cookie_id", "campaign_name").agg(
         F.min("event_time").alias("visit_start_time"),
         F.count_if(_is(PAGE_VIEW)).alias("page_views"),
         F.count_if(_is(CART_ADD)).alias("cart_adds"),
@@ -322,7 +340,8 @@ def campaign_visit_summary(
         F.count_if(_is(CLICK)).alias("click"),
         F.array_sort(F.collect_list(cart_item)).alias("__cart"),
     )
-    return grouped.select(
+    cookies = users.select("cookie_id", "user_id").dropDuplicates(["cookie_id"])
+    return grouped.join(cookies, "cookie_id").select(
         "user_id",
         "visit_id",
         "campaign_name",
