@@ -26,6 +26,7 @@ from casebook.functions import (
     trunc_mean,
 )
 from casebook.operators import bounded_broadcast, top_k
+from casebook.operators.lookup import LOOKUP_ROW_LIMIT
 from casebook.sources import read_table, write_table
 
 # Units that runners type after a distance (kilometres) or a duration (minutes).
@@ -128,12 +129,14 @@ def final_pizza_ingredients(orders: DataFrame, recipes: DataFrame) -> DataFrame:
 def topping_names_map(toppings: DataFrame) -> DataFrame:
     """One-row table holding a topping id to name map, marked for broadcast.
 
-    The topping list is size-checked first; a map column lets each pizza
-    row look names up in place, with no explode and no shuffle.
+    The topping list is size-checked first and refused above the lookup
+    bound, so the map is built from a bounded table; a map column lets each
+    pizza row look names up in place, with no explode and no shuffle.
     """
-    checked = bounded_broadcast(toppings)
+    if toppings.limit(LOOKUP_ROW_LIMIT + 1).count() > LOOKUP_ROW_LIMIT:
+        raise ValueError(f"the topping lookup holds more than {LOOKUP_ROW_LIMIT} rows")
     return F.broadcast(
-        checked.agg(
+        toppings.agg(
             F.map_from_entries(F.collect_list(F.struct("topping_id", "topping_name"))).alias(
                 "__names"
             )
@@ -142,19 +145,13 @@ def topping_names_map(toppings: DataFrame) -> DataFrame:
 
 
 def _sort_ignoring_case(names: Column) -> Column:
-    """Sort texts ignoring case, ties by code point."""
-
-    def compare(left: Column, right: Column) -> Column:
-        ll, lr = F.lower(left), F.lower(right)
-        return (
-            F.when(ll < lr, -1)
-            .when(ll > lr, 1)
-            .when(left < right, -1)
-            .when(left > right, 1)
-            .otherwise(0)
-        )
+    """Sort texts ignoring case, ties by code point.
 
-    return F.array_sort(names, compare)
+    Each text is paired with its lower-case form and the pairs are sorted
+    in their natural order, which avoids a per-comparison lambda.
+    """
+    keyed = F.transform(names, lambda n: F.struct(F.lower(n).alias("k"), n.alias("v")))
+    return F.transform(F.array_sort(keyed), lambda x: x["v"])
 
 
 # ---------------------------------------------------------------- counts
