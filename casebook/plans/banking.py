@@ -148,7 +148,8 @@ def monthly_closing_balance(txns: DataFrame) -> DataFrame:
         .cast("long")
         .alias("net")
     )
-    last = txns.agg(F.trunc(F.max("txn_date"), "month").alias("last_month"))
+    # Taken from the monthly aggregate, whose shuffle Spark reuses, instead of a second scan.
+    last = net.agg(F.max("month").alias("last_month"))
     order = Window.partitionBy("customer_id").orderBy("month")
     running = net.select(
         "customer_id",
