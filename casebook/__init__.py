@@ -13,9 +13,11 @@ Layout:
 - ``sources``: declared schemas, table readers and the writer used by jobs
   that store a result.
 - ``functions``: column expressions shared by jobs (missing-value cleanup,
-  list parsing, truncating means, exact percentage rounding, date parsing).
-- ``operators``: table operators shared by jobs (top-k, ties, as-of match,
-  shares, interval attribution, funnels, exact percentiles, month series).
+  list parsing, unit stripping, truncating means, exact percentage
+  rounding, date parsing).
+- ``operators``: table operators shared by jobs (size-checked broadcast,
+  top-k, best rows with ties, as-of date match, interval attribution,
+  exact percentiles).
 - ``plans``: one module per business domain with the jobs themselves.
 - ``streaming``: Structured Streaming jobs over the clickstream.
 """

@@ -142,6 +142,19 @@ def read_upserted(spark: SparkSession, table_path: str, keys: list[str], schema)
     )
 
 
+def compact_upserted(
+    spark: SparkSession, table_path: str, keys: list[str], schema, target_path: str
+) -> DataFrame:
+    """Write the current rows of an upserted table to ``target_path`` as plain Parquet.
+
+    Readers can switch to the compacted copy; the stream keeps appending
+    batches to ``table_path``, whose older batch folders may then be
+    archived by the table's owner.
+    """
+    read_upserted(spark, table_path, keys, schema).write.mode("errorifexists").parquet(target_path)
+    return spark.read.schema(schema).parquet(target_path)
+
+
 def stream_to_table(
     spark: SparkSession,
     rows: DataFrame,

@@ -42,3 +42,13 @@ def test_visit_summary_survives_restart(spark, data_dir):
     _split_events(spark, root, source)
     table = _resume_twice(spark, page_activity.visit_summary, ["visit_id"], source, work)
     assert_same_rows(table, page_activity.STREAM_VISIT_SUMMARY_SQL, root)
+
+
+def test_compacted_table_equals_current_rows(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    source = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _split_events(spark, root, source)
+    table = _resume_twice(spark, page_activity.visit_summary, ["visit_id"], source, work)
+    compacted = page_activity.compact_upserted(spark, f"{work}/table", ["visit_id"], table.schema, f"{work}/compacted")
+    assert sorted(map(tuple, compacted.collect())) == sorted(map(tuple, table.collect()))
