@@ -5,6 +5,12 @@ on the map side, so the shuffle carries one row per distinct value and
 partition, and a group with a huge number of rows costs no more than its
 number of distinct values. Cumulative counts then locate the values at
 positions floor((n-1)p) and ceil((n-1)p) of each group's sorted list.
+
+The cumulative counts are taken without sorting a whole group in one task:
+the (group, value) counts are range-partitioned, each range partition sums
+its counts per group, a window over those few partial sums gives every
+range partition its starting offset, and the running count is then taken
+inside each range partition.
 """
 
 from __future__ import annotations
@@ -30,15 +36,30 @@ def exact_percentiles(
         .groupBy(*keys, value)
         .agg(F.count(F.lit(1)).alias("__n"))
     )
-    order = Window.partitionBy(*keys).orderBy(value) if keys else Window.orderBy(value)
-    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    ranked = counts.select(
+    ranges = counts.repartitionByRange(*keys, value).withColumn("__part", F.spark_partition_id())
+    partial = ranges.groupBy("__part", *keys).agg(F.sum("__n").alias("__pn"))
+    group = Window.partitionBy(*keys) if keys else Window.partitionBy()
+    earlier = group.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per (range partition, group): a group spans few partitions, so this is small.
+    offsets = partial.select(
+        "__part",
+        *keys,
+        F.coalesce(F.sum("__pn").over(earlier), F.lit(0)).alias("__off"),
+        F.sum("__pn").over(group).alias("__total"),
+    )
+    if not keys:
+        offsets = F.broadcast(offsets)
+    upto = (
+        Window.partitionBy("__part", *keys)
+        .orderBy(value)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    ranked = ranges.join(offsets, ["__part", *keys]).select(
         *keys,
         F.col(value).cast("double").alias("__v"),
-        (F.sum("__n").over(upto) - F.col("__n")).alias("__lo"),
-        F.sum("__n").over(upto).alias("__hi"),
-        F.sum("__n").over(whole).alias("__total"),
+        (F.col("__off") + F.sum("__n").over(upto) - F.col("__n")).alias("__lo"),
+        (F.col("__off") + F.sum("__n").over(upto)).alias("__hi"),
+        "__total",
     )
     targets = []
     for name, p in probs.items():
