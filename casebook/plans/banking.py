@@ -272,7 +272,7 @@ def run_approx_transaction_amount_quantiles(spark: SparkSession, root: str) -> D
     return approx_transaction_amount_quantiles(_txns(spark, root))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- check SQL (DuckDB)
 
 DISTINCT_NODE_COUNT_SQL = "SELECT count(DISTINCT node_id) AS nodes FROM customer_nodes"
 

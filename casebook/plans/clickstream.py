@@ -440,7 +440,7 @@ def run_campaign_visit_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- check SQL (DuckDB)
 
 _DISTINCT_EVENTS = "(SELECT DISTINCT * FROM page_events)"
 

@@ -586,7 +586,7 @@ def run_delivery_speeds(spark: SparkSession, root: str) -> DataFrame:
     return delivery_speeds(_orders(spark, root), _runs(spark, root))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- check SQL (DuckDB)
 
 
 def _missing_sql(col: str) -> str:

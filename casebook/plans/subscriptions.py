@@ -294,7 +294,7 @@ def run_pro_to_basic_downgrades(spark: SparkSession, root: str) -> DataFrame:
     return pro_to_basic_downgrades(_subs(spark, root))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- check SQL (DuckDB)
 
 _PLANS_SQL = "(VALUES " + ", ".join(f"({k}, '{v}')" for k, v in PLAN_NAMES.items()) + ") AS p(plan_id, plan_name)"
 

@@ -314,7 +314,7 @@ def run_weighted_transaction_size(spark: SparkSession, root: str) -> DataFrame:
     return weighted_transaction_size(_clean(spark, root))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- check SQL (DuckDB)
 
 _PARSED_SQL = """
 SELECT *, CASE WHEN len(p) = 3 AND length(p[3]) = 2 AND TRY_CAST(p[3] AS INTEGER) IS NOT NULL
