@@ -33,14 +33,8 @@ CHECKOUT_PAGE = 12
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per event.
-
-    Rows sharing (visit_id, sequence_number) are exact copies of one event,
-    so removing identical rows removes them; grouping on every column keeps
-    the de-duplication in a hash aggregate, which is faster than keeping
-    the first row per key.
-    """
-    return events.distinct()
+    """One row per event: copies share (visit_id, sequence_number)."""
+    return events.dropDuplicates(["visit_id", "sequence_number"])
 
 
 def events_by_visit(events: DataFrame) -> DataFrame:
@@ -52,7 +46,10 @@ def events_by_visit(events: DataFrame) -> DataFrame:
     partitions. A visit holds few events, so no partition grows with a busy
     cookie.
     """
-    return distinct_events(events.repartition("visit_id"))
+    # Rows sharing (visit_id, sequence_number) are exact copies, so removing
+    # identical rows removes them; inside the visit partitions this runs as a
+    # hash aggregate with no further shuffle.
+    return events.repartition("visit_id").distinct()
 
 
 def _is(event_type: int) -> Column:
