@@ -23,11 +23,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from casebook.llm.store import open_store
 from casebook.session import shared_dir
 from casebook.sources.store import new_folder
 
@@ -192,7 +192,7 @@ def _writer(folder: str, width: str, ids_by_rank: np.ndarray) -> Callable[[Itera
         ranks = np.zeros(int(ids_by_rank.max(initial=0)) + 1, np.uint32)
         ranks[ids_by_rank] = np.arange(len(ids_by_rank))
         part = TaskContext.get().partitionId()
-        store, root = _filesystem(folder)
+        store, root = open_store(folder)
         store.create_dir(root)
         name, out, at = f"{part:06d}-{uuid.uuid4().hex}.tokens", None, 0
         try:
@@ -226,11 +226,6 @@ def _blocks(lengths: np.ndarray) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def _filesystem(folder: str) -> tuple[pa.fs.FileSystem, str]:
-    """The store of a folder named by URI or by an absolute path, and the path there."""
-    return pa.fs.FileSystem.from_uri(re.sub(r"^file:/+", "/", folder))
-
-
 def read_token_files(files: TokenFiles) -> DataFrame:
     """Read the blocks back: a row per document, in the order of the files.
 
@@ -253,7 +248,7 @@ def read_token_files(files: TokenFiles) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                store, path = _filesystem(row["file"])
+                store, path = open_store(row["file"])
                 with store.open_input_file(path) as file:
                     block = file.read_at(row["size"], row["start"])
                 count, size = np.frombuffer(block, "<u4", 2).tolist()

@@ -33,9 +33,10 @@ class Words(NamedTuple):
 
 
 def byte_table(separators: bytes) -> np.ndarray:
-    """A table that lower-cases A-Z and maps ``separators`` to zero."""
+    """A table that lower-cases A-Z and maps ``separators``, and nothing else, to zero."""
     table = np.arange(256, dtype=np.uint8)
     table[65:91] += 32
+    table[0] = 65  # free, as capitals have moved
     table[list(separators)] = 0
     return table
 
