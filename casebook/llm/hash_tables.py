@@ -61,7 +61,7 @@ def store_sums(rows: DataFrame, folder: str, derive: Derive, schema: str) -> Dat
         for shard, keys, values in _by_shard(batches):
             keys, values = sum_by_key(keys, values)
             for name, array in (("keys", keys), ("values", values.astype(np.min_scalar_type(values.max(initial=0))))):
-                _put(store, f"{root}/{shard}-{name}.npy", array)
+                put_array(store, f"{root}/{shard}-{name}.npy", array)
             yield from derive(keys, values)
 
     return rows.repartition("shard").sortWithinPartitions("shard").mapInArrow(run, schema)
@@ -88,7 +88,7 @@ def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarr
         yield shard, np.concatenate(keys), np.concatenate(values)
 
 
-def _put(store: fs.FileSystem, path: str, array: np.ndarray) -> None:
+def put_array(store: fs.FileSystem, path: str, array: np.ndarray) -> None:
     own = f"{path}.{uuid.uuid4().hex}"
     buffer = io.BytesIO()
     np.save(buffer, array)
@@ -123,11 +123,11 @@ class MappedSums:
             if store.get_file_info(paths[0]).type == fs.FileType.NotFound:  # no key fell into it
                 self.open[shard] = np.zeros(0, np.uint64), np.zeros((0, self.columns))
             else:
-                self.open[shard] = _map(store, paths[0]), _map(store, paths[1])
+                self.open[shard] = map_array(store, paths[0]), map_array(store, paths[1])
         return self.open[shard]
 
 
-def _map(store: fs.FileSystem, path: str) -> np.ndarray:
+def map_array(store: fs.FileSystem, path: str) -> np.ndarray:
     """Map a file into memory; one in a remote store by way of an unnamed local copy."""
     if isinstance(store, fs.LocalFileSystem):
         return np.load(path, mmap_mode="r")

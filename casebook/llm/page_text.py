@@ -44,7 +44,8 @@ TAG_GROUPS = (
     {"article", "main"}, {"section", "div"}, {"nav", "menu"}, {"header"}, {"footer"}, {"aside"}, {"form", "fieldset", "input", "label", "dialog"},
     {"p", "blockquote", "pre"}, {"h1", "h2", "h3", "h4", "h5", "h6"}, {"ul", "ol", "dl", "li"}, {"a"},
 )
-GOOD_WORDS = frozenset("article articlebody body content entry main post story text".split())
+# Words in the tag or the attributes of an element that tell of main text, and of anything else.
+GOOD_WORDS = frozenset("article articlebody content entry main post story text".split())
 BAD_WORDS = frozenset(
     "ad ads advert advertisement aside banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright dialog disqus footer form header login"
     " menu modal nav navbar navigation newsletter notice pagination popup promo recommended related replies reply search share sharing sidebar signup social"
@@ -78,7 +79,7 @@ class _Reader(HTMLParser):
         page.tags.append(tag)
         page.parents.append(self.open[-1])
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role", "itemprop", "aria-label"))
-        page.words.append(frozenset(_WORD.findall(named.lower())))
+        page.words.append(frozenset([tag, *_WORD.findall(named.lower())]))
         if tag not in VOID:
             self.open.append(len(page.tags) - 1)
 
@@ -193,6 +194,8 @@ def main_elements(page: Page, chance: np.ndarray) -> np.ndarray:
     root. The likeliest labelling that never goes back is found from the leaves up.
     """
     yes, no = np.log(np.clip(chance, 1e-4, 1)), np.log(np.clip(1 - chance, 1e-4, 1))
+    if len(chance) == 1:  # text without any element
+        return np.ones(1, bool)
     best = np.stack([no, yes, no], axis=1)  # before, in, after
     n = len(chance)
     for i in range(n - 1, 0, -1):
@@ -243,6 +246,8 @@ def compose_page(texts: list[str], seed: int) -> tuple[str, str]:
     """
     pick = random.Random(seed)
     spare, own = texts[:3] or [""], texts[3:] or texts or [""]
+    if pick.random() < 0.3:
+        own = own[: pick.randint(1, 3)]
 
     def other() -> str:
         words = pick.choice(spare).split() or ["more"]

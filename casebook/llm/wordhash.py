@@ -77,10 +77,31 @@ def find_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> Word
     first[offsets] = True
     start = np.flatnonzero(inside[1:-1] & (first[:-1] | ~inside[:-2]))
     end = np.flatnonzero(inside[1:-1] & (first[1:] | ~inside[2:])) + 1
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(np.where(inside[1:-1], _CODES[mapped], np.uint64(0)) * _power(_BASE, len(data)), out=total[1:])
-    hashes = mix((total[end] - total[start]) * _power(_BASE_INVERSE, len(data) + 1)[start])
-    return Words(hashes, np.searchsorted(start, offsets))
+    codes = np.where(inside[1:-1], _CODES[mapped], np.uint64(0))
+    return Words(hash_spans(codes, start, end), np.searchsorted(start, offsets))
+
+
+def hash_spans(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """One hash for each span of a sequence of byte codes."""
+    total = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * _power(_BASE, len(codes)), out=total[1:])
+    return mix((total[end] - total[start]) * _power(_BASE_INVERSE, len(codes) + 1)[start])
+
+
+def find_units(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """Hash the units of documents: each run of spaces with what follows up to the next.
+
+    The units of a document, which must begin with a space, make it up whole.
+    """
+    space = data == 32
+    start = np.flatnonzero(space & ~np.append(False, space[:-1]) | _starts(offsets, len(data)))
+    return Words(hash_spans(_CODES[data], start, np.append(start[1:], len(data))), np.searchsorted(start, offsets))
+
+
+def _starts(offsets: np.ndarray, size: int) -> np.ndarray:
+    first = np.zeros(size + 1, bool)
+    first[offsets] = True
+    return first[:-1]
 
 
 def gram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
