@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from casebook.llm.hash_tables import map_array, put_array, shard_of
 from casebook.llm.store import open_store
-from casebook.llm.wordhash import find_units, text_slices
+from casebook.llm.wordhash import Words, find_units, spread, text_slices
 from casebook.session import shared_dir
 from casebook.sources.store import new_folder
 
@@ -143,7 +143,7 @@ def store_paths(docs: DataFrame, pieces: Pieces) -> StoredPaths:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, byte_ids, _ = shared.value
         for batch in batches:
-            keys = [find_units(data, offsets).hashes for data, offsets in text_slices(batch.column(0))]
+            keys = [_find_units(data, offsets).hashes for data, offsets in text_slices(batch.column(0))]
             found = []
             for unit, cuts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 path, start = [], 0
@@ -212,10 +212,10 @@ class _Paths:
         return self.open[shard]
 
 
-def spread(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """All indexes of runs that begin at ``first`` and have ``counts`` members."""
-    before = np.cumsum(counts) - counts
-    return np.arange(counts.sum()) + np.repeat(first - before, counts)
+def _find_units(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """The units of texts that begin with a space: each run of spaces with what follows."""
+    space = data == 32
+    return find_units(data, offsets, space & ~np.append(False, space[:-1]))[0]
 
 
 def encode_pieces(docs: DataFrame, pieces: Pieces) -> DataFrame:
@@ -233,7 +233,7 @@ def encode_pieces(docs: DataFrame, pieces: Pieces) -> DataFrame:
         for batch in batches:
             done = 0
             for data, offsets in text_slices(batch.column(1)):
-                units = find_units(data, offsets)
+                units = _find_units(data, offsets)
                 keys, at = np.unique(units.hashes, return_inverse=True)
                 counts, ids = paths.get(keys)
                 first = np.cumsum(counts) - counts

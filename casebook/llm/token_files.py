@@ -19,6 +19,8 @@ import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -28,14 +30,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casebook.llm.store import open_store
+from casebook.llm.wordhash import find_units, spread, text_slices
 from casebook.session import shared_dir
 from casebook.sources.store import new_folder
 
 # Ids in one block; a longer document makes a block of its own.
 BLOCK_IDS = 1 << 20
-# Encoded words that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 200_000
-TEXTS_AT_ONCE = 500
+# Encoded words that a worker remembers before it starts afresh, about 30 bytes each.
+REMEMBERED_WORDS = 2_000_000
+# Bytes of text that are encoded at once.
+ENCODED_BYTES = 4 << 20
+
+# Kinds of bytes: 3 for ASCII letters, 2 for other ASCII characters, 1 for ASCII white space, 0 for parts of any others.
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[:128] = 2
+_KINDS[[9, 10, 11, 12, 13, 32]] = 1
+_KINDS[65:91] = _KINDS[97:123] = 3
 
 # Lengths of the four ids that a control byte describes, where each begins, and their sum.
 _LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
@@ -46,9 +56,10 @@ _SUMS = _LENGTHS.sum(axis=1)
 class TextEncoder:
     """Encodes whole texts, each distinct word of them once.
 
-    Tokens of a byte-level vocabulary never reach across the start of a word
-    that follows a single space. Texts are cut there, and the ids of words seen
-    before are reused. Other vocabularies encode texts uncut.
+    A byte-level vocabulary splits texts by a fixed rule before it looks at
+    words. Texts are cut where that rule always splits, and the ids of words
+    seen before are reused, known by their hashes. Other vocabularies encode
+    each text uncut.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -65,23 +76,57 @@ class TextEncoder:
             and not split.get("add_prefix_space")
             and not model.get("normalizer")
         )
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        if not self.by_word:
-            return self._ids(texts)
-        cut = [re.split(r" (?=\S)", text) for text in texts]
-        firsts = self._ids([words[0] for words in cut])
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        fresh = list({word for words in cut for word in words[1:]}.difference(self.known))
-        self.known.update(zip(fresh, self._ids([" " + word for word in fresh])))
-        return [first + b"".join(map(self.known.__getitem__, words[1:])) for first, words in zip(firsts, cut)]
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.keys, self.first = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.counts, self.ids = np.zeros(0, np.int32), np.zeros(0, np.uint32)
+
+    def encode(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids of runs of texts; those of text i are ids[bounds[i]:bounds[i + 1]]."""
+        for data, offsets in text_slices(column, ENCODED_BYTES):
+            begins = _sure_splits(data) if self.by_word else np.zeros(len(data), bool)
+            units, start, end = find_units(data, offsets, begins)
+            keys, where, at = np.unique(units.hashes, return_index=True, return_inverse=True)
+            if len(self.keys) > REMEMBERED_WORDS:
+                self._forget()
+            fresh = where[~self._known(keys)]
+            self._learn(units.hashes[fresh], [data[a:b].tobytes().decode() for a, b in zip(start[fresh], end[fresh])])
+            known = np.searchsorted(self.keys, keys)
+            counts = self.counts[known][at]
+            yield self.ids[spread(self.first[known][at], counts)], np.append(0, np.cumsum(counts))[units.bounds]
+
+    def _known(self, keys: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.keys, keys)
+        return self.keys[np.minimum(at, len(self.keys) - 1)] == keys if len(self.keys) else np.zeros(len(keys), bool)
+
+    def _learn(self, keys: np.ndarray, words: list[str]) -> None:
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        counts = np.fromiter(map(len, found), np.int32, len(found))
+        at = np.searchsorted(self.keys, keys)  # the keys are sorted
+        self.first = np.insert(self.first, at, len(self.ids) + np.cumsum(counts) - counts)
+        self.counts = np.insert(self.counts, at, counts)
+        self.keys = np.insert(self.keys, at, keys)
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32, counts.sum()))
+
+
+def _sure_splits(data: np.ndarray) -> np.ndarray:
+    """Bytes at which the byte-level rule splits whatever else the text holds.
+
+    These are the ends of ASCII words, the ends of ASCII characters other than
+    white space before white space, a letter after a single line break, and a
+    space before a character that is surely no white space.
+    """
+    kind = _KINDS[data]
+    before = np.append(0, kind[:-1]) if len(kind) else kind
+    after = np.append(kind[1:], 0) if len(kind) else kind
+    single = np.append([False, False], (kind[:-2] > 1) & (data[1:-1] == 10)) if len(kind) > 1 else np.zeros(len(kind), bool)
+    return (
+        ((before == 3) & (kind > 0) & (kind < 3))
+        | ((before > 1) & (kind == 1))
+        | (single & (kind == 3))
+        | ((data == 32) & (after > 1))
+    )
 
 
 def pack(values: np.ndarray) -> tuple[bytes, bytes]:
@@ -127,17 +172,26 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataF
     width = _width(tokenizer_json)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = TextEncoder(tokenizer_json), np.array([end_id], "<u4").tobytes()
+        encoder = _encoder(tokenizer_json)
         for batch in batches:
-            for i in range(0, len(batch), TEXTS_AT_ONCE):
-                some = batch.slice(i, TEXTS_AT_ONCE)
-                found = encoder.encode([t or "" for t in some.column(1).to_pylist()])
-                ids = [np.frombuffer(x + end, "<u4").astype(width).tobytes() for x in found]
-                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            done = 0
+            for ids, bounds in encoder.encode(batch.column(1)):
+                n = len(bounds) - 1
+                closed = np.insert(ids, bounds[1:], end_id).astype(width)
+                ends = (bounds + np.arange(n + 1)) * closed.itemsize
+                binary = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(closed)])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, n), binary], ["doc_id", "ids"])
+                done += n
 
     return rows.mapInArrow(encode, f"doc_id {kind}, ids binary")
 
 
+@lru_cache(1)
+def _encoder(tokenizer_json: str) -> TextEncoder:
+    """The encoder of this worker, which keeps its words from task to task."""
+    return TextEncoder(tokenizer_json)
+
+
 def _width(tokenizer_json: str) -> str:
     from tokenizers import Tokenizer
 
@@ -261,7 +315,9 @@ def read_token_files(files: TokenFiles) -> DataFrame:
                     ["doc_id", "start", "n_tokens", "ids_crc32"],
                 )
 
-    return blocks.mapInArrow(read, f"doc_id {kind}, start long, n_tokens long, ids_crc32 long")
+    # The index is small, but each of its rows stands for a block to read.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return blocks.repartition(tasks, "file", "start").mapInArrow(read, f"doc_id {kind}, start long, n_tokens long, ids_crc32 long")
 
 
 def token_file_contents(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:

@@ -88,14 +88,20 @@ def hash_spans(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return mix((total[end] - total[start]) * _power(_BASE_INVERSE, len(codes) + 1)[start])
 
 
-def find_units(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Hash the units of documents: each run of spaces with what follows up to the next.
+def find_units(data: np.ndarray, offsets: np.ndarray, begins: np.ndarray) -> tuple[Words, np.ndarray, np.ndarray]:
+    """Cut documents into units and hash them; also returns where each begins and ends.
 
-    The units of a document, which must begin with a space, make it up whole.
+    A unit begins with each document and at each byte that ``begins`` marks.
     """
-    space = data == 32
-    start = np.flatnonzero(space & ~np.append(False, space[:-1]) | _starts(offsets, len(data)))
-    return Words(hash_spans(_CODES[data], start, np.append(start[1:], len(data))), np.searchsorted(start, offsets))
+    start = np.flatnonzero(begins | _starts(offsets, len(data)))
+    end = np.append(start[1:], len(data)) if len(start) else start
+    return Words(hash_spans(_CODES[data], start, end), np.searchsorted(start, offsets)), start, end
+
+
+def spread(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """All indexes of runs that begin at ``first`` and have ``counts`` members."""
+    before = np.cumsum(counts) - counts
+    return np.arange(counts.sum()) + np.repeat(first - before, counts)
 
 
 def _starts(offsets: np.ndarray, size: int) -> np.ndarray:
