@@ -27,9 +27,9 @@ from casebook.session import shared_dir
 from casebook.sources.store import new_folder
 
 # Bytes of training text for each shard of the model's tables.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 # Slices of text whose tokens are counted or looked up together.
-SLICES_AT_ONCE = 8
+SLICES_AT_ONCE = 4
 
 _WORDS = byte_table(b" \t\n\v\f\r")
 _START, _END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
