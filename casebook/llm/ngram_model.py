@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from casebook.llm.folds import in_fold
 from casebook.llm.hash_tables import MappedSums, keyed_rows, keyed_schema, store_sums, sum_by_key
+from casebook.llm.store import use_small_batches
 from casebook.llm.wordhash import byte_table, find_words, text_slices
 from casebook.session import shared_dir
 from casebook.sources.store import new_folder
@@ -120,6 +121,7 @@ def fit_pairs(docs: DataFrame) -> PairModel:
     teach their end token.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     texts = docs.select("text")
     shards = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES
     folder = new_folder(shared_dir(spark), "word-pairs")

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.llm.hash_tables import map_array, put_array, shard_of
-from casebook.llm.store import open_store
+from casebook.llm.store import open_store, use_small_batches
 from casebook.llm.wordhash import Words, find_units, spread, text_slices
 from casebook.session import shared_dir
 from casebook.sources.store import new_folder
@@ -218,18 +218,32 @@ def _find_units(data: np.ndarray, offsets: np.ndarray) -> Words:
     return find_units(data, offsets, space & ~np.append(False, space[:-1]))[0]
 
 
-def encode_pieces(docs: DataFrame, pieces: Pieces) -> DataFrame:
+class _Decoder:
+    """Puts the bytes of pieces together."""
+
+    def __init__(self, texts: list[bytes]):
+        self.sizes = np.array([len(t) for t in texts])
+        self.begins, self.data = np.cumsum(self.sizes) - self.sizes, np.frombuffer(b"".join(texts), np.uint8)
+
+    def text(self, ids: np.ndarray) -> str:
+        """The text of some ids, without the space that was put before it."""
+        return self.data[spread(self.begins[ids], self.sizes[ids])].tobytes()[1:].decode("utf-8", "replace")
+
+
+def encode_pieces(docs: DataFrame, pieces: Pieces, with_text: bool = False) -> DataFrame:
     """``doc_id`` and ``ids``, the piece ids of each whole text.
 
-    Null and empty texts have no ids. Repeated rows each get their own row.
+    ``with_text`` adds the ``text`` that is decoded from the ids at once. Null and empty texts have no ids. Repeated rows each get their own row.
     """
+    use_small_batches(docs.sparkSession)
     stored = store_paths(docs, pieces)
+    shared = docs.sparkSession.sparkContext.broadcast(pieces.texts)
     text = F.when(F.length("text") > 0, F.concat(F.lit(" "), "text"))
     rows = docs.select("doc_id", text.alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        paths = _Paths(stored)
+        paths, decoder = _Paths(stored), _Decoder(shared.value)
         for batch in batches:
             done = 0
             for data, offsets in text_slices(batch.column(1)):
@@ -240,10 +254,13 @@ def encode_pieces(docs: DataFrame, pieces: Pieces) -> DataFrame:
                 own = ids[spread(first[at], counts[at])]
                 ends = np.append(0, np.cumsum(counts[at]))[units.bounds]
                 lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(own.astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(lists)), lists], ["doc_id", "ids"])
+                columns = {"doc_id": batch.column(0).slice(done, len(lists)), "ids": lists}
+                if with_text:
+                    columns["text"] = pa.array([decoder.text(own[a:b]) for a, b in zip(ends, ends[1:])], pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
                 done += len(lists)
 
-    return rows.mapInArrow(encode, f"doc_id {kind}, ids array<int>")
+    return rows.mapInArrow(encode, f"doc_id {kind}, ids array<int>" + ", text string" * with_text)
 
 
 def decode_pieces(encoded: DataFrame, pieces: Pieces) -> DataFrame:
@@ -252,13 +269,9 @@ def decode_pieces(encoded: DataFrame, pieces: Pieces) -> DataFrame:
     schema = encoded.withColumn("text", F.lit("")).schema
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes = np.array([len(t) for t in shared.value])
-        begins, data = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(shared.value), np.uint8)
+        decoder = _Decoder(shared.value)
         for batch in batches:
-            texts = []
-            for ids in batch.column("ids"):
-                own = np.asarray(ids.values)
-                texts.append(data[spread(begins[own], sizes[own])].tobytes()[1:].decode("utf-8", "replace"))
+            texts = [decoder.text(np.asarray(ids.values)) for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
     return encoded.mapInArrow(decode, schema)
@@ -271,5 +284,5 @@ def document_pieces(spark: SparkSession, data_dir: str, model_file: str | None =
     environment variable TOKENIZER_DIR names.
     """
     pieces = load_pieces(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    decoded = decode_pieces(encode_pieces(spark.read.parquet(f"{data_dir}/documents.parquet"), pieces), pieces)
+    decoded = encode_pieces(spark.read.parquet(f"{data_dir}/documents.parquet"), pieces, with_text=True)
     return decoded.select("doc_id", F.array_size("ids").cast("long").alias("n_pieces"), "ids", "text")

@@ -5,6 +5,15 @@ from __future__ import annotations
 import re
 
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+# Rows that Python workers receive at once. Texts can be long, and Spark's own bound is 10,000 rows.
+ROWS_AT_ONCE = 1000
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Bound the memory of Python workers in this session by handing them fewer rows at once."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
 
 
 def open_store(folder: str) -> tuple[fs.FileSystem, str]:
