@@ -1,4 +1,4 @@
-"""Ranking operators: top-k, best rows with ties and as-of date matches.
+"""Ranking operators: top-k and best rows with ties.
 
 None of them sorts a whole fact table inside a window: ties are found by
 aggregating the best value per group and joining it back, which Spark
@@ -8,7 +8,7 @@ one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,6 +21,13 @@ def top_k(df: DataFrame, metric: str, k: int, tie_break: list[str]) -> DataFrame
     return df.orderBy(F.col(metric).desc(), *[F.col(c).asc() for c in tie_break]).limit(k)
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on ``keys`` where a NULL key matches a NULL key."""
+    renamed = right.withColumnsRenamed({k: f"__right_{k}" for k in keys})
+    condition = [F.col(k).eqNullSafe(F.col(f"__right_{k}")) for k in keys]
+    return left.join(renamed, condition).drop(*[f"__right_{k}" for k in keys])
+
+
 def keep_top_ties(df: DataFrame, keys: list[str], metric: str) -> DataFrame:
     """Rows whose ``metric`` equals the maximum of their group; all ties kept.
 
@@ -29,30 +36,8 @@ def keep_top_ties(df: DataFrame, keys: list[str], metric: str) -> DataFrame:
     best_name = "__best"
     if keys:
         best = df.groupBy(*keys).agg(F.max(metric).alias(best_name))
-        joined = df.join(best, keys)
+        joined = join_null_safe(df, best, keys)
     else:
         best = df.agg(F.max(metric).alias(best_name))
         joined = df.join(F.broadcast(best), F.col(metric) == F.col(best_name))
     return joined.filter(F.col(metric) == F.col(best_name)).drop(best_name)
-
-
-def nearest_date_rows(
-    rows: DataFrame,
-    keys: list[str],
-    date_col: str,
-    condition: Column,
-    direction: str,
-) -> DataFrame:
-    """As-of match: per key, every row on the earliest (``'first'``) or
-    latest (``'last'``) date among the rows meeting ``condition``.
-
-    Repeated rows on that date are all kept.
-    """
-    eligible = rows.filter(condition)
-    pick = F.min if direction == "first" else F.max
-    chosen = eligible.groupBy(*keys).agg(pick(date_col).alias("__chosen"))
-    return (
-        eligible.join(chosen, keys)
-        .filter(F.col(date_col) == F.col("__chosen"))
-        .drop("__chosen")
-    )

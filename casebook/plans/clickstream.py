@@ -152,8 +152,7 @@ def checkout_without_purchase_rate(events: DataFrame, checkout_page: int = CHECK
 def top_viewed_pages(events: DataFrame, pages: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` most viewed pages, ties to the smaller page_id."""
     views = (
-        distinct_events(events)
-        .filter(_is(PAGE_VIEW))
+        distinct_events(events.filter(_is(PAGE_VIEW)))
         .groupBy("page_id")
         .agg(F.count(F.lit(1)).alias("counts"))
     )
@@ -167,8 +166,7 @@ def category_views_and_cart_adds(events: DataFrame, pages: DataFrame) -> DataFra
         pages.filter(F.col("product_category").isNotNull()).select("page_id", "product_category")
     )
     return (
-        distinct_events(events)
-        .filter(F.col("event_type").isin(PAGE_VIEW, CART_ADD))
+        distinct_events(events.filter(F.col("event_type").isin(PAGE_VIEW, CART_ADD)))
         .join(product_pages, "page_id")
         .groupBy("product_category")
         .agg(

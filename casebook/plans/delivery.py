@@ -26,14 +26,14 @@ from casebook.functions import (
     trunc_mean,
 )
 from casebook.operators import bounded_broadcast, top_k
-from casebook.operators.lookup import LOOKUP_ROW_LIMIT
 from casebook.sources import read_table, write_table
 
 # Units that runners type after a distance (kilometres) or a duration (minutes).
 DISTANCE_UNITS = ["km"]
 DURATION_UNITS = ["minutes", "minute", "mins"]
 
-PICKUP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+PICKUP_FORMAT = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$"
+PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)$"
 
 
 # ---------------------------------------------------------------- cleaning
@@ -65,8 +65,8 @@ def clean_runner_orders(runs: DataFrame) -> DataFrame:
     return runs.dropDuplicates(["order_id"]).select(
         "order_id",
         "runner_id",
-        F.try_to_timestamp(pickup, F.lit(PICKUP_FORMAT)).cast("timestamp_ntz").alias("pickup_time"),
-        distance.try_cast("double").alias("distance"),
+        F.when(pickup.rlike(PICKUP_FORMAT), pickup.try_cast("timestamp_ntz")).alias("pickup_time"),
+        F.when(distance.rlike(PLAIN_NUMBER), distance.try_cast("double")).alias("distance"),
         duration.try_cast("int").alias("duration"),
         missing_to_null(F.col("cancellation")).alias("cancellation"),
     )
@@ -126,22 +126,21 @@ def final_pizza_ingredients(orders: DataFrame, recipes: DataFrame) -> DataFrame:
     )
 
 
-def topping_names_map(toppings: DataFrame) -> DataFrame:
-    """One-row table holding a topping id to name map, marked for broadcast.
+def with_topping_names(rows: DataFrame, ids: str, toppings: DataFrame, names: str) -> DataFrame:
+    """Add ``names``, a map from the topping ids in the list ``ids`` to their names.
 
-    The topping list is size-checked first and refused above the lookup
-    bound, so the map is built from a bounded table; a map column lets each
-    pizza row look names up in place, with no explode and no shuffle.
+    Each distinct list is looked up once, in an equality join with the
+    toppings, so the topping table may have any size. Ids without a name are
+    absent; lists without a named topping get a NULL map.
     """
-    if toppings.limit(LOOKUP_ROW_LIMIT + 1).count() > LOOKUP_ROW_LIMIT:
-        raise ValueError(f"the topping lookup holds more than {LOOKUP_ROW_LIMIT} rows")
-    return F.broadcast(
-        toppings.agg(
-            F.map_from_entries(F.collect_list(F.struct("topping_id", "topping_name"))).alias(
-                "__names"
-            )
-        )
+    lists = rows.select(F.col(ids).alias("__list")).distinct()
+    named = (
+        lists.select("__list", F.explode(F.array_distinct("__list")).alias("topping_id"))
+        .join(toppings.filter(F.col("topping_name").isNotNull()), "topping_id")
+        .groupBy("__list")
+        .agg(F.map_from_entries(F.collect_list(F.struct("topping_id", "topping_name"))).alias(names))
     )
+    return rows.join(named, F.col(ids) == F.col("__list"), "left").drop("__list")
 
 
 def _sort_ignoring_case(names: Column) -> Column:
@@ -337,11 +336,10 @@ def delivery_speeds(orders: DataFrame, runs: DataFrame) -> DataFrame:
 
 def standard_pizza_ingredients(recipes: DataFrame, toppings: DataFrame) -> DataFrame:
     """Each recipe's named toppings joined by ', ', ordered by topping id."""
-    names = topping_names_map(toppings)
-    ids = F.array_sort(parse_id_list(F.col("toppings")))
-    named = F.filter(F.transform(ids, lambda i: F.col("__names")[i]), lambda n: n.isNotNull())
+    listed = recipes.select("pizza_id", "pizza_name", F.array_sort(parse_id_list(F.col("toppings"))).alias("__ids"))
+    named = F.filter(F.transform("__ids", lambda i: F.col("__names")[i]), lambda n: n.isNotNull())
     return (
-        recipes.crossJoin(names)
+        with_topping_names(listed, "__ids", toppings, "__names")
         .select("pizza_id", "pizza_name", named.alias("__named"))
         .filter(F.size("__named") > 0)
         .select("pizza_id", "pizza_name", F.array_join("__named", ", ").alias("ingredients"))
@@ -373,20 +371,19 @@ def order_item_labels(orders: DataFrame, recipes: DataFrame, toppings: DataFrame
     Identical pizzas of an order merge into one row. Names inside each part
     are the distinct known topping names in code-point order.
     """
-    names = topping_names_map(toppings)
     pizza_names = bounded_broadcast(recipes.select("pizza_id", "pizza_name"))
 
     def named(ids: str) -> Column:
-        looked_up = F.transform(F.coalesce(F.col(ids), F.array().cast("array<int>")), lambda i: F.col("__names")[i])
-        return F.array_sort(F.array_distinct(F.filter(looked_up, lambda n: n.isNotNull())))
+        return F.array_sort(F.array_distinct(F.map_values(f"__{ids}")))
 
     def part(prefix: str, ids: str) -> Column:
         texts = named(ids)
         return F.when(F.size(texts) > 0, F.concat(F.lit(prefix), F.array_join(texts, ", "))).otherwise("")
 
+    with_extras = with_topping_names(orders, "extras", toppings, "__extras")
     labelled = (
-        orders.join(pizza_names, "pizza_id", "left")
-        .crossJoin(names)
+        with_topping_names(with_extras, "exclusions", toppings, "__exclusions")
+        .join(pizza_names, "pizza_id", "left")
         .select(
             "order_id",
             "customer_id",
@@ -410,10 +407,8 @@ def pizza_ingredient_labels(ingredients: DataFrame, recipes: DataFrame, toppings
 
     Each topping id is counted in the list; ids without a name are dropped;
     a count above 1 prefixes 'Nx'. The texts are sorted ignoring case, ties
-    by code point. Every pizza row keeps its own row, computed in place
-    from a broadcast name map, so nothing is shuffled.
+    by code point. Every pizza row keeps its own row.
     """
-    names = topping_names_map(toppings)
     pizza_names = bounded_broadcast(recipes.select("pizza_id", "pizza_name"))
     ids = F.coalesce(F.col("final_ingredients"), F.array().cast("array<int>"))
     known = F.filter(F.array_distinct(ids), lambda i: F.col("__names")[i].isNotNull())
@@ -423,10 +418,10 @@ def pizza_ingredient_labels(ingredients: DataFrame, recipes: DataFrame, toppings
         name = F.col("__names")[i]
         return F.when(n > 1, F.concat(n.cast("string"), F.lit("x"), name)).otherwise(name)
 
-    text = F.array_join(_sort_ignoring_case(F.transform(known, render)), ", ")
+    text = F.coalesce(F.array_join(_sort_ignoring_case(F.transform(known, render)), ", "), F.lit(""))
     return (
-        ingredients.join(pizza_names, "pizza_id")
-        .crossJoin(names)
+        with_topping_names(ingredients, "final_ingredients", toppings, "__names")
+        .join(pizza_names, "pizza_id")
         .select("order_id", F.concat(F.col("pizza_name"), F.lit(": "), text).alias("ingredients_list"))
     )
 
@@ -449,7 +444,7 @@ def delivery_revenue(orders: DataFrame, runs: DataFrame, recipes: DataFrame, ext
     priced = delivered_pizzas(orders, runs).join(prices, "pizza_id")
     return priced.agg(
         F.sum("price").cast("long").alias("total_sales"),
-        F.sum(F.col("price") + F.lit(extra_price) * F.coalesce(F.size("extras"), F.lit(0)))
+        F.sum(F.col("price") + F.lit(extra_price) * F.coalesce(F.array_size("extras"), F.lit(0)))
         .cast("long")
         .alias("total_sales_with_extras"),
     )

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casebook.operators import bounded_broadcast, keep_top_ties
+from casebook.operators import bounded_broadcast, join_null_safe, keep_top_ties
 
 RATE = 10
 BONUS_PRODUCT = "sushi"
@@ -61,7 +61,7 @@ def _items_on_chosen_date(rows: DataFrame, keys: list[str], pick, keep_repeats:
     columns = [c for c in rows.columns if c not in keys]
     counted = rows.groupBy(*keys, *columns).agg(F.count(F.lit(1)).alias("__n"))
     chosen = counted.groupBy(*keys).agg(pick("order_date").alias("__date"))
-    picked = counted.join(chosen, keys).filter(F.col("order_date") == F.col("__date"))
+    picked = join_null_safe(counted, chosen, keys).filter(F.col("order_date") == F.col("__date"))
     if keep_repeats:
         picked = picked.withColumn("__copy", F.explode(F.array_repeat(F.lit(1), F.col("__n").cast("int"))))
     return picked.select(*keys, *columns)

@@ -13,6 +13,8 @@ averages over pairs are computed from per-customer counts and sums.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -145,7 +147,7 @@ def plan_mix_ever(subs: DataFrame) -> DataFrame:
 def annual_upgrades_in_year(subs: DataFrame, year: int = 2020) -> DataFrame:
     """Distinct customers starting the pro annual plan in ``year``."""
     return (
-        subs.filter(_plan(PRO_ANNUAL) & (F.year("start_date") == year))
+        subs.filter(_plan(PRO_ANNUAL) & F.col("start_date").between(date(year, 1, 1), date(year, 12, 31)))
         .agg(F.count_distinct("customer_id").alias("total_customers"))
     )
 
@@ -237,7 +239,7 @@ def pro_to_basic_downgrades(subs: DataFrame, year: int = 2020) -> DataFrame:
         with_prev.filter(
             _plan(BASIC_MONTHLY)
             & (F.col("prev_plan") == PRO_MONTHLY)
-            & (F.year("start_date") == year)
+            & F.col("start_date").between(date(year, 1, 1), date(year, 12, 31))
         )
         .agg(F.count_distinct("customer_id").alias("downgraded_customers"))
     )

@@ -68,7 +68,7 @@ def hourly_page_activity(events: DataFrame) -> DataFrame:
     kept = events.filter(F.col("event_time").isNotNull() & F.col("page_id").isNotNull())
     return (
         kept.dropDuplicates(["visit_id", "sequence_number"])
-        .groupBy(F.date_trunc("hour", "event_time").alias("window_start"), "page_id")
+        .groupBy(F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("window_start"), "page_id")
         .agg(
             F.count_if(_is(PAGE_VIEW)).alias("views"),
             F.count_if(_is(CART_ADD)).alias("cart_adds"),
