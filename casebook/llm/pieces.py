@@ -8,6 +8,11 @@ fold over them finds the path that the model takes: starting from single
 characters, it merges two neighbours into the best piece there is, the leftmost
 of equals first.
 
+In the shuffle each edge travels with its unit, which would grow with the
+square of a unit's length. Units of more than SHORT_UNIT characters, such as
+encoded files or scripts without spaces, therefore stay whole, and the task that
+holds one builds and folds the same lattice in place.
+
 The paths are stored under 64-bit hashes of their units, in sorted arrays that
 the workers map into memory to put whole documents together.
 """
@@ -15,6 +20,7 @@ the workers map into memory to put whole documents together.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -34,8 +40,8 @@ from casebook.sources.store import new_folder
 SPACE = "▁"  # stands for a space in pieces
 # Bytes of text for each shard of the stored paths.
 SHARD_BYTES = 4 << 20
-# Boundaries of a unit of up to this many characters fit into a long.
-SHORT_UNIT = 62
+# Units up to this long are folded in Spark, as their boundaries fit into a long.
+SHORT_UNIT = 61
 # The rank of runs of spaces. They come last, the longest first, and merge any number of neighbours.
 RUN_RANK = (1 << 31) - 1
 
@@ -73,9 +79,9 @@ def lattice(units: DataFrame, pieces: DataFrame, longest: int) -> DataFrame:
 
     ``pieces`` has ``piece`` and ``rank``. An edge has the rank of its piece,
     its first character and its length, and the best edge comes first. Each unit has an edge without length as well, so
-    units that match no piece stay.
+    units that match no piece stay; units above SHORT_UNIT have no other.
     """
-    size = F.char_length("unit")
+    size = F.when(F.char_length("unit") > SHORT_UNIT, 1).otherwise(F.char_length("unit"))
     starts = units.select("unit", F.explode(F.sequence(F.lit(0), size - 1)).alias("start"))
     shortest = F.when(F.col("start") == 0, 1).otherwise(F.least(F.lit(2), size - F.col("start")))
     lengths = F.sequence(shortest, F.least(F.lit(longest), size - F.col("start")))
@@ -106,28 +112,39 @@ def _merge_short(edges: Column, size: Column) -> Column:
     return F.reverse(F.lpad(F.bin(cuts), size + 1, "0")).cast("binary")
 
 
-def _merge_long(edges: Column, size: Column) -> Column:
-    """The same fold over one byte for each boundary, for units of any length."""
-    zeros = F.lit("0" * 64)
+def merge_long(unit: str, ranks: dict[str, int], longest: int) -> bytes:
+    """The boundaries of a unit of any length, in time and memory that grow with its length."""
+    found = array("q")
+    for start in range(len(unit) - 1):
+        for end in range(start + 2, min(start + longest, len(unit)) + 1):
+            rank = ranks.get(unit[start:end])
+            if rank is not None:
+                found.extend((rank, start, end))
+    rank, start, end = np.frombuffer(found, np.int64).reshape(-1, 3).T if found else np.zeros((3, 0), np.int64)
+    order = np.lexsort((-end, start, rank))
+    cuts = bytearray(b"1" * (len(unit) + 1))
+    for i in order:
+        a, b = int(start[i]), int(end[i])
+        inner = cuts.count(b"1", a + 1, b)
+        if cuts[a] == cuts[b] == 49 and (inner == 1 or inner > 1 and rank[i] == RUN_RANK):
+            cuts[a + 1 : b] = b"0" * (b - a - 1)
+    return bytes(cuts)
 
-    def step(cuts: Column, edge: Column) -> Column:
-        length = -edge["negative_length"]
-        here = F.substring(cuts, edge["start"] + 1, length + 1).cast("string")
-        inner = F.substring(here, F.lit(2), length - 1)
-        fits = here.startswith("1") & here.endswith("1") & _mergeable(F.length(F.replace(inner, F.lit("0"), F.lit(""))), edge)
-        blank = F.substring(zeros, F.lit(1), length - 1).cast("binary")
-        return F.when(fits, F.overlay(cuts, blank, edge["start"] + 2)).otherwise(cuts)
 
-    return F.aggregate(edges, F.repeat(F.lit("1"), size + 1).cast("binary"), step)
+def piece_ranks(pieces: Pieces) -> dict[str, int]:
+    """The order in which pieces of several characters merge."""
+    return {p: i if p.strip(" ") else RUN_RANK for i, p in enumerate(pieces.ids) if len(p) > 1}
 
 
 def unit_boundaries(units: DataFrame, pieces: Pieces) -> DataFrame:
-    """``unit`` and ``cuts`` of each distinct unit: one character for each place, ``1`` where a piece begins or ends."""
+    """``unit`` and ``cuts`` of each distinct unit: one character for each place, ``1`` where a piece begins or ends.
+
+    ``cuts`` is null for units above SHORT_UNIT, which ``merge_long`` folds.
+    """
     spark = units.sparkSession
-    rank = {p: i if p.strip(" ") else RUN_RANK for i, p in enumerate(pieces.ids) if len(p) > 1}
-    table = spark.createDataFrame(list(rank.items()), "piece string, rank int")  # as large as the vocabulary
+    table = spark.createDataFrame(list(piece_ranks(pieces).items()), "piece string, rank int")  # as large as the vocabulary
     edges, size = F.col("edges"), F.char_length("unit")
-    cuts = F.when(size < SHORT_UNIT, _merge_short(edges, size)).otherwise(_merge_long(edges, size))
+    cuts = F.when(size <= SHORT_UNIT, _merge_short(edges, size))
     return lattice(units, table, max(map(len, pieces.ids))).select("unit", cuts.alias("cuts"))
 
 
@@ -142,10 +159,12 @@ def store_paths(docs: DataFrame, pieces: Pieces) -> StoredPaths:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, byte_ids, _ = shared.value
+        ranks, longest = piece_ranks(shared.value), max(map(len, ids))
         for batch in batches:
             keys = [_find_units(data, offsets).hashes for data, offsets in text_slices(batch.column(0))]
             found = []
             for unit, cuts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                cuts = cuts or merge_long(unit, ranks, longest)
                 path, start = [], 0
                 while start < len(unit):
                     end = cuts.index(b"1", start + 1)

@@ -120,6 +120,19 @@ def test_pieces_match_the_library_and_decode(docs, texts):
             assert r.ids == library.encode(text)
 
 
+def test_pieces_of_words_of_any_length(spark):
+    import sentencepiece
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    pick = random.Random(8)
+    # Made up: runs without spaces around and far above the length that Spark folds by itself.
+    rows = ["".join(pick.choices("etaoinsh中文の9é", k=k)) for k in (58, 59, 60, 61, 62, 63, 200_000)] + ["a" * 5000, " " * 70 + "b"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    found = {r.doc_id: (r.ids, r.text) for r in pieces.encode_pieces(docs, pieces.load_pieces(path), with_text=True).collect()}
+    assert found == {i: (library.encode(t), t) for i, t in enumerate(rows)}
+
+
 def test_word_pair_probabilities_sum_to_one(spark):
     pick = random.Random(2)
     rows = [(i, sentence(pick, 30)) for i in range(60)]
