@@ -1,12 +1,10 @@
 """Table operators shared by the jobs of several domains."""
 
-from casebook.operators.lookup import bounded_broadcast
 from casebook.operators.ranking import join_null_safe, keep_top_ties, top_k
 from casebook.operators.quantiles import exact_percentiles
 from casebook.operators.intervals import attribute_intervals
 
 __all__ = [
-    "bounded_broadcast",
     "keep_top_ties",
     "join_null_safe",
     "top_k",

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casebook.operators.lookup import LOOKUP_ROW_LIMIT
+# Interval tables of up to this many rows are sent to every task.
+BROADCAST_ROWS = 100_000
 
 
 def attribute_intervals(
@@ -14,7 +15,7 @@ def attribute_intervals(
     time_col: str,
     start_col: str,
     end_col: str,
-    max_broadcast_rows: int = LOOKUP_ROW_LIMIT,
+    max_broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Left-join ``events`` to every interval with ``start <= time <= end``.
 
@@ -23,16 +24,23 @@ def attribute_intervals(
 
     A small interval table (checked by row count) is broadcast, and the
     range condition is evaluated next to each event with no shuffle of the
-    events. A large one is expanded to one row per calendar day it touches,
-    so the match becomes an equi-join on the day plus the range condition,
-    which Spark runs as a partitioned hash or sort-merge join.
+    events. A large one is expanded to one row per calendar day it touches
+    between the first and the last event, so the match becomes an equi-join on
+    the day plus the range condition, which Spark runs as a partitioned hash
+    or sort-merge join. An interval without an end in sight costs no more days
+    than the events span.
     """
     condition = (F.col(time_col) >= F.col(start_col)) & (F.col(time_col) <= F.col(end_col))
     if intervals.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
         return events.join(F.broadcast(intervals), condition, "left")
     day = "__day"
-    by_day = intervals.withColumn(
-        day, F.explode(F.sequence(F.to_date(start_col), F.to_date(end_col)))
+    span = events.agg(F.to_date(F.min(time_col)).alias("__first"), F.to_date(F.max(time_col)).alias("__last"))
+    first, last = F.greatest(F.to_date(start_col), "__first"), F.least(F.to_date(end_col), "__last")
+    by_day = (
+        intervals.crossJoin(F.broadcast(span))
+        .filter(first <= last)
+        .withColumn(day, F.explode(F.sequence(first, last)))
+        .drop("__first", "__last")
     )
     keyed = events.withColumn(day, F.to_date(time_col))
     return keyed.join(by_day, (keyed[day] == by_day[day]) & condition, "left").drop(day)

@@ -7,17 +7,27 @@ number of distinct values. Cumulative counts then locate the values at
 positions floor((n-1)p) and ceil((n-1)p) of each group's sorted list.
 
 The cumulative counts are taken without sorting a whole group in one task:
-the (group, value) counts are range-partitioned, each range partition sums
-its counts per group, a window over those few partial sums gives every
-range partition its starting offset, and the running count is then taken
-inside each range partition.
+every value falls into a bin that depends on the value alone, each bin sums
+its counts per group, a window over those few sums gives every bin its
+starting offset, and the running count is then taken inside each bin.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casebook.operators.ranking import join_null_safe
+
+# Bins for each factor e of a value's size: neighbours in a bin differ by 0.4% or less than one.
+BINS_PER_E = 256
+
+
+def value_bin(value: Column) -> Column:
+    """A bin number that never falls as ``value`` grows; a double has some 180,000 bins per sign."""
+    number = value.cast("double")
+    return F.signum(number) * F.floor(F.log1p(F.abs(number)) * BINS_PER_E)
+
 
 def exact_percentiles(
     df: DataFrame,
@@ -29,20 +39,20 @@ def exact_percentiles(
 
     For a group's n sorted values v[0..n-1], percentile p is the value at
     position (n-1)p, linearly interpolated between neighbours. NULL values
-    are ignored; groups without values are absent.
+    are ignored; groups without values are absent. NULL keys form a group.
     """
     counts = (
         df.filter(F.col(value).isNotNull())
         .groupBy(*keys, value)
         .agg(F.count(F.lit(1)).alias("__n"))
     )
-    ranges = counts.repartitionByRange(*keys, value).withColumn("__part", F.spark_partition_id())
-    partial = ranges.groupBy("__part", *keys).agg(F.sum("__n").alias("__pn"))
+    binned = counts.withColumn("__bin", value_bin(F.col(value)))
+    partial = binned.groupBy("__bin", *keys).agg(F.sum("__n").alias("__pn"))
     group = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    earlier = group.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per (range partition, group): a group spans few partitions, so this is small.
+    earlier = group.orderBy("__bin").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per (bin, group), however many values a group has.
     offsets = partial.select(
-        "__part",
+        "__bin",
         *keys,
         F.coalesce(F.sum("__pn").over(earlier), F.lit(0)).alias("__off"),
         F.sum("__pn").over(group).alias("__total"),
@@ -50,11 +60,11 @@ def exact_percentiles(
     if not keys:
         offsets = F.broadcast(offsets)
     upto = (
-        Window.partitionBy("__part", *keys)
+        Window.partitionBy("__bin", *keys)
         .orderBy(value)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    ranked = ranges.join(offsets, ["__part", *keys]).select(
+    ranked = join_null_safe(binned, offsets, ["__bin", *keys]).select(
         *keys,
         F.col(value).cast("double").alias("__v"),
         (F.col("__off") + F.sum("__n").over(upto) - F.col("__n")).alias("__lo"),

@@ -16,11 +16,11 @@ tables named like the inputs, as an independent check.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casebook.functions import exact_pct, trunc_mean
-from casebook.operators import attribute_intervals, bounded_broadcast, top_k
+from casebook.operators import attribute_intervals, top_k
 from casebook.plans.duck import pct_sql
 from casebook.sources import read_table, write_table
 
@@ -56,17 +56,24 @@ def _is(event_type: int) -> Column:
     return F.col("event_type") == event_type
 
 
-def visit_flags(events: DataFrame) -> DataFrame:
-    """Per visit: whether it purchased and whether it viewed the checkout page."""
-    return events.groupBy("visit_id").agg(
-        F.bool_or(_is(PURCHASE)).alias("purchased"),
-        F.bool_or(_is(PAGE_VIEW) & (F.col("page_id") == CHECKOUT_PAGE)).alias("viewed_checkout"),
-    )
+def visit_page_counts(events: DataFrame) -> DataFrame:
+    """Page views and cart adds per visit and page, and whether the visit purchased on any page.
 
-
-def purchasing_visits(events: DataFrame) -> DataFrame:
-    """Distinct visits with at least one purchase event, in any order."""
-    return events.filter(_is(PURCHASE)).select("visit_id").distinct()
+    The events are read once and shuffled once, by visit; copies, counts and
+    the flag are settled inside those partitions.
+    """
+    needed = events.select("visit_id", "sequence_number", "page_id", "event_type")
+    counts = (
+        events_by_visit(needed)
+        .groupBy("visit_id", "page_id")
+        .agg(
+            F.count_if(_is(PAGE_VIEW)).alias("views"),
+            F.count_if(_is(CART_ADD)).alias("cart_adds"),
+            F.coalesce(F.bool_or(_is(PURCHASE)), F.lit(False)).alias("purchase"),
+        )
+    )
+    in_visit = F.max("purchase").over(Window.partitionBy("visit_id"))
+    return counts.withColumn("purchased", in_visit & F.col("visit_id").isNotNull()).filter("views + cart_adds > 0").drop("purchase")
 
 
 # ---------------------------------------------------------------- users
@@ -156,13 +163,13 @@ def top_viewed_pages(events: DataFrame, pages: DataFrame, k: int = 3) -> DataFra
         .groupBy("page_id")
         .agg(F.count(F.lit(1)).alias("counts"))
     )
-    named = views.join(bounded_broadcast(pages.select("page_id", "page_name")), "page_id")
+    named = views.join(pages.select("page_id", "page_name"), "page_id")
     return top_k(named, "counts", k, ["page_id"]).select("page_id", "page_name", "counts")
 
 
 def category_views_and_cart_adds(events: DataFrame, pages: DataFrame) -> DataFrame:
     """Page views and cart adds per product category."""
-    product_pages = bounded_broadcast(
+    product_pages = (
         pages.filter(F.col("product_category").isNotNull()).select("page_id", "product_category")
     )
     return (
@@ -178,14 +185,13 @@ def category_views_and_cart_adds(events: DataFrame, pages: DataFrame) -> DataFra
 
 def top_purchased_pages(events: DataFrame, pages: DataFrame, k: int = 3) -> DataFrame:
     """Pages with the most cart adds inside visits that purchased, ties to the smaller page_id."""
-    by_visit = events_by_visit(events)
     adds = (
-        by_visit.filter(_is(CART_ADD))
-        .join(purchasing_visits(by_visit), "visit_id", "left_semi")
+        visit_page_counts(events)
+        .filter(F.col("purchased") & (F.col("cart_adds") > 0))
         .groupBy("page_id")
-        .agg(F.count(F.lit(1)).alias("purchases"))
+        .agg(F.sum("cart_adds").alias("purchases"))
     )
-    named = adds.join(bounded_broadcast(pages.select("page_id", "page_name")), "page_id")
+    named = adds.join(pages.select("page_id", "page_name"), "page_id")
     return top_k(named, "purchases", k, ["page_id"]).select("page_id", "page_name", "purchases")
 
 
@@ -200,34 +206,24 @@ def product_funnel(events: DataFrame, pages: DataFrame) -> DataFrame:
     cart add counts as purchased in a purchasing visit and as abandoned
     otherwise; a pair with two or more cart adds counts in neither.
 
-    Plan: the events are shuffled once, by visit; the counts per (visit,
-    page), the purchasing visits and their join all run inside those
-    partitions, and only the per-(visit, page) counts, partially summed per
-    product, are shuffled again.
+    The events are shuffled once, by visit; only their counts, partially
+    summed per product, are shuffled again.
     """
-    product_pages = bounded_broadcast(
+    product_pages = (
         pages.filter(F.col("product_category").isNotNull()).select(
             "page_id", F.col("page_name").alias("product_name"), "product_category"
         )
     )
-    by_visit = events_by_visit(events)
-    per_pair = (
-        by_visit.filter(F.col("event_type").isin(PAGE_VIEW, CART_ADD))
-        .groupBy("visit_id", "page_id")
-        .agg(F.count_if(_is(PAGE_VIEW)).alias("v"), F.count_if(_is(CART_ADD)).alias("c"))
-    )
-    buyers = purchasing_visits(by_visit).withColumn("purchasing", F.lit(True))
-    flagged = per_pair.join(buyers, "visit_id", "left")
-    single = F.col("c") == 1
-    bought = F.col("purchasing").isNotNull()
+    single = F.col("cart_adds") == 1
     return (
-        flagged.join(product_pages, "page_id")
+        visit_page_counts(events)
+        .join(product_pages, "page_id")
         .groupBy("product_name", "product_category")
         .agg(
-            F.sum("v").cast("long").alias("views"),
-            F.sum("c").cast("long").alias("cart_adds"),
-            F.count_if(single & ~bought).alias("abandoned"),
-            F.count_if(single & bought).alias("purchased"),
+            F.sum("views").alias("views"),
+            F.sum("cart_adds").alias("cart_adds"),
+            F.count_if(single & ~F.col("purchased")).alias("abandoned"),
+            F.count_if(single & F.col("purchased")).alias("purchased"),
         )
     )
 
@@ -307,7 +303,7 @@ def campaign_visit_summary(
     join on cookie_id moves one row per visit and campaign, and adaptive
     execution splits the partition of a very busy cookie.
     """
-    named_pages = bounded_broadcast(
+    named_pages = (
         pages.select("page_id", "page_name", "product_category")
     )
     matched = events_by_visit(events).join(named_pages, "page_id", "left")

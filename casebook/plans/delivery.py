@@ -25,7 +25,7 @@ from casebook.functions import (
     strip_suffix,
     trunc_mean,
 )
-from casebook.operators import bounded_broadcast, top_k
+from casebook.operators import top_k
 from casebook.sources import read_table, write_table
 
 # Units that runners type after a distance (kilometres) or a duration (minutes).
@@ -108,7 +108,7 @@ def final_pizza_ingredients(orders: DataFrame, recipes: DataFrame) -> DataFrame:
     Other repeats stay. Empty lists are NULL. Pizzas without a recipe are
     dropped.
     """
-    recipe_ids = bounded_broadcast(
+    recipe_ids = (
         recipes.select("pizza_id", parse_id_list(F.col("toppings")).alias("toppings"))
     )
     empty = F.array().cast("array<int>")
@@ -190,7 +190,7 @@ def ordered_pizzas_by_name(orders: DataFrame, recipes: DataFrame) -> DataFrame:
     """Pizzas ordered per name, cancelled orders included; grouped by pizza only."""
     per_pizza = orders.groupBy("pizza_id").agg(F.count(F.lit(1)).alias("n"))
     return (
-        per_pizza.join(bounded_broadcast(recipes.select("pizza_id", "pizza_name")), "pizza_id")
+        per_pizza.join(recipes.select("pizza_id", "pizza_name"), "pizza_id")
         .groupBy("pizza_name")
         .agg(F.sum("n").cast("long").alias("counts"))
     )
@@ -348,7 +348,7 @@ def standard_pizza_ingredients(recipes: DataFrame, toppings: DataFrame) -> DataF
 
 def top_extra_and_exclusion(pairs: DataFrame, toppings: DataFrame) -> DataFrame:
     """Most frequent extra and exclusion over the extras-by-exclusions pairs, ties to the smaller id."""
-    names = bounded_broadcast(toppings.select("topping_id", "topping_name"))
+    names = toppings.select("topping_id", "topping_name")
     picks = []
     for modifier, column in (("extra", "extra_id"), ("exclusion", "exclusion_id")):
         counts = (
@@ -371,7 +371,7 @@ def order_item_labels(orders: DataFrame, recipes: DataFrame, toppings: DataFrame
     Identical pizzas of an order merge into one row. Names inside each part
     are the distinct known topping names in code-point order.
     """
-    pizza_names = bounded_broadcast(recipes.select("pizza_id", "pizza_name"))
+    pizza_names = recipes.select("pizza_id", "pizza_name")
 
     def named(ids: str) -> Column:
         return F.array_sort(F.array_distinct(F.map_values(f"__{ids}")))
@@ -409,7 +409,7 @@ def pizza_ingredient_labels(ingredients: DataFrame, recipes: DataFrame, toppings
     a count above 1 prefixes 'Nx'. The texts are sorted ignoring case, ties
     by code point. Every pizza row keeps its own row.
     """
-    pizza_names = bounded_broadcast(recipes.select("pizza_id", "pizza_name"))
+    pizza_names = recipes.select("pizza_id", "pizza_name")
     ids = F.coalesce(F.col("final_ingredients"), F.array().cast("array<int>"))
     known = F.filter(F.array_distinct(ids), lambda i: F.col("__names")[i].isNotNull())
 
@@ -434,13 +434,13 @@ def topping_usage(ingredients: DataFrame, toppings: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("counts"))
     )
     return counts.join(
-        bounded_broadcast(toppings.select("topping_id", "topping_name")), "topping_id"
+        toppings.select("topping_id", "topping_name"), "topping_id"
     ).select("topping_id", "topping_name", "counts")
 
 
 def delivery_revenue(orders: DataFrame, runs: DataFrame, recipes: DataFrame, extra_price: int = 1) -> DataFrame:
     """Revenue of delivered pizzas at list price, and with ``extra_price`` per listed extra."""
-    prices = bounded_broadcast(recipes.select("pizza_id", "price"))
+    prices = recipes.select("pizza_id", "price")
     priced = delivered_pizzas(orders, runs).join(prices, "pizza_id")
     return priced.agg(
         F.sum("price").cast("long").alias("total_sales"),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casebook.functions import exact_pct
-from casebook.operators import bounded_broadcast
+
 
 METRIC_COLUMNS = ["_month", "interest_id", "old_month_year", "month_year"]
 
@@ -51,9 +51,7 @@ def interest_key_reconciliation(interest_map: DataFrame, metrics: DataFrame) ->
     from the metrics (each unmatched count NULL when it is 0)."""
     ids = interest_map.select("id")
     metric_ids = metrics.select("interest_id").filter(F.col("interest_id").isNotNull()).distinct()
-    unmatched_metrics = metrics.join(
-        bounded_broadcast(ids), metrics["interest_id"] == ids["id"], "left_anti"
-    ).agg(F.count(F.lit(1)).alias("not_in_metric"))
+    unmatched_metrics = metrics.join(ids, metrics["interest_id"] == ids["id"], "left_anti").agg(F.count(F.lit(1)).alias("not_in_metric"))
     unmatched_map = interest_map.join(
         metric_ids, interest_map["id"] == metric_ids["interest_id"], "left_anti"
     ).agg(F.count(F.lit(1)).alias("not_in_map"))
@@ -70,7 +68,7 @@ def interest_key_reconciliation(interest_map: DataFrame, metrics: DataFrame) ->
 
 def _with_map(metrics: DataFrame, interest_map: DataFrame) -> DataFrame:
     lookup = interest_map.select("id", "interest_name", "created_at")
-    return metrics.join(bounded_broadcast(lookup), metrics["interest_id"] == lookup["id"])
+    return metrics.join(lookup, metrics["interest_id"] == lookup["id"])
 
 
 def interest_detail(metrics: DataFrame, interest_map: DataFrame, interest_id: int) -> DataFrame:

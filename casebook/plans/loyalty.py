@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casebook.operators import bounded_broadcast, join_null_safe, keep_top_ties
+from casebook.operators import join_null_safe, keep_top_ties
 
 RATE = 10
 BONUS_PRODUCT = "sushi"
@@ -30,12 +30,12 @@ PROMO_DAYS = 7
 
 def matched_sales(sales: DataFrame, menu: DataFrame) -> DataFrame:
     """Sales joined to their menu item; the menu is broadcast when its size allows."""
-    return sales.join(bounded_broadcast(menu), "product_id")
+    return sales.join(menu, "product_id")
 
 
 def member_sales(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Members' matched sales with their join date."""
-    return matched_sales(sales, menu).join(bounded_broadcast(members), "customer_id")
+    return matched_sales(sales, menu).join(members, "customer_id")
 
 
 def customer_total_spend(sales: DataFrame, menu: DataFrame) -> DataFrame:

@@ -15,11 +15,11 @@ rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casebook.functions import ratio_pct, trunc_div, trunc_mean
-from casebook.operators import bounded_broadcast, exact_percentiles
+from casebook.operators import exact_percentiles
 
 
 def line_revenue() -> Column:
@@ -40,7 +40,7 @@ def product_sales_totals(sales: DataFrame, products: DataFrame) -> DataFrame:
         F.sum(line_discount()).alias("total_discounts"),
     )
     return (
-        per_product.join(bounded_broadcast(names), "prod_id")
+        per_product.join(names, "prod_id")
         .groupBy("product_name")
         .agg(
             F.sum("quantity").alias("quantity"),
@@ -74,14 +74,18 @@ def member_transaction_split(sales: DataFrame) -> DataFrame:
 
     A transaction with lines of both values counts under both.
     """
-    per_member = (
-        sales.select("member", "txn_id")
-        .distinct()
-        .groupBy("member")
-        .agg(F.count(F.lit(1)).alias("__n"))
+    per_txn = sales.groupBy("txn_id").agg(F.collect_set(F.struct("member")).alias("kinds"))
+    # Each transaction counts once for each of its member values and once for the total.
+    kinds = F.transform("kinds", lambda k: F.struct(k["member"].alias("member"), F.lit(False).alias("total")))
+    everyone = F.array(F.struct(F.lit(None).cast(sales.schema["member"].dataType).alias("member"), F.lit(True).alias("total")))
+    counts = (
+        per_txn.select("txn_id", F.inline(F.concat(kinds, everyone)))
+        .groupBy("member", "total")
+        .agg(F.count(F.lit(1)).alias("__n"), F.count("txn_id").alias("__ids"))
     )
-    total = sales.agg(F.count_distinct("txn_id").alias("__total"))
-    return per_member.crossJoin(F.broadcast(total)).select(
+    # One row per member value, so one window partition is fine.
+    total = F.max(F.when(F.col("total"), F.col("__ids"))).over(Window.partitionBy())
+    return counts.withColumn("__total", total).filter(~F.col("total")).select(
         "member", ratio_pct(F.col("__n"), F.col("__total")).alias("transactions")
     )
 

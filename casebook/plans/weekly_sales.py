@@ -224,22 +224,23 @@ def sales_change_by_year(
     A row can only fall into the windows of the anchors of its own year and
     the two neighbouring years (windows are shorter than a year), so each
     row is offered to those three anchors and the sums are taken per anchor
-    year in one aggregation.
+    year in one aggregation. Years without rows of their own are left out.
     """
     if max(weeks) * 7 >= 365:
         raise ValueError("windows must be shorter than a year")
     dated = clean.filter(F.col("week_date").isNotNull())
-    years = dated.select("calendar_year").distinct()
     offered = dated.select(
         "week_date",
+        "calendar_year",
         "sales",
         F.explode(
             F.array(F.col("calendar_year") - 1, F.col("calendar_year"), F.col("calendar_year") + 1)
         ).alias("anchor_year"),
     )
     anchor = F.make_date(F.col("anchor_year"), F.lit(month), F.lit(day))
-    sums = offered.groupBy("anchor_year").agg(*_window_sums(F.col("week_date"), anchor, weeks))
-    present = sums.join(years, sums["anchor_year"] == years["calendar_year"]).drop("anchor_year")
+    own_year = F.bool_or(F.col("calendar_year") == F.col("anchor_year")).alias("present")
+    sums = offered.groupBy("anchor_year").agg(*_window_sums(F.col("week_date"), anchor, weeks), own_year)
+    present = sums.filter("present").withColumnRenamed("anchor_year", "calendar_year")
     return _one_row_per_window(present, ["calendar_year"], weeks)
 
 

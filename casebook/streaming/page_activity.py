@@ -1,13 +1,14 @@
 """Structured Streaming jobs over the clickstream event log.
 
 Both jobs read ``page_events`` as a file stream with its declared schema,
-drop repeated events (same visit_id and sequence_number) across the whole
-stream, keep running aggregates in the state store and upsert the changed
-rows into a Parquet table after every micro-batch.
+count repeated events (same visit_id and sequence_number) once across the
+whole stream, keep running aggregates in the state store and upsert the
+changed rows into a Parquet table after every micro-batch.
 
 Events may arrive arbitrarily late and must still count, so no watermark
-evicts state: the de-duplication and aggregate state grows with the
-number of distinct events and keys. The jobs therefore switch a new
+evicts state. The visit summary keeps one row of state per visit; the hourly
+counts keep one per event besides, as an event may return in any batch to an
+hour that other visits share. The jobs therefore switch a new
 stream to the RocksDB state store, which keeps state on local disk and
 snapshots it to the checkpoint, instead of executor memory.
 
@@ -21,7 +22,7 @@ losing or double counting events.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -80,18 +81,23 @@ def hourly_page_activity(events: DataFrame) -> DataFrame:
 def visit_summary(events: DataFrame) -> DataFrame:
     """Running summary per visit: cookie, first and last event time, events, page
     views, cart adds and whether it purchased. Repeated events count once."""
-    return (
-        events.dropDuplicates(["visit_id", "sequence_number"])
-        .groupBy("visit_id")
-        .agg(
-            F.max("cookie_id").alias("cookie_id"),
-            F.min("event_time").alias("first_event_time"),
-            F.max("event_time").alias("last_event_time"),
-            F.count(F.lit(1)).alias("events"),
-            F.count_if(_is(PAGE_VIEW)).alias("page_views"),
-            F.count_if(_is(CART_ADD)).alias("cart_adds"),
-            F.max(_is(PURCHASE)).alias("purchased"),
-        )
+    seen = events.groupBy("visit_id").agg(
+        F.max("cookie_id").alias("cookie_id"),
+        F.min("event_time").alias("first_event_time"),
+        F.max("event_time").alias("last_event_time"),
+        # The events of one visit, so few; copies fall together.
+        F.collect_set(F.struct("sequence_number", "event_type")).alias("seen"),
+    )
+    count = lambda kind: F.array_size(F.filter("seen", lambda e: e["event_type"] == kind)).cast("long")
+    return seen.select(
+        "visit_id",
+        "cookie_id",
+        "first_event_time",
+        "last_event_time",
+        F.array_size("seen").cast("long").alias("events"),
+        count(PAGE_VIEW).alias("page_views"),
+        count(CART_ADD).alias("cart_adds"),
+        (count(PURCHASE) > 0).alias("purchased"),
     )
 
 
@@ -134,12 +140,9 @@ def read_upserted(spark: SparkSession, table_path: str, keys: list[str], schema)
     """The current table: each key's row from the highest micro-batch that wrote it."""
     with_batch = StructType([*schema.fields, StructField("batch_id", LongType())])
     changes = spark.read.schema(with_batch).parquet(table_path)
-    latest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return (
-        changes.withColumn("__rank", F.row_number().over(latest))
-        .filter(F.col("__rank") == 1)
-        .drop("__rank", "batch_id")
-    )
+    others = [f.name for f in schema.fields if f.name not in keys]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*others), "batch_id").alias("row"))
+    return latest.select(*keys, "row.*").select(*schema.names)
 
 
 def compact_upserted(
@@ -175,23 +178,30 @@ def stream_to_table(
 # ---------------------------------------------------------------- runners
 
 
-def _run(spark: SparkSession, root: str, name: str, build, keys: list[str]) -> DataFrame:
-    base = new_folder(shared_dir(spark), name)
+def _run(spark: SparkSession, root: str, name: str, build, keys: list[str], state_dir: str | None) -> DataFrame:
+    base = state_dir or new_folder(shared_dir(spark), name)
     # Braces make the table path a glob, which matches a single file as well as a folder.
     source = source_path(root, "page_events")
-    folder, name = source.rsplit("/", 1)
-    rows = build(read_event_stream(spark, f"{folder}/{{{name}}}"))
+    folder, file = source.rsplit("/", 1)
+    rows = build(read_event_stream(spark, f"{folder}/{{{file}}}"))
     return stream_to_table(spark, rows, keys, f"{base}/table", f"{base}/checkpoint", name)
 
 
-def run_stream_page_activity_hourly(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the event log into the hourly page activity table; returns the table."""
-    return _run(spark, root, "stream_page_activity_hourly", hourly_page_activity, ["window_start", "page_id"])
+def run_stream_page_activity_hourly(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Stream the event log into the hourly page activity table; returns the table.
+
+    A run with the ``state_dir`` of an earlier one resumes it; without one the
+    table begins anew in the shared folder.
+    """
+    return _run(spark, root, "stream_page_activity_hourly", hourly_page_activity, ["window_start", "page_id"], state_dir)
 
 
-def run_stream_visit_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the event log into the per-visit summary table; returns the table."""
-    return _run(spark, root, "stream_visit_summary", visit_summary, ["visit_id"])
+def run_stream_visit_summary(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Stream the event log into the per-visit summary table; returns the table.
+
+    ``state_dir`` resumes an earlier run, as for the hourly activity.
+    """
+    return _run(spark, root, "stream_visit_summary", visit_summary, ["visit_id"], state_dir)
 
 
 _KEPT = """(SELECT DISTINCT ON (visit_id, sequence_number) * FROM page_events)"""

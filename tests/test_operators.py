@@ -8,7 +8,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from casebook.operators import attribute_intervals, bounded_broadcast, exact_percentiles, keep_top_ties, top_k
+from casebook.operators import attribute_intervals, exact_percentiles, keep_top_ties, top_k
 
 
 def test_exact_percentiles_match_numpy(spark):
@@ -46,11 +46,27 @@ def test_top_k_breaks_ties(spark):
     assert [r["name"] for r in top_k(df, "n", 3, ["name"]).collect()] == ["c", "a", "b"]
 
 
-def test_bounded_broadcast_checks_size(spark):
-    small = spark.range(10)
-    assert "broadcast" in bounded_broadcast(small, max_rows=10).join(spark.range(100), "id")._jdf.queryExecution().analyzed().toString().lower()
-    big = bounded_broadcast(small, max_rows=9)
-    assert big is small
+def test_percentiles_of_many_values_without_shuffle_reuse(spark):
+    rows = spark.range(240_000).selectExpr("nullif(id % 2, 0) AS g", "(id * 7919) % 1000003 - 400000 AS v")
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = {r.g: (r.p10, r.p50) for r in exact_percentiles(rows, ["g"], "v", {"p10": 0.1, "p50": 0.5}).collect()}
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
+    want = {r.g: tuple(r.p) for r in rows.groupBy("g").agg(F.percentile("v", F.array(F.lit(0.1), F.lit(0.5))).alias("p")).collect()}
+    assert set(got) == {None, 1}
+    assert all(np.allclose(got[g], want[g]) for g in want)
+
+
+def test_open_ended_interval_in_both_strategies(spark):
+    t = dt.datetime
+    events = spark.createDataFrame([(1, t(2021, 1, 1)), (2, t(2021, 3, 1))], "e int, ts timestamp_ntz")
+    rows = [(10, t(1, 1, 1), t(9999, 12, 31)), (11, t(2021, 2, 1), t(9999, 12, 31)), (12, t(2022, 1, 1), t(9999, 12, 31))]
+    intervals = spark.createDataFrame(rows, "i int, s timestamp_ntz, x timestamp_ntz")
+    for limit in (100, 1):
+        got = attribute_intervals(events, intervals, "ts", "s", "x", max_broadcast_rows=limit)
+        assert sorted((r.e, r.i) for r in got.collect()) == [(1, 10), (2, 10), (2, 11)]
 
 
 def test_interval_attribution_both_strategies_agree(spark):
