@@ -126,20 +126,27 @@ def final_pizza_ingredients(orders: DataFrame, recipes: DataFrame) -> DataFrame:
     )
 
 
-def with_topping_names(rows: DataFrame, ids: str, toppings: DataFrame, names: str) -> DataFrame:
-    """Add ``names``, a map from the topping ids in the list ``ids`` to their names.
+def names_of_lists(rows: DataFrame, ids: str, toppings: DataFrame, names: str) -> DataFrame:
+    """``__list`` and ``names``, a map from topping id to name, for each distinct list in ``ids``.
 
-    Each distinct list is looked up once, in an equality join with the
-    toppings, so the topping table may have any size. Ids without a name are
-    absent; lists without a named topping get a NULL map.
+    The ids meet the toppings in an equality join, so the topping table may
+    have any size. Lists without a named topping are absent.
     """
     lists = rows.select(F.col(ids).alias("__list")).distinct()
-    named = (
+    return (
         lists.select("__list", F.explode(F.array_distinct("__list")).alias("topping_id"))
         .join(toppings.filter(F.col("topping_name").isNotNull()), "topping_id")
         .groupBy("__list")
         .agg(F.map_from_entries(F.collect_list(F.struct("topping_id", "topping_name"))).alias(names))
     )
+
+
+def with_topping_names(rows: DataFrame, ids: str, toppings: DataFrame, names: str) -> DataFrame:
+    """Add ``names``, a map from the topping ids in the list ``ids`` to their names.
+
+    Ids without a name are absent; lists without a named topping get a NULL map.
+    """
+    named = names_of_lists(rows, ids, toppings, names)
     return rows.join(named, F.col(ids) == F.col("__list"), "left").drop("__list")
 
 
@@ -407,22 +414,25 @@ def pizza_ingredient_labels(ingredients: DataFrame, recipes: DataFrame, toppings
 
     Each topping id is counted in the list; ids without a name are dropped;
     a count above 1 prefixes 'Nx'. The texts are sorted ignoring case, ties
-    by code point. Every pizza row keeps its own row.
+    by code point. Every pizza row keeps its own row, while the text of each
+    distinct list is built once.
     """
     pizza_names = recipes.select("pizza_id", "pizza_name")
-    ids = F.coalesce(F.col("final_ingredients"), F.array().cast("array<int>"))
-    known = F.filter(F.array_distinct(ids), lambda i: F.col("__names")[i].isNotNull())
 
-    def render(i: Column) -> Column:
-        n = F.size(F.filter(ids, lambda x: x == i))
-        name = F.col("__names")[i]
+    def render(topping: Column) -> Column:
+        n = F.size(F.filter("__list", lambda x: x == topping["key"]))
+        name = topping["value"]
         return F.when(n > 1, F.concat(n.cast("string"), F.lit("x"), name)).otherwise(name)
 
-    text = F.coalesce(F.array_join(_sort_ignoring_case(F.transform(known, render)), ", "), F.lit(""))
+    texts = names_of_lists(ingredients, "final_ingredients", toppings, "__names").select(
+        "__list",
+        F.array_join(_sort_ignoring_case(F.transform(F.map_entries("__names"), render)), ", ").alias("__text"),
+    )
+    label = F.concat(F.col("pizza_name"), F.lit(": "), F.coalesce("__text", F.lit("")))
     return (
-        with_topping_names(ingredients, "final_ingredients", toppings, "__names")
+        ingredients.join(texts, F.col("final_ingredients") == F.col("__list"), "left")
         .join(pizza_names, "pizza_id")
-        .select("order_id", F.concat(F.col("pizza_name"), F.lit(": "), text).alias("ingredients_list"))
+        .select("order_id", label.alias("ingredients_list"))
     )
 
 
