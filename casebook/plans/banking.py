@@ -68,6 +68,36 @@ def reallocation_days_percentiles(nodes: DataFrame, open_end: str = OPEN_END) ->
     )
 
 
+def node_peak_load(nodes: DataFrame, open_end: str = OPEN_END) -> DataFrame:
+    """Most allocations in force on one day per region and node, the first such day, and the open allocations.
+
+    An allocation is in force from its first to its last day. Each one adds 1 on
+    its first day and takes 1 away on the day after its last; these changes are
+    summed per node and day, so the running total passes over days, not over
+    allocations. Allocations that end before they start are left out.
+    """
+    is_open = F.col("end_date") == F.to_date(F.lit(open_end))
+    used = nodes.dropDuplicates(["customer_id", "start_date"]).filter(F.col("end_date") >= F.col("start_date"))
+    begins = F.struct(F.col("start_date").alias("day"), F.lit(1).alias("change"), is_open.cast("int").alias("open"))
+    ends = F.struct(F.date_add("end_date", 1).alias("day"), F.lit(-1).alias("change"), F.lit(0).alias("open"))
+    changes = used.select("region_id", "node_id", F.inline(F.when(is_open, F.array(begins)).otherwise(F.array(begins, ends))))
+    per_day = changes.groupBy("region_id", "node_id", "day").agg(F.sum("change").alias("change"), F.sum("open").alias("open"))
+    so_far = Window.partitionBy("region_id", "node_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    best = F.max(F.struct("load", (-F.unix_date("day")).alias("earlier")))
+    return (
+        per_day.withColumn("load", F.sum("change").over(so_far))
+        .groupBy("region_id", "node_id")
+        .agg(best.alias("best"), F.sum("open").alias("open_allocations"))
+        .select(
+            "region_id",
+            "node_id",
+            F.col("best.load").alias("peak_allocations"),
+            F.date_from_unix_date(-F.col("best.earlier")).alias("peak_date"),
+            "open_allocations",
+        )
+    )
+
+
 # ---------------------------------------------------------------- transactions
 
 
@@ -272,6 +302,10 @@ def run_approx_transaction_amount_quantiles(spark: SparkSession, root: str) -> D
     return approx_transaction_amount_quantiles(_txns(spark, root))
 
 
+def run_node_peak_load(spark: SparkSession, root: str) -> DataFrame:
+    return node_peak_load(_nodes(spark, root))
+
+
 # ---------------------------------------------------------------- check SQL (DuckDB)
 
 DISTINCT_NODE_COUNT_SQL = "SELECT count(DISTINCT node_id) AS nodes FROM customer_nodes"
@@ -358,3 +392,20 @@ c AS (SELECT customer_id, arg_min(net, month) AS opening, sum(net) AS closing FR
 g AS (SELECT count(*) AS customers, count(*) FILTER (WHERE opening > 0 AND closing * 100 > opening * 105) AS grew FROM c)
 SELECT customers, grew AS growing_customers, {pct_sql("grew", "customers")} AS percentage FROM g
 """
+
+NODE_PEAK_LOAD_SQL = """
+WITH a AS (
+  SELECT DISTINCT customer_id, region_id, node_id, start_date, end_date FROM customer_nodes WHERE end_date >= start_date
+),
+days AS (SELECT DISTINCT region_id, node_id, start_date AS day FROM a),
+load AS (
+  SELECT d.region_id, d.node_id, d.day, count(*) AS n
+  FROM days d JOIN a ON a.region_id = d.region_id AND a.node_id = d.node_id AND d.day BETWEEN a.start_date AND a.end_date
+  GROUP BY 1, 2, 3
+),
+best AS (SELECT *, row_number() OVER (PARTITION BY region_id, node_id ORDER BY n DESC, day) AS rk FROM load)
+SELECT region_id, node_id, n AS peak_allocations, day AS peak_date,
+       (SELECT count(*) FROM a WHERE a.region_id = best.region_id AND a.node_id = best.node_id
+        AND end_date = DATE '9999-12-31') AS open_allocations
+FROM best WHERE rk = 1
+"""

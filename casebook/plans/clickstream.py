@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casebook.functions import exact_pct, trunc_mean
+from casebook.functions import exact_pct, ratio_pct, trunc_mean
 from casebook.operators import attribute_intervals, top_k
 from casebook.plans.duck import pct_sql
 from casebook.sources import read_table, write_table
@@ -348,6 +348,73 @@ def campaign_visit_summary(
     )
 
 
+def campaign_purchase_uplift(visits: DataFrame) -> DataFrame:
+    """Purchase rates per campaign and ad exposure, and how far they lie above visits without an ad.
+
+    ``visits`` are the rows of ``campaign_visit_summary``. A visit that clicked
+    an ad counts as 'click', one that only saw an ad as 'impression', any other
+    as 'none'. The uplift is NULL for a campaign without 'none' visits.
+    """
+    exposure = F.when(F.col("click") > 0, "click").when(F.col("impression") > 0, "impression").otherwise("none")
+    rates = (
+        visits.groupBy("campaign_name", exposure.alias("exposure"))
+        .agg(F.count(F.lit(1)).alias("visits"), F.count_if(F.col("purchases") > 0).alias("purchasing_visits"))
+        .withColumn("purchase_rate", ratio_pct(F.col("purchasing_visits"), F.col("visits")))
+    )
+    without_ad = F.max(F.when(F.col("exposure") == "none", F.col("purchase_rate")))
+    return rates.withColumn(
+        "uplift", F.col("purchase_rate") - without_ad.over(Window.partitionBy("campaign_name"))
+    )
+
+
+# ---------------------------------------------------------------- baskets
+
+
+def products_bought_together(events: DataFrame, pages: DataFrame) -> DataFrame:
+    """Ordered pairs of products that share a basket, with support, confidence and lift.
+
+    A basket is the set of product names added to the cart in a visit that
+    purchased; products sharing a name are one. Copies of events change nothing.
+
+    Equal baskets are counted before they are taken apart, so the pairs grow
+    with the kinds of baskets and not with the visits. A pair of a product with
+    itself carries the product's own count along.
+    """
+    adds_and_buys = events.filter(F.col("event_type").isin(CART_ADD, PURCHASE)).select("visit_id", "page_id", "event_type")
+    products = pages.filter(F.col("product_id").isNotNull()).select("page_id", "page_name")
+    added = F.when(_is(CART_ADD), F.col("page_name"))
+    baskets = (
+        adds_and_buys.join(products, "page_id", "left")
+        .groupBy("visit_id")
+        .agg(F.bool_or(_is(PURCHASE)).alias("purchased"), F.sort_array(F.collect_set(added)).alias("basket"))
+        .filter(F.col("purchased") & (F.size("basket") > 0))
+        .groupBy("basket")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    pairs = (
+        baskets.select("n", "basket", F.explode("basket").alias("product"))
+        .select("n", "product", F.explode("basket").alias("other_product"))
+        .groupBy("product", "other_product")
+        .agg(F.sum("n").alias("baskets"))
+    )
+    own = F.max(F.when(F.col("product") == F.col("other_product"), F.col("baskets")))
+    share = lambda part, whole: F.col(part).cast("double") / F.col(whole)
+    return (
+        pairs.withColumn("__with_product", own.over(Window.partitionBy("product")))
+        .withColumn("__with_other", own.over(Window.partitionBy("other_product")))
+        .filter(F.col("product") != F.col("other_product"))
+        .crossJoin(F.broadcast(baskets.agg(F.sum("n").alias("__all"))))  # one row
+        .select(
+            "product",
+            "other_product",
+            "baskets",
+            share("baskets", "__all").alias("support"),
+            share("baskets", "__with_product").alias("confidence"),
+            (share("baskets", "__with_product") / share("__with_other", "__all")).alias("lift"),
+        )
+    )
+
+
 # ---------------------------------------------------------------- runners
 
 
@@ -431,6 +498,14 @@ def run_campaign_visit_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def run_campaign_purchase_uplift(spark: SparkSession, root: str) -> DataFrame:
+    return campaign_purchase_uplift(run_campaign_visit_summary(spark, root))
+
+
+def run_products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return products_bought_together(_events(spark, root), _pages(spark, root))
+
+
 # ---------------------------------------------------------------- check SQL (DuckDB)
 
 _DISTINCT_EVENTS = "(SELECT DISTINCT * FROM page_events)"
@@ -558,3 +633,31 @@ SELECT user_id, visit_id, campaign_name, min(event_time) AS visit_start_time,
                   ORDER BY sequence_number) AS cart_products
 FROM e GROUP BY user_id, visit_id, campaign_name
 """
+
+CAMPAIGN_PURCHASE_UPLIFT_SQL = f"""
+WITH s AS ({CAMPAIGN_VISIT_SUMMARY_SQL}),
+r AS (
+  SELECT campaign_name, CASE WHEN click > 0 THEN 'click' WHEN impression > 0 THEN 'impression' ELSE 'none' END AS exposure,
+         count(*) AS visits, count(*) FILTER (WHERE purchases > 0) AS purchasing_visits
+  FROM s GROUP BY 1, 2
+)
+SELECT r.*, 100.0::DOUBLE * r.purchasing_visits / r.visits AS purchase_rate,
+       100.0::DOUBLE * r.purchasing_visits / r.visits - 100.0::DOUBLE * n.purchasing_visits / n.visits AS uplift
+FROM r LEFT JOIN r n ON n.exposure = 'none' AND n.campaign_name IS NOT DISTINCT FROM r.campaign_name
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (
+  SELECT DISTINCT visit_id, page_name FROM page_events JOIN page_hierarchy USING (page_id)
+  WHERE event_type = 2 AND product_id IS NOT NULL
+    AND visit_id IN (SELECT visit_id FROM page_events WHERE event_type = 3)
+),
+total AS (SELECT count(DISTINCT visit_id)::DOUBLE AS n FROM b),
+single AS (SELECT page_name, count(*)::DOUBLE AS n FROM b GROUP BY 1)
+SELECT x.page_name AS product, y.page_name AS other_product, count(*) AS baskets,
+       count(*) / any_value(total.n) AS support, count(*) / any_value(s.n) AS confidence,
+       count(*) * any_value(total.n) / (any_value(s.n) * any_value(t.n)) AS lift
+FROM b x JOIN b y ON x.visit_id = y.visit_id AND x.page_name <> y.page_name
+JOIN single s ON s.page_name = x.page_name JOIN single t ON t.page_name = y.page_name, total
+GROUP BY 1, 2
+"""

@@ -460,6 +460,50 @@ def delivery_revenue(orders: DataFrame, runs: DataFrame, recipes: DataFrame, ext
     )
 
 
+def delivery_order_ledger(orders: DataFrame, runs: DataFrame, recipes: DataFrame) -> DataFrame:
+    """One row per order of either table: who delivered it, how it ended and what it earned.
+
+    ``orders`` and ``runs`` are cleaned. An order without pizzas is 'no order',
+    one without a run 'unassigned', any other 'delivered' or 'cancelled'. Only
+    delivered orders earn revenue: the list prices of their pizzas.
+    """
+    per_order = (
+        orders.join(recipes.select("pizza_id", "price"), "pizza_id", "left")
+        .groupBy("order_id")
+        .agg(
+            F.min("customer_id").alias("customer_id"),
+            F.max("order_time").alias("order_time"),
+            F.count(F.lit(1)).alias("__pizzas"),
+            F.sum(F.col("price").cast("long")).alias("__price"),
+        )
+    )
+    assigned = runs.drop("cancellation").withColumn("__assigned", F.lit(True))
+    status = (
+        F.when(F.col("__pizzas").isNull(), "no order")
+        .when(F.col("__assigned").isNull(), "unassigned")
+        .when(is_delivered(), "delivered")
+        .otherwise("cancelled")
+    )
+    earned = F.when(is_delivered(), F.col("__price"))
+    return per_order.join(assigned, "order_id", "full").select(
+        "order_id",
+        status.alias("status"),
+        "customer_id",
+        "runner_id",
+        F.coalesce("__pizzas", F.lit(0).cast("long")).alias("pizzas"),
+        "order_time",
+        "pickup_time",
+        "distance",
+        "duration",
+        F.coalesce(earned, F.lit(0).cast("long")).alias("revenue"),
+    )
+
+
+def ledger_exceptions(ledger: DataFrame) -> DataFrame:
+    """Ledger rows found in only one of the two tables."""
+    return ledger.filter(F.col("status").isin("no order", "unassigned"))
+
+
 # ---------------------------------------------------------------- runners
 
 
@@ -591,6 +635,15 @@ def run_delivery_speeds(spark: SparkSession, root: str) -> DataFrame:
     return delivery_speeds(_orders(spark, root), _runs(spark, root))
 
 
+def run_delivery_order_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Store the ledger, and its orders that lack a run or an order line as a table of exceptions."""
+    ledger = write_table(
+        delivery_order_ledger(_orders(spark, root), _runs(spark, root), _recipes(spark, root)), "delivery_order_ledger"
+    )
+    write_table(ledger_exceptions(ledger), "delivery_order_exceptions")
+    return ledger
+
+
 # ---------------------------------------------------------------- check SQL (DuckDB)
 
 
@@ -836,3 +889,18 @@ SELECT d.runner_id, d.order_id, CAST(c.n AS BIGINT) AS pizza_count,
             ELSE CAST(round(CAST(d.distance AS DECIMAL(30, 9)) * 1000 / d.duration, 2) AS DOUBLE) END AS avg_speed
 FROM d JOIN (SELECT order_id, count(*) AS n FROM o GROUP BY order_id) c ON d.order_id = c.order_id
 """
+
+DELIVERY_ORDER_LEDGER_SQL = f"""
+{_BASE},
+l AS (
+  SELECT o.order_id, min(o.customer_id) AS customer_id, max(o.order_time) AS order_time, count(*) AS pizzas,
+         sum(p.price) AS price
+  FROM o LEFT JOIN pizza_recipes p ON o.pizza_id = p.pizza_id GROUP BY 1
+)
+SELECT coalesce(l.order_id, r.order_id) AS order_id,
+       CASE WHEN l.order_id IS NULL THEN 'no order' WHEN r.order_id IS NULL THEN 'unassigned'
+            WHEN r.distance <> 0 THEN 'delivered' ELSE 'cancelled' END AS status,
+       l.customer_id, r.runner_id, coalesce(l.pizzas, 0) AS pizzas, l.order_time, r.pickup_time, r.distance, r.duration,
+       CAST(CASE WHEN r.distance <> 0 THEN coalesce(l.price, 0) ELSE 0 END AS BIGINT) AS revenue
+FROM l FULL JOIN r ON l.order_id = r.order_id
+"""

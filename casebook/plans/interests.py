@@ -5,17 +5,17 @@ month as raw 'MM-yyyy' text in ``month_year`` and its number in
 ``_month``; rows may lack an interest id or a month) and ``interest_map``
 (id, interest_name, created_at), a lookup of interests.
 
-The map is small next to the metrics; it is broadcast when a row-count
-check allows, so the metrics are never shuffled to meet it. Key audits use
+The map is joined plainly, and Spark broadcasts it when its size allows. Key audits use
 anti-joins and distinct counts instead of materialising a full outer join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casebook.functions import exact_pct
+from casebook.sources import read_table
 
 
 METRIC_COLUMNS = ["_month", "interest_id", "old_month_year", "month_year"]
@@ -177,3 +177,62 @@ def interests_per_month_after_pruning(metrics: DataFrame, share: float = 90.0) -
         .groupBy("month_year")
         .agg(F.count_distinct("interest_id").alias("interests"))
     )
+
+
+def interest_leaders_by_month(metrics: DataFrame, interest_map: DataFrame, places: int = 10) -> DataFrame:
+    """Each month's ``places`` strongest interests by average composition, ties included, with their trend.
+
+    ``metrics`` are raw rows. The average composition is composition divided by
+    index_value, the highest of an interest's rows in the month. The trend is its
+    mean over the month and the two months before, as far as it has a value.
+    Rows without an interest, a valid month or an index are left out.
+
+    Ranks are cut to ``places`` before the rows of a month meet in one task.
+    """
+    month = F.when(
+        F.col("month_year").rlike(r"^(0[1-9]|1[0-2])-[0-9]{4}\z"),
+        F.make_date(F.substring("month_year", 4, 4).try_cast("int"), F.substring("month_year", 1, 2).try_cast("int"), F.lit(1)),
+    )
+    average = F.try_divide(F.col("composition"), F.col("index_value"))
+    per_month = (
+        metrics.filter(F.col("interest_id").isNotNull() & (F.col("index_value") != 0))
+        .select("interest_id", month.alias("month_year"), average.alias("average_composition"))
+        .filter(F.col("month_year").isNotNull())
+        .groupBy("interest_id", "month_year")
+        .agg(F.max("average_composition").alias("average_composition"))
+    )
+    month_number = F.year("month_year") * 12 + F.month("month_year")
+    three_months = Window.partitionBy("interest_id").orderBy(month_number).rangeBetween(-2, 0)
+    in_month = Window.partitionBy("month_year").orderBy(F.col("average_composition").desc())
+    leaders = (
+        per_month.withColumn("three_month_average", F.avg("average_composition").over(three_months))
+        .withColumn("position", F.rank().over(in_month))
+        .filter(F.col("position") <= places)
+    )
+    names = interest_map.select(F.col("id").alias("interest_id"), "interest_name")
+    return leaders.join(names, "interest_id", "left").select(
+        "month_year", "position", "interest_id", "interest_name", "average_composition", "three_month_average"
+    )
+
+
+def run_interest_leaders_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return interest_leaders_by_month(
+        read_table(spark, root, "interest_metrics"), read_table(spark, root, "interest_map")
+    )
+
+
+INTEREST_LEADERS_BY_MONTH_SQL = """
+WITH m AS (
+  SELECT interest_id, TRY_STRPTIME(month_year, '%m-%Y')::DATE AS month_year, max(composition / index_value) AS average
+  FROM interest_metrics WHERE interest_id IS NOT NULL AND index_value <> 0
+  GROUP BY 1, 2 HAVING month_year IS NOT NULL
+),
+r AS (
+  SELECT *, rank() OVER (PARTITION BY month_year ORDER BY average DESC) AS position,
+         (SELECT avg(p.average) FROM m p WHERE p.interest_id = m.interest_id
+          AND p.month_year BETWEEN m.month_year - INTERVAL 2 MONTH AND m.month_year) AS trend
+  FROM m
+)
+SELECT month_year, position, interest_id, interest_name, average AS average_composition, trend AS three_month_average
+FROM r LEFT JOIN interest_map ON id = interest_id WHERE position <= 10
+"""

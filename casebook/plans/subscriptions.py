@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from casebook.functions import exact_pct, ratio_pct, trunc_div
 from casebook.plans.duck import pct_sql, trunc_div_sql
-from casebook.sources import read_table
+from casebook.sources import read_table, write_table
 
 TRIAL, BASIC_MONTHLY, PRO_MONTHLY, PRO_ANNUAL, CHURN = 0, 1, 2, 3, 4
 
@@ -245,6 +245,88 @@ def pro_to_basic_downgrades(subs: DataFrame, year: int = 2020) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- retention and payments
+
+
+def subscription_cohort_retention(subs: DataFrame) -> DataFrame:
+    """Customers of each joining month who still hold a plan at the end of each later month.
+
+    A customer is kept while the latest plan is not a churn; trials count, and
+    one who returns counts again. A customer gives one row per month with a
+    change, and only the changes are summed per cohort; months without any are
+    filled in from the small table of sums.
+    """
+    month = F.trunc("start_date", "month")
+    by_month = (
+        subs.groupBy("customer_id", month.alias("month"))
+        .agg(F.max(F.struct("start_date", "plan_id")).alias("latest"))
+        .withColumn("kept", (F.col("latest.plan_id") != CHURN).cast("int"))
+    )
+    of_customer = Window.partitionBy("customer_id").orderBy("month")
+    since = F.months_between("month", "cohort_month").cast("int")
+    changes = (
+        by_month.withColumn("cohort_month", F.first("month").over(of_customer))
+        .withColumn("change", F.col("kept") - F.lag("kept", 1, 0).over(of_customer))
+        .groupBy("cohort_month", since.alias("since"))
+        .agg(F.sum("change").alias("change"), F.count(F.lit(1)).alias("customers"))
+    )
+    # From here on there is at most one row per pair of months.
+    of_cohort = Window.partitionBy("cohort_month").orderBy("since")
+    last_month = F.max(F.add_months("cohort_month", F.col("since"))).over(Window.partitionBy())
+    months_left = F.months_between("last_month", "cohort_month").cast("int")
+    until = F.coalesce(F.lead("since").over(of_cohort) - 1, months_left)
+    return (
+        changes.withColumn("last_month", last_month)
+        .withColumn("until", until)
+        .withColumn("customers", F.first("customers").over(of_cohort))
+        .withColumn("retained", F.sum("change").over(of_cohort))
+        .select("cohort_month", F.explode(F.sequence("since", "until")).alias("months_since"), "customers", "retained")
+        .withColumn("retention", ratio_pct(F.col("retained"), F.col("customers")))
+    )
+
+
+# Price of each charge and months between charges, by plan_id.
+PLAN_CHARGES = {BASIC_MONTHLY: ("9.90", 1), PRO_MONTHLY: ("19.90", 1), PRO_ANNUAL: ("199.00", 12)}
+
+
+def subscription_payments(subs: DataFrame) -> DataFrame:
+    """Every payment owed, numbered by date within the customer.
+
+    Of several plans started on one date the highest id counts. A plan runs
+    until the day before the next one starts, the last one through the latest
+    start date of the whole log. It is charged on its start date and then every
+    month or year on the same day of the month, or on the month's last day
+    where that day does not exist.
+    """
+    of_customer = Window.partitionBy("customer_id")
+    plans = subs.groupBy("customer_id", "start_date").agg(F.max("plan_id").alias("plan_id"))
+    latest = subs.agg(F.max("start_date").alias("__latest"))  # one row
+    next_start = F.lead("start_date").over(of_customer.orderBy("start_date"))
+    price, months = F.lit(None).cast("decimal(5,2)"), F.lit(None).cast("int")
+    for plan, (amount, step) in PLAN_CHARGES.items():
+        price = F.when(_plan(plan), F.lit(amount).cast("decimal(5,2)")).otherwise(price)
+        months = F.when(_plan(plan), F.lit(step)).otherwise(months)
+    month_number = lambda day: F.year(day) * 12 + F.month(day)
+    offsets = F.sequence(F.lit(0), month_number("last_day") - month_number("start_date"), months)
+    dates = F.transform(offsets, lambda m: F.add_months("start_date", m))
+    return (
+        plans.withColumn("next_start", next_start)
+        .filter(F.col("plan_id").isin(*PLAN_CHARGES))
+        .crossJoin(F.broadcast(latest))
+        .withColumn("last_day", F.coalesce(F.date_sub("next_start", 1), "__latest"))
+        .select("customer_id", "plan_id", "last_day", price.alias("amount"), F.explode(dates).alias("payment_date"))
+        .filter(F.col("payment_date") <= F.col("last_day"))
+        .select(
+            "customer_id",
+            F.row_number().over(of_customer.orderBy("payment_date")).cast("long").alias("payment_number"),
+            "payment_date",
+            "plan_id",
+            plan_name(F.col("plan_id")).alias("plan_name"),
+            "amount",
+        )
+    )
+
+
 # ---------------------------------------------------------------- runners
 
 
@@ -296,6 +378,15 @@ def run_pro_to_basic_downgrades(spark: SparkSession, root: str) -> DataFrame:
     return pro_to_basic_downgrades(_subs(spark, root))
 
 
+def run_subscription_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return subscription_cohort_retention(_subs(spark, root))
+
+
+def run_subscription_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Build the payments and store them as a table; returns the stored table."""
+    return write_table(subscription_payments(_subs(spark, root)), "subscription_payments")
+
+
 # ---------------------------------------------------------------- check SQL (DuckDB)
 
 _PLANS_SQL = "(VALUES " + ", ".join(f"({k}, '{v}')" for k, v in PLAN_NAMES.items()) + ") AS p(plan_id, plan_name)"
@@ -391,3 +482,39 @@ WITH s AS (
 SELECT count(DISTINCT customer_id) AS downgraded_customers FROM s
 WHERE plan_id = 1 AND prev = 2 AND year(start_date) = 2020
 """
+
+SUBSCRIPTION_COHORT_RETENTION_SQL = """
+WITH c AS (SELECT customer_id, date_trunc('month', min(start_date))::DATE AS cohort_month FROM subscriptions GROUP BY 1),
+m AS (SELECT unnest(generate_series((SELECT min(cohort_month) FROM c), (SELECT max(start_date) FROM subscriptions),
+                                    INTERVAL 1 MONTH))::DATE AS month),
+p AS (
+  SELECT c.customer_id, c.cohort_month, m.month, arg_max(s.plan_id, (s.start_date, s.plan_id)) AS plan_id
+  FROM c JOIN m ON m.month >= c.cohort_month
+  JOIN subscriptions s ON s.customer_id = c.customer_id AND s.start_date <= last_day(m.month)
+  GROUP BY 1, 2, 3
+)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since, count(*) AS customers,
+       count(*) FILTER (WHERE plan_id <> 4) AS retained,
+       100.0::DOUBLE * count(*) FILTER (WHERE plan_id <> 4) / count(*) AS retention
+FROM p GROUP BY 1, 2
+"""
+
+SUBSCRIPTION_PAYMENTS_SQL = """
+WITH s AS (SELECT customer_id, start_date, max(plan_id) AS plan_id FROM subscriptions GROUP BY 1, 2),
+r AS (
+  SELECT *, coalesce(lead(start_date) OVER (PARTITION BY customer_id ORDER BY start_date) - 1,
+                     (SELECT max(start_date) FROM subscriptions)) AS last_day
+  FROM s
+),
+price(plan_id, plan_name, amount, step) AS (
+  VALUES (1, 'basic monthly', 9.90, 1), (2, 'pro monthly', 19.90, 1), (3, 'pro annual', 199.00, 12)
+),
+d AS (
+  SELECT r.*, plan_name, amount, (start_date + to_months(CAST(k * step AS INTEGER)))::DATE AS payment_date
+  FROM r JOIN price USING (plan_id), range(0, 600) AS k(k)
+  WHERE start_date + to_months(CAST(k * step AS INTEGER)) <= last_day
+)
+SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY payment_date) AS payment_number, payment_date,
+       plan_id, plan_name, CAST(amount AS DECIMAL(5,2)) AS amount
+FROM d
+"""

@@ -37,6 +37,12 @@ SCHEMAS = {
         "store_id BIGINT, week_date STRING, region STRING, platform STRING, segment STRING, "
         "customer_type STRING, transactions INT, sales INT"
     ),
+    # Interests
+    "interest_metrics": (
+        "_month INT, _year INT, month_year STRING, interest_id BIGINT, composition DOUBLE, "
+        "index_value DOUBLE, ranking INT, percentile_ranking DOUBLE"
+    ),
+    "interest_map": "id BIGINT, interest_name STRING, created_at TIMESTAMP_NTZ",
     # Order and catalogue tables that loyalty, retail and interest data is drawn from
     "lineitem": (
         "l_orderkey BIGINT, l_partkey BIGINT, l_suppkey BIGINT, l_linenumber INT, "

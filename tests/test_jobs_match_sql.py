@@ -5,11 +5,11 @@ from __future__ import annotations
 
 import pytest
 
-from casebook.plans import banking, clickstream, delivery, subscriptions, weekly_sales
+from casebook.plans import banking, clickstream, delivery, interests, subscriptions, weekly_sales
 from casebook.streaming import page_activity
 from oracle import assert_same_rows
 
-MODULES = [clickstream, delivery, subscriptions, banking, weekly_sales, page_activity]
+MODULES = [clickstream, delivery, subscriptions, banking, weekly_sales, interests, page_activity]
 
 
 def _cases():
