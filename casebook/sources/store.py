@@ -40,4 +40,4 @@ def write_table(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
     stored = spark.read.schema(df.schema).parquet(target)
-    return stored.select(*df.columns)
+    return stored.select(*[stored[f"`{c}`"] for c in df.columns])

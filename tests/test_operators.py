@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from casebook.operators import attribute_intervals, exact_percentiles, keep_top_ties, top_k
+from casebook.sources import write_table
 
 
 def test_exact_percentiles_match_numpy(spark):
@@ -88,3 +89,8 @@ def test_interval_attribution_both_strategies_agree(spark):
     for limit in (100, 1):
         got = attribute_intervals(events, intervals, "ts", "s", "x", max_broadcast_rows=limit)
         assert sorted((r.e, r.i) for r in got.collect()) == brute
+
+
+def test_stored_tables_keep_names_with_dots(spark):
+    stored = write_table(spark.createDataFrame([(1, 2)], "id int, `a.b` int"), "dotted")
+    assert stored.columns == ["id", "a.b"] and [tuple(r) for r in stored.collect()] == [(1, 2)]
