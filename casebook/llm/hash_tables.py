@@ -20,6 +20,11 @@ from pyspark.sql import DataFrame
 
 from casebook.llm.store import open_store
 
+# Keys that one row of a shuffle holds at most.
+PACKED_KEYS = 500
+# Columns of the rows that keyed_rows makes.
+KEYED = "shard int, n int, keys binary, sums binary"
+
 Derive = Callable[[np.ndarray, np.ndarray], Iterator[pa.RecordBatch]]
 
 
@@ -29,63 +34,73 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
 
 
 def sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct ``keys`` with the sums of their rows of ``values``."""
-    order = np.argsort(keys, kind="stable")
+    """Sorted distinct ``keys`` with the sums of their rows of ``values``.
+
+    The first column of ``keys`` tells them apart; others go along with it.
+    """
+    order = np.argsort(keys[:, 0], kind="stable")
     keys = keys[order]
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    first = np.flatnonzero(np.append(True, keys[1:, 0] != keys[:-1, 0])[: len(keys)])
     return keys[first], np.add.reduceat(values[order], first, axis=0) if len(first) else values
 
 
 def keyed_rows(keys: np.ndarray, values: np.ndarray, shards: int) -> pa.RecordBatch:
-    """Rows for :func:`store_sums`: ``shard``, ``key``, and ``v0``, ``v1``, … for the values."""
-    columns = [pa.array(shard_of(keys, shards)), pa.array(keys.view(np.int64))]
-    columns += [pa.array(np.ascontiguousarray(v), pa.int64()) for v in values.T]
-    return pa.RecordBatch.from_arrays(columns, ["shard", "key", *(f"v{i}" for i in range(values.shape[1]))])
-
-
-def keyed_schema(values: int) -> str:
-    """The schema of :func:`keyed_rows`."""
-    return ", ".join(["shard int, key long", *(f"v{i} long" for i in range(values))])
+    """Rows for :func:`store_sums` from what :func:`sum_by_key` returns.
 
-
-def store_sums(rows: DataFrame, folder: str, derive: Derive, schema: str) -> DataFrame:
+    Each row packs keys of one shard with their values, in as few bytes as
+    these need, since most sums are small.
+    """
+    shard = shard_of(keys[:, 0], shards)
+    starts = np.union1d(np.flatnonzero(np.diff(shard, prepend=-1)), np.arange(0, len(keys), PACKED_KEYS))
+    ends = np.append(starts[1:], len(keys))[: len(starts)]
+    small = [values[a:b].astype(np.min_scalar_type(values[a:b].max(initial=0))) for a, b in zip(starts, ends)]
+    columns = [
+        pa.array(shard[starts], pa.int32()),
+        pa.array(ends - starts, pa.int32()),
+        pa.array([keys[a:b].T.tobytes() for a, b in zip(starts, ends)], pa.binary()),
+        pa.array([v.T.tobytes() for v in small], pa.binary()),
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["shard", "n", "keys", "sums"])
+
+
+def store_sums(rows: DataFrame, folder: str, columns: int, stored: int, derive: Derive, schema: str) -> DataFrame:
     """Add up ``rows`` by key, store the shards, and return what ``derive`` makes of each.
 
-    The files are written when the returned rows are computed. A repeated task
+    Rows have ``columns`` values, of which the first ``stored`` are stored. The
+    files are written when the returned rows are computed. A repeated task
     writes the same content and puts it in place whole.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = open_store(folder)
         store.create_dir(root)
-        for shard, keys, values in _by_shard(batches):
+        for shard, keys, values in _by_shard(batches, columns):
             keys, values = sum_by_key(keys, values)
-            for name, array in (("keys", keys), ("values", values.astype(np.min_scalar_type(values.max(initial=0))))):
+            kept = values[:, :stored]
+            for name, array in (("keys", keys[:, 0]), ("values", kept.astype(np.min_scalar_type(kept.max(initial=0))))):
                 put_array(store, f"{root}/{shard}-{name}.npy", array)
             yield from derive(keys, values)
 
     return rows.repartition("shard").sortWithinPartitions("shard").mapInArrow(run, schema)
 
 
-def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _by_shard(batches: Iterator[pa.RecordBatch], columns: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Gather the rows of one shard after the other from batches sorted by shard."""
-    shard, keys, values = -1, [], []
+    last, keys, values = -1, [], []
+
+    def gathered() -> tuple[int, np.ndarray, np.ndarray]:
+        return last, np.concatenate(keys), np.concatenate(values).astype(np.int64)
+
     for batch in batches:
-        shards = batch.column(0).to_numpy()
-        cuts = [0, *(np.flatnonzero(shards[1:] != shards[:-1]) + 1), len(shards)]
-        all_keys = batch.column(1).to_numpy().view(np.uint64)
-        all_values = np.stack([c.to_numpy() for c in batch.columns[2:]], axis=1)
-        for a, b in zip(cuts, cuts[1:]):
-            if a == b:
-                continue
-            if shards[a] != shard and keys:
-                yield shard, np.concatenate(keys), np.concatenate(values)
+        for shard, n, own, sums in zip(*(c.to_pylist() for c in batch.columns)):
+            if shard != last and keys:
+                yield gathered()
                 keys, values = [], []
-            shard = int(shards[a])
-            keys.append(all_keys[a:b])
-            values.append(all_values[a:b])
+            last = shard
+            keys.append(np.frombuffer(own, np.uint64).reshape(-1, n).T)
+            values.append(np.frombuffer(sums, f"u{len(sums) // (n * columns)}").reshape(columns, n).T)
     if keys:
-        yield shard, np.concatenate(keys), np.concatenate(values)
+        yield gathered()
 
 
 def put_array(store: fs.FileSystem, path: str, array: np.ndarray) -> None:

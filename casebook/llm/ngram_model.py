@@ -1,18 +1,21 @@
-"""Scores texts with an interpolated modified Kneser-Ney model of word pairs.
-
-Word pairs are counted over all training documents. A pair's probability is
-its discounted count within the pairs of its first word, plus the discounted
-mass times the second word's share of all distinct pairs; that share is in turn
-interpolated with one equal share for each known word and one for all unknown
-words. The discounts depend on whether a count is one, two or more.
-
-A word is known by 64 hash bits where words are counted alone, and by 32 of
-them within pairs. Words that agree in those 32 bits share their pairs.
+"""Scores texts with an interpolated modified Kneser-Ney model of three words.
+
+Runs of three words are counted over all training documents. A word's
+probability after two others is its discounted count there, plus the discounted
+mass times its probability after the nearer word alone. That one rests on the
+number of distinct words before each word pair, and is in turn interpolated
+with the word's share of all distinct pairs, and this with one equal share for
+each known word and one for all unknown words. The discounts depend on whether
+a count is one, two or more.
+
+A word is known by 64 hash bits where words are counted alone, and by 42 of
+them within pairs and triples. Words that agree in those 42 bits share their
+pairs: about one in 100,000 words among 50 million distinct ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -21,9 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.llm.folds import in_fold
-from casebook.llm.hash_tables import MappedSums, keyed_rows, keyed_schema, store_sums, sum_by_key
+from casebook.llm.hash_tables import KEYED, MappedSums, keyed_rows, store_sums, sum_by_key
 from casebook.llm.store import use_small_batches
-from casebook.llm.wordhash import byte_table, find_words, text_slices
+from casebook.llm.wordhash import byte_table, find_words, mix, text_slices
 from casebook.session import shared_dir
 from casebook.sources.store import new_folder
 
@@ -34,11 +37,14 @@ SLICES_AT_ONCE = 4
 
 _WORDS = byte_table(b" \t\n\v\f\r")
 _START, _END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
-_LOW, _HALF = np.uint64(0xFFFFFFFF), np.uint64(32)
-_SPREAD = np.uint64(0x9E3779B1)
+# A word within pairs and triples is known by the leading 42 bits of its hash.
+_CUT, _PART = np.uint64(22), np.uint64(20)
+_PART_BITS, _WORD_BITS = np.uint64((1 << 20) - 1), np.uint64((1 << 42) - 1)
+# Keys whose parts are counted together.
+KEYS_AT_ONCE = 1 << 18
 
 
-class PairModel(NamedTuple):
+class TripleModel(NamedTuple):
     """Folders of the stored counts and the totals that the probabilities need."""
 
     folder: str
@@ -46,16 +52,18 @@ class PairModel(NamedTuple):
     tokens: int  # training tokens, ends included
     words: int  # distinct ones
     pairs: int  # distinct word pairs
-    pair_discounts: np.ndarray  # for counts of 0, 1, 2 and more
+    triple_discounts: np.ndarray  # for counts of 0, 1, 2 and more
+    pair_discounts: np.ndarray
     word_discounts: np.ndarray
     word_mass: float  # discounted mass of the words' shares
 
 
 class Tokens(NamedTuple):
-    """Tokens of some documents with the token before each; those of document i are bounds[i]:bounds[i + 1]."""
+    """Tokens of some documents with the two before each; those of document i are bounds[i]:bounds[i + 1]."""
 
     own: np.ndarray
     before: np.ndarray
+    earlier: np.ndarray
     bounds: np.ndarray
 
 
@@ -77,30 +85,46 @@ def _tokens(own: list[np.ndarray], bounds: list[np.ndarray]) -> Tokens:
     tokens, ends = np.concatenate(own), np.concatenate(bounds)
     before = np.roll(tokens, 1)
     before[ends[:-1]] = _START
-    return Tokens(tokens, before, ends)
+    earlier = np.roll(before, 1)
+    earlier[ends[:-1]] = _START
+    return Tokens(tokens, before, earlier, ends)
+
+
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Keys of word pairs, whose leading bits are spread evenly, and what :func:`pair_words` needs besides."""
+    return np.stack([(first << _CUT) ^ mix(second), second], axis=1)
+
+
+def pair_words(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words that :func:`pair_keys` was given."""
+    return (keys[:, 0] ^ mix(keys[:, 1])) >> _CUT, keys[:, 1]
+
+
+def triple_keys(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
+    """Keys of three words in a row, made like those of pairs."""
+    rest = (second & _PART_BITS) << np.uint64(42) | third
+    return np.stack([(first << _CUT | second >> _PART) ^ mix(rest), rest], axis=1)
+
+
+def triple_words(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words that :func:`triple_keys` was given."""
+    lead, rest = keys[:, 0] ^ mix(keys[:, 1]), keys[:, 1]
+    return lead >> _CUT, (lead << _PART | rest >> np.uint64(42)) & _WORD_BITS, rest & _WORD_BITS
 
 
-def pair_keys(tokens: Tokens) -> np.ndarray:
-    """A key for each token and the one before it, whose leading bits are spread evenly."""
-    first, second = tokens.before >> _HALF, tokens.own >> _HALF
-    return (first ^ (second * _SPREAD & _LOW)) << _HALF | second
+def _triples(tokens: Tokens) -> np.ndarray:
+    return triple_keys(tokens.earlier >> _CUT, tokens.before >> _CUT, tokens.own >> _CUT)
 
 
 def _counter(keys: Callable[[Tokens], np.ndarray], shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for tokens in read_tokens(batch.column(0)):
-                found, n = np.unique(keys(tokens), return_counts=True)
-                yield keyed_rows(found, n[:, None], shards)
+                yield keyed_rows(*sum_by_key(keys(tokens), np.ones((len(tokens.own), 1), np.int64)), shards)
 
     return count
 
 
-def _grades(counts: np.ndarray) -> np.ndarray:
-    """Columns that mark counts of one, two, and more."""
-    return np.stack([counts == 1, counts == 2, counts > 2], axis=1).astype(np.int64)
-
-
 def _discounts(counts_of_counts: np.ndarray) -> np.ndarray:
     """Discounts for counts of 0, 1, 2 and more from how many counts are 1, 2, 3 and 4.
 
@@ -113,59 +137,82 @@ def _discounts(counts_of_counts: np.ndarray) -> np.ndarray:
     return np.array([0.0, *(d if 0 < d < k else 0.5 for k, d in enumerate(found, 1))])
 
 
-def fit_pairs(docs: DataFrame) -> PairModel:
-    """Count the words and word pairs of all ``docs`` and store them.
+def _columns(rows: int, width: int, **columns: np.ndarray) -> np.ndarray:
+    """Zeros, but for the columns given by number as ``c0``, ``c1``, …"""
+    values = np.zeros((rows, width), np.int64)
+    for name, column in columns.items():
+        values[:, int(name[1:])] = column
+    return values
+
 
-    Counts are combined within each task before they are shuffled, so a pair
-    in every document costs one row per task. Null texts count as empty and
+def fit_triples(docs: DataFrame) -> TripleModel:
+    """Count the words, word pairs and triples of all ``docs`` and store them.
+
+    Counts are combined within each task before they are shuffled, so a triple
+    in every document costs few rows per task. Null texts count as empty and
     teach their end token.
     """
     spark = docs.sparkSession
     use_small_batches(spark)
     texts = docs.select("text")
     shards = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES
-    folder = new_folder(shared_dir(spark), "word-pairs")
-
-    def of_words(pairs: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Per word: tokens after it, and pairs it opens by count; pairs it closes; counts of 3 and 4."""
-        second = pairs & _LOW
-        first = (pairs >> _HALF) ^ (second * _SPREAD & _LOW)
-        n = len(pairs)
-        opens = np.concatenate([counts, _grades(counts[:, 0]), np.zeros((n, 1), np.int64), counts == 3, counts == 4], axis=1)
-        closes = np.zeros((n, 7), np.int64)
-        closes[:, 4] = 1
-        yield keyed_rows(*sum_by_key(np.concatenate([first, second]) << _HALF, np.concatenate([opens, closes])), shards)
+    folder = new_folder(shared_dir(spark), "word-triples")
+
+    # Pairs and words have the same first columns: the sum of what follows them, how many
+    # followers have a count of one, two and more, and how many distinct words come before them.
+    # Columns for totals come next: counts of 3 and 4, and for words also the pairs' counts of 1 to 4.
+    def of_pairs(triples: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for i in range(0, len(triples), KEYS_AT_ONCE):
+            first, second, third = triple_words(triples[i : i + KEYS_AT_ONCE])
+            n = counts[i : i + KEYS_AT_ONCE, 0]
+            opens = _columns(len(n), 7, c0=n, c1=n == 1, c2=n == 2, c3=n > 2, c5=n == 3, c6=n == 4)
+            keys = np.concatenate([pair_keys(first, second), pair_keys(second, third)])
+            yield keyed_rows(*sum_by_key(keys, np.concatenate([opens, _columns(len(n), 7, c4=1)])), shards)
+
+    def of_words(pairs: np.ndarray, values: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for i in range(0, len(pairs), KEYS_AT_ONCE):
+            first, second = pair_words(pairs[i : i + KEYS_AT_ONCE])
+            v = values[i : i + KEYS_AT_ONCE]
+            n = v[:, 4]
+            opens = _columns(len(n), 11, c0=n, c1=n == 1, c2=n == 2, c3=n > 2, c5=n == 3, c6=n == 4, c7=v[:, 1], c8=v[:, 2], c9=v[:, 5], c10=v[:, 6])
+            keys = np.concatenate([first, second])[:, None] << _CUT
+            yield keyed_rows(*sum_by_key(keys, np.concatenate([opens, _columns(len(n), 11, c4=n > 0)])), shards)
 
     def totals(_: np.ndarray, values: np.ndarray) -> Iterator[pa.RecordBatch]:
         closed = values[:, 4]
         row = [*values.sum(axis=0), *((closed == n).sum() for n in (1, 2, 3, 4)), (closed > 2).sum()]
-        yield pa.RecordBatch.from_arrays([pa.array([int(x)]) for x in row], [f"t{i}" for i in range(12)])
+        yield pa.RecordBatch.from_arrays([pa.array([int(x)]) for x in row], [f"t{i}" for i in range(16)])
 
     def sizes(_: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([int(counts.sum())]), pa.array([len(counts)])], ["t0", "t1"])
 
-    pairs = texts.mapInArrow(_counter(pair_keys, shards), keyed_schema(1))
-    words = store_sums(pairs, f"{folder}/pairs", of_words, keyed_schema(7))
-    t = _add_up(store_sums(words, f"{folder}/contexts", totals, ", ".join(f"t{i} long" for i in range(12))))
-    alone = texts.mapInArrow(_counter(lambda tokens: tokens.own, shards), keyed_schema(1))
-    tokens, distinct = _add_up(store_sums(alone, f"{folder}/words", sizes, "t0 long, t1 long"))
-    by_pair = _discounts(np.array([t[1], t[2], t[5], t[6]]))
-    by_word = _discounts(np.array(t[7:11]))
-    mass = float(by_word[1:] @ np.array([t[7], t[8], t[11]]))
-    return PairModel(folder, shards, tokens, distinct, t[4], by_pair, by_word, mass / max(t[4], 1))
+    triples = texts.mapInArrow(_counter(_triples, shards), KEYED)
+    pairs = store_sums(triples, f"{folder}/triples", 1, 1, of_pairs, KEYED)
+    words = store_sums(pairs, f"{folder}/pairs", 7, 5, of_words, KEYED)
+    t = _add_up(store_sums(words, f"{folder}/contexts", 11, 5, totals, ", ".join(f"t{i} long" for i in range(16))))
+    alone = texts.mapInArrow(_counter(lambda tokens: tokens.own[:, None], shards), KEYED)
+    tokens, distinct = _add_up(store_sums(alone, f"{folder}/words", 1, 1, sizes, "t0 long, t1 long"))
+    by_triple, by_pair, by_word = (_discounts(np.array(n)) for n in (t[7:11], [t[1], t[2], t[5], t[6]], t[11:15]))
+    mass = float(by_word[1:] @ np.array([t[11], t[12], t[15]]))
+    return TripleModel(folder, shards, tokens, distinct, t[4], by_triple, by_pair, by_word, mass / max(t[4], 1))
 
 
 def _add_up(rows: DataFrame) -> list[int]:
     return [x or 0 for x in rows.agg(*[F.sum(c) for c in rows.columns]).first()]
 
 
-class PairScorer:
+def _discounted(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
+    return np.maximum(counts - discounts[np.minimum(counts, 3).astype(int)], 0)
+
+
+class TripleScorer:
     """Log10 probabilities of tokens; keeps the model's files mapped."""
 
-    def __init__(self, model: PairModel):
+    def __init__(self, model: TripleModel):
         self.model = model
-        self.pairs = MappedSums(f"{model.folder}/pairs", model.shards, 1)
-        self.contexts = MappedSums(f"{model.folder}/contexts", model.shards, 7)
+        self.triples = MappedSums(f"{model.folder}/triples", model.shards, 1)
+        self.pairs = MappedSums(f"{model.folder}/pairs", model.shards, 5)
+        self.contexts = MappedSums(f"{model.folder}/contexts", model.shards, 5)
         self.words = MappedSums(f"{model.folder}/words", model.shards, 1)
 
     def score(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -173,23 +220,32 @@ class PairScorer:
         m = self.model
         own, at = np.unique(tokens.own, return_inverse=True)
         count = self.words.get(own)[:, 0]
-        closes = self.contexts.get(own >> _HALF << _HALF)[:, 4]
-        share = np.maximum(closes - m.word_discounts[np.minimum(closes, 3).astype(int)], 0) / max(m.pairs, 1)
-        share += (m.word_mass if m.pairs else 1.0) / (m.words + 1)
+        closes = self.contexts.get(own >> _CUT << _CUT)[:, 4]
+        share = _discounted(closes, m.word_discounts) / max(m.pairs, 1) + (m.word_mass if m.pairs else 1.0) / (m.words + 1)
         base = (count + 0.5) / (m.tokens + 0.5 * (m.words + 1))
 
-        before, context = np.unique(tokens.before >> _HALF << _HALF, return_inverse=True)
-        opens = self.contexts.get(before)
-        total = np.maximum(opens[:, 0], 1)
-        mass = np.where(opens[:, 0] > 0, opens[:, 1:4] @ m.pair_discounts[1:] / total, 1.0)
+        earlier, before, last = tokens.earlier >> _CUT, tokens.before >> _CUT, tokens.own >> _CUT
+        pair = _found(self.pairs, pair_keys(before, last)[:, 0], [4])[:, 0]
+        chance = _after(_found(self.contexts, before << _CUT, range(4)), pair, m.pair_discounts, share[at])
+        triple = _found(self.triples, triple_keys(earlier, before, last)[:, 0], [0])[:, 0]
+        chance = _after(_found(self.pairs, pair_keys(earlier, before)[:, 0], range(4)), triple, m.triple_discounts, chance)
+        return count[at], np.log10(base)[at], np.log10(chance)
+
+
+def _found(sums: MappedSums, keys: np.ndarray, columns: Sequence[int]) -> np.ndarray:
+    """Some columns of a stored table for keys in any order."""
+    distinct, at = np.unique(keys, return_inverse=True)
+    return sums.get(distinct)[:, list(columns)][at]
+
 
-        keys, pair = np.unique(pair_keys(tokens), return_inverse=True)
-        n = self.pairs.get(keys)[:, 0]
-        left = np.maximum(n - m.pair_discounts[np.minimum(n, 3).astype(int)], 0)
-        return count[at], np.log10(base)[at], np.log10(left[pair] / total[context] + mass[context] * share[at])
+def _after(context: np.ndarray, counts: np.ndarray, discounts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Probabilities after a context from ``counts`` there and those after the ``shorter`` context."""
+    total = np.maximum(context[:, 0], 1)
+    mass = np.where(context[:, 0] > 0, context[:, 1:] @ discounts[1:] / total, 1.0)
+    return _discounted(counts, discounts) / total + mass * shorter
 
 
-def score_texts(docs: DataFrame, model: PairModel) -> DataFrame:
+def score_texts(docs: DataFrame, model: TripleModel) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` of each whole text.
 
     ``score`` is the log10 probability of the text and its end by ``model``,
@@ -201,7 +257,7 @@ def score_texts(docs: DataFrame, model: PairModel) -> DataFrame:
     kind = rows.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = PairScorer(model)
+        scorer = TripleScorer(model)
         for batch in batches:
             first = 0
             for tokens in read_tokens(batch.column(1)):
@@ -218,7 +274,7 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a model of four fifths of them."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     held_out = in_fold(5, 1)
-    model = fit_pairs(docs.filter(~held_out))
+    model = fit_triples(docs.filter(~held_out))
     return score_texts(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )

@@ -133,16 +133,16 @@ def test_pieces_of_words_of_any_length(spark):
     assert found == {i: (library.encode(t), t) for i, t in enumerate(rows)}
 
 
-def test_word_pair_probabilities_sum_to_one(spark):
+def test_word_probabilities_sum_to_one(spark):
     pick = random.Random(2)
     rows = [(i, sentence(pick, 30)) for i in range(60)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    model = ngram_model.fit_pairs(docs)
+    model = ngram_model.fit_triples(docs)
     words = sorted({w for _, t in rows for w in t.encode().lower().split()})
     first = words[3].decode()
     ask = [(i, f"{first} {w.decode()}") for i, w in enumerate([*words, b"unseen"])] + [(-1, first), (-2, None)]
     scores = {r.doc_id: r for r in ngram_model.score_texts(spark.createDataFrame(ask, "doc_id long, text string"), model).collect()}
-    scorer, total = ngram_model.PairScorer(model), 0.0
+    scorer, total = ngram_model.TripleScorer(model), 0.0
     for tokens in ngram_model.read_tokens(pa.array([t or "" for _, t in ask])):
         found = 10 ** scorer.score(tokens)[2]
         total += found[tokens.bounds[:-1][: len(words) + 1] + 1].sum() + found[tokens.bounds[-2] - 1]
@@ -150,6 +150,15 @@ def test_word_pair_probabilities_sum_to_one(spark):
     assert scores[-2].n_tokens == 1
 
 
+def test_word_depends_on_the_two_before_it(spark):
+    # After "b" alone, "x" and "y" are equally likely.
+    rows = [(i, t) for i, t in enumerate(["a b x", "c b y"] * 20)]
+    model = ngram_model.fit_triples(spark.createDataFrame(rows, "doc_id long, text string"))
+    ask = spark.createDataFrame([(1, "a b x"), (2, "a b y"), (3, "c b x"), (4, "c b y")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in ngram_model.score_texts(ask, model).collect()}
+    assert min(score[1], score[4]) > max(score[2], score[3]) + 1
+
+
 def test_known_formats_match_plain_patterns():
     pick = random.Random(1)
     parts = ["a", "@", ".", "1", "255", "-", "b@c.d", "+", "(", " ", "_", "4539 1488 0343 6467", "9", "é"]  # made up
