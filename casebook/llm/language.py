@@ -87,28 +87,37 @@ def fit_languages(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) ->
     """Learn from ``docs`` with ``text`` and ``lang``.
 
     About ``sample_documents`` documents of each language are read, chosen by
-    a hash of their texts; rows without text or language teach nothing. The
-    terms are counted in Spark and the most frequent ones kept, so the model's
-    size depends on the number of languages only.
+    a hash of their ids and texts, so copies are as likely as other documents.
+    Rows without text or language teach nothing, and languages whose texts hold
+    no letters are left out. The terms are counted in Spark and the most
+    frequent ones kept, so the model's size depends on the number of languages
+    only.
+
+    A term's score is the log of its share in the language plus a floor that
+    all languages have in common, so little text gives no language an edge.
     """
-    usable = docs.filter(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text", F.col("lang").cast("string").alias("lang"))
+    usable = docs.filter(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("doc_id", "text", F.col("lang").cast("string").alias("lang"))
     sizes = {r.lang: r["count"] for r in usable.groupBy("lang").count().collect()}
-    languages = sorted(sizes)
-    if not languages:
+    if not sizes:
         return LanguageModel([], {}, {}, np.zeros((0, 0)))
     rows = F.coalesce(*[F.when(F.col("lang") == x, F.lit(float(n))) for x, n in sizes.items()])
-    counts = _term_counts(usable.filter(sample_share(rows, sample_documents, F.col("text")))).persist()
+    counts = _term_counts(usable.filter(sample_share(rows, sample_documents, F.col("doc_id"), F.col("text")))).persist()
     # Terms of one length compete with each other only, so each length is normalised by itself.
-    totals = {(r.lang, r.size): r.total for r in counts.groupBy("lang", "size").agg((F.sum("n") + 0.5 * F.count(F.lit(1))).alias("total")).collect()}
+    totals = {(r.lang, r.size): r.total for r in counts.groupBy("lang", "size").agg((F.sum("n") + F.count(F.lit(1))).alias("total")).collect()}
+    languages = sorted({lang for lang, _ in totals})
+    if not languages:
+        counts.unpersist()
+        return LanguageModel([], {}, {}, np.zeros((0, 0)))
+    floors = {size: 0.5 / max(n for (_, own), n in totals.items() if own == size) for _, size in totals}
     rank = F.row_number().over(Window.partitionBy("lang", "size").orderBy(F.desc("n"), "term"))
     most = F.when(F.col("size") == 0, MODEL_WORDS).otherwise(MODEL_GRAMS)
     frequent = counts.withColumn("rank", rank).filter(F.col("rank") <= most).select("size", "term").distinct()
     place = {x: i for i, x in enumerate(languages)}
     found: dict[tuple[int, str], np.ndarray] = {}
     for r in counts.join(frequent, ["size", "term"]).collect():
-        found.setdefault((r.size, r.term), np.full(len(languages), 0.5))[place[r.lang]] += r.n
+        found.setdefault((r.size, r.term), np.zeros(len(languages)))[place[r.lang]] += r.n
     counts.unpersist()
-    scores = [np.log(n / [totals.get((x, size), 1.0) for x in languages]) for (size, _), n in found.items()]
+    scores = [np.log(n / [totals.get((x, size), 1.0) for x in languages] + floors[size]) for (size, _), n in found.items()]
     return LanguageModel(
         languages,
         {term: row for row, (size, term) in enumerate(found) if not size},

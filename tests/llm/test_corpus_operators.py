@@ -195,3 +195,16 @@ def test_main_text_labels_never_go_back():
     chosen = page_text.main_elements(page, chance)
     assert page_text.join_text(page, chosen) == "in"
     assert page_text.join_text(page_text.read_page(None), np.ones(1, bool)) == ""
+
+
+def test_languages_with_little_text_draw_no_others(spark):
+    pick = random.Random(5)
+    words = {lang: [f"{start}{a}{b}" for a in SYLLABLES for b in SYLLABLES] for lang, start in (("en", "th"), ("de", "sch"))}
+    rows = [(i, " ".join(pick.choices(words[lang], k=40)), lang) for i, lang in enumerate(["en", "de"] * 100)]
+    rows += [(900, "zu fo mi", "xx"), (901, "12 34", "yy")]
+    rows += [(1000 + i, "vava vovo", "copies") for i in range(400)]
+    model = language.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample_documents=100)
+    assert model.languages == ["copies", "de", "en", "xx"]
+    ask = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    found = {r.doc_id: r.lang_pred for r in language.predict_languages(ask, model).collect()}
+    assert all(found[i] == lang for i, _, lang in rows if lang != "yy")
