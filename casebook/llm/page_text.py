@@ -27,6 +27,8 @@ from casebook.llm.folds import sample_share
 
 # Bounds of the model: pages learned from, trees, and their depth.
 SAMPLE_PAGES = 300
+# Tasks that the learned pages are spread over.
+LEARNING_TASKS = 12
 TREES = 20
 DEPTH = 4
 PAGES_AT_ONCE = 200
@@ -301,14 +303,14 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_main_text(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> Trees | None:
     """Learn which elements hold the main text.
 
-    About ``sample_pages`` pages, chosen by a hash of their content, lend their
-    texts. These are set anew in many layouts, where the place of the main text
+    About ``sample_pages`` distinct pages, chosen by a hash of their content,
+    lend their texts. These are set anew in many layouts, where the place of the main text
     is known. Without pages there is nothing to learn, and None is returned.
     """
-    usable = pages.select("html").filter(F.length("html") > 0)
-    rows = usable.count()
-    sample = usable.filter(sample_share(F.lit(float(max(rows, 1))), sample_pages, F.col("html")))
-    examples = sample.select(F.xxhash64("html").alias("seed"), "html").mapInArrow(_examples, "features array<double>, label double").persist()
+    usable = pages.select(F.xxhash64("html").alias("seed"), "html").filter(F.length("html") > 0)
+    rows = usable.select("seed").distinct().count()
+    sample = usable.filter(sample_share(F.lit(float(max(rows, 1))), sample_pages, F.col("html"))).dropDuplicates(["seed"])
+    examples = sample.repartition(LEARNING_TASKS, "seed").sortWithinPartitions("seed").mapInArrow(_examples, "features array<double>, label double").persist()
     if not rows or examples.select("label").distinct().count() < 2:
         return None
     learner = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=1, maxBins=32)

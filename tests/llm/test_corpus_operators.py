@@ -208,3 +208,11 @@ def test_languages_with_little_text_draw_no_others(spark):
     ask = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
     found = {r.doc_id: r.lang_pred for r in language.predict_languages(ask, model).collect()}
     assert all(found[i] == lang for i, _, lang in rows if lang != "yy")
+
+
+def test_main_text_of_many_copies_of_few_pages(spark):
+    html = "<html><body><nav><a href=/>home</a></nav><article><h1>Title {0}</h1><p>The story of number {0} is told here at some length.</p></article></body></html>"
+    pages = spark.range(3000).select(F.col("id").alias("page_id"), F.lit("").alias("url"), F.format_string(html.replace("{0}", "%1$d"), F.col("id") % 2).alias("html"))
+    trees = page_text.fit_main_text(pages, sample_pages=2)
+    assert trees is not None
+    assert page_text.extract_main_text(pages, trees).filter(F.col("text").contains("is told here")).count() == 3000
