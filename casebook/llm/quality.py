@@ -1,14 +1,15 @@
 """Rates the quality of texts by the labels of their nearest neighbours.
 
-A text's terms are the three-character patterns of its writing (letters,
-capitals, digits, white space and each mark apart), and its words that repeat
-the word before. A truncated singular value decomposition of labelled texts
+A text's terms are its words, hashed, the three-character patterns of its
+writing (letters, capitals, digits, white space and each mark apart), and its
+words that repeat the word before. A truncated singular value decomposition of labelled texts
 turns term weights into short latent vectors. Every text is compared with all
 labelled vectors, and the nearest ones vote with their cosine as weight.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -18,18 +19,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.llm.folds import in_fold, sample_share
+from casebook.llm.store import use_small_batches
 from casebook.llm.wordhash import byte_table, find_words, text_slices
 
 # Bound of the model: labelled documents learned from per label.
 SAMPLE_DOCUMENTS = 1500
-TERMS = 2048
-LATENT = 32
+PATTERNS = 2048
+WORDS = 4096
+TERMS = PATTERNS + WORDS
+LATENT = 64
 NEIGHBOURS = 25
 THRESHOLD = 0.7
 
 # Share of all terms' weight that repeated words can take.
-_REPEATED, _FRESH = TERMS - 2, TERMS - 1
+_REPEATED, _FRESH = PATTERNS - 2, PATTERNS - 1
 _WORDS = byte_table(b" \t\n\r\x0b\x0c")
+# Vocabulary: runs of letters.
+_LETTERS = byte_table(bytes(b for b in range(128) if not chr(b).isalpha()))
 _SHAPE = np.arange(256, dtype=np.int64)
 _SHAPE[97:123] = _SHAPE[128:] = 1
 _SHAPE[65:91] = 2
@@ -50,10 +56,10 @@ def term_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     docs = len(offsets) - 1
     counts = np.zeros((docs, TERMS), np.float32)
     shape = _SHAPE[data]
-    codes = ((shape[:-2] * 31 + shape[1:-1]) * 37 + shape[2:]) * 0x9E3779B1 % (1 << 32) * (TERMS - 2) >> 32
+    codes = ((shape[:-2] * 31 + shape[1:-1]) * 37 + shape[2:]) * 0x9E3779B1 % (1 << 32) * (PATTERNS - 2) >> 32
     for i, (a, b) in enumerate(zip(offsets, offsets[1:])):
         if b - a > 2:
-            counts[i] = np.bincount(codes[a : b - 2], minlength=TERMS)
+            counts[i, :PATTERNS] = np.bincount(codes[a : b - 2], minlength=PATTERNS)
     words = find_words(data, offsets, _WORDS)
     again = np.zeros(len(words.hashes) + 1, int)
     again[2:] = np.cumsum(words.hashes[1:] == words.hashes[:-1])
@@ -63,6 +69,9 @@ def term_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     length = np.maximum(np.diff(offsets), 1) / np.maximum(n_words, 1)
     counts[:, _REPEATED] = repeated * length
     counts[:, _FRESH] = (n_words - repeated) * length
+    vocabulary = find_words(data, offsets, _LETTERS)
+    places = PATTERNS + ((vocabulary.hashes >> np.uint64(32)) * np.uint64(WORDS) >> np.uint64(32)).astype(int)
+    np.add.at(counts, (np.repeat(np.arange(docs), np.diff(vocabulary.bounds)), places), 1)
     return counts
 
 
@@ -71,7 +80,12 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 
 def _weighted(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return _unit(np.sqrt(counts) * weights)
+    """Unit vectors, to which writing patterns and vocabulary add equal parts."""
+    terms = np.sqrt(counts)
+    terms *= weights
+    for part in (terms[:, :PATTERNS], terms[:, PATTERNS:], terms):
+        part /= np.maximum(np.sqrt(np.einsum("ij,ij->i", part, part)), 1e-12)[:, None]
+    return terms
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> QualityModel:
@@ -96,17 +110,22 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_documents: int = SAMP
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [row.tobytes() for data, offsets in text_slices(batch.column(1)) for row in term_counts(data, offsets)]
+            found = [zlib.compress(row.tobytes(), 1) for data, offsets in text_slices(batch.column(1)) for row in term_counts(data, offsets)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["quality", "counts"])
 
     # The sample's size is bounded, whatever the number of documents.
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.col("quality").cast("int").alias("quality"), "text")
     learned = sample.mapInArrow(count, "quality int, counts binary").collect()
-    counts = np.stack([np.frombuffer(r.counts, np.float32) for r in learned]) if learned else np.zeros((0, TERMS), np.float32)
+    counts = np.zeros((len(learned), TERMS), np.float32)
+    for row, r in zip(counts, learned):
+        row[:] = np.frombuffer(zlib.decompress(r.counts), np.float32)
     weights = (1 + np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0)))).astype(np.float32)
     terms = _weighted(counts, weights)
-    _, axes = np.linalg.eigh(terms.T @ terms)
-    projection = np.ascontiguousarray(axes[:, ::-1][:, :LATENT], np.float32)
+    del counts
+    # The documents are fewer than the terms, so the decomposition starts from their products.
+    squares, axes = np.linalg.eigh(terms @ terms.T)
+    strong = np.flatnonzero(squares > 1e-6 * squares.max(initial=0))[::-1][:LATENT]
+    projection = np.ascontiguousarray(terms.T @ (axes[:, strong] / np.sqrt(squares[strong])), np.float32)
     return QualityModel(weights, projection, _unit(terms @ projection), np.array([r.quality for r in learned], float))
 
 
@@ -128,6 +147,7 @@ def quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
     """
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "score")]
     schema = docs.select(*others, "text", F.lit(1.0).alias("score")).schema
+    use_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

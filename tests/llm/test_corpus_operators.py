@@ -216,3 +216,14 @@ def test_main_text_of_many_copies_of_few_pages(spark):
     trees = page_text.fit_main_text(pages, sample_pages=2)
     assert trees is not None
     assert page_text.extract_main_text(pages, trees).filter(F.col("text").contains("is told here")).count() == 3000
+
+
+def test_quality_tells_texts_apart_by_their_words(spark):
+    # Made-up words of equal lengths in the same punctuation, so only the vocabulary differs.
+    pick = random.Random(6)
+    words = [[f"{start}{a}{b}" for a in "aeiou" for b in "klmnprst"] for start in ("ba", "du")]
+    rows = [(i, ". ".join(" ".join(pick.sample(words[i % 2], 8)) for _ in range(5)), i % 2) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.fit_quality(docs.select("doc_id", "text"), docs.filter("doc_id < 300").select("doc_id", "quality"))
+    scored = quality.quality_scores(docs.filter("doc_id >= 300").select("doc_id", "text"), model).collect()
+    assert all((r.score >= quality.THRESHOLD) == (r.doc_id % 2 == 1) for r in scored)
