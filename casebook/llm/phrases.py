@@ -26,9 +26,11 @@ from casebook.llm.wordhash import byte_table, hash_spans, mix, text_slices
 from casebook.sources.store import write_table
 
 # Text whose spans are added up together at the end; about 300,000 spans a megabyte.
-SHARD_BYTES = 12 << 20
+SHARD_BYTES = 6 << 20
+# Bits of a fingerprint; shared ones are found and counted again.
+KEY_BITS = 56
 # Spans that a task adds up before it sends them on.
-HELD_SPANS = 4_000_000
+HELD_SPANS = 2_000_000
 # Shared fingerprints that are counted again in one pass.
 RECOUNTED = 1_000_000
 
@@ -36,7 +38,7 @@ _MARKS = b".,;:!?\n\x0b\x0c\r"
 _WORD_BYTES = byte_table(b" \t" + _MARKS)
 _PIECE_ENDS = np.isin(np.arange(256), list(_MARKS))
 _CODES, _OTHER_CODES = np.random.default_rng(11).integers(1, 1 << 63, (2, 256), dtype=np.uint64)
-SPANS = "shard int, n int, spans binary"
+SPANS = "shard int, n int, documents int, spans binary"
 
 
 class Spans(NamedTuple):
@@ -110,15 +112,18 @@ def _counter(shards: int, max_words: int, key_bits: int) -> Callable[[Iterator[p
         shard = ((columns[0] >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
         starts = np.flatnonzero(np.diff(shard, prepend=-1))
         ends = np.append(starts[1:], len(shard))[: len(starts)]
-        bodies = []
+        documents, bodies = [], []
         for a, b in zip(starts, ends):
-            rows = np.stack([c[a:b].astype("<u8") for c in columns])
+            pointers, place = np.unique(columns[3][a:b], return_inverse=True)
+            rows = np.stack([c.astype("<u8") for c in (*(c[a:b] for c in columns[:3]), place)])
             rows[0, 1:] -= rows[0, :-1].copy()
             # Bytes of equal rank lie together, so those that are mostly zero pack well.
-            bodies.append(pa.compress(rows.view(np.uint8).reshape(-1, 8).T.tobytes(), "lz4_raw", asbytes=True))
+            planes = rows.view(np.uint8).reshape(-1, 8).T.tobytes()
+            documents.append(len(pointers))
+            bodies.append(pa.compress(planes + pointers.astype("<u4").tobytes(), "zstd", asbytes=True))
         return pa.RecordBatch.from_arrays(
-            [pa.array(shard[starts]), pa.array((ends - starts).astype(np.int32)), pa.array(bodies, pa.binary())],
-            ["shard", "n", "spans"],
+            [pa.array(x, kind) for x, kind in ((shard[starts], pa.int32()), (ends - starts, pa.int32()), (documents, pa.int32()), (bodies, pa.binary()))],
+            ["shard", "n", "documents", "spans"],
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,14 +156,15 @@ def _frequent(min_count: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, held = None, []
         for batch in batches:
-            for shard, n, body in zip(*(c.to_pylist() for c in batch.columns)):
+            for shard, n, documents, body in zip(*(c.to_pylist() for c in batch.columns)):
                 if shard != last and held:
                     yield found(held)
                     held = []
                 last = shard
-                planes = np.frombuffer(pa.decompress(body, 32 * n, "lz4_raw", asbytes=True), np.uint8).reshape(8, -1)
-                rows = np.ascontiguousarray(planes.T).view("<u8").reshape(4, n)
+                plain = np.frombuffer(pa.decompress(body, 32 * n + 4 * documents, "zstd", asbytes=True), np.uint8)
+                rows = np.ascontiguousarray(plain[: 32 * n].reshape(8, -1).T).view("<u8").reshape(4, n)
                 rows[0] = np.cumsum(rows[0], dtype=np.uint64)
+                rows[3] = plain[32 * n :].view("<u4")[rows[3].astype(int)]
                 held.append(rows)
         if held:
             yield found(held)
@@ -210,7 +216,7 @@ def _recounter(keys, max_words: int, key_bits: int) -> Callable[[Iterator[pa.Rec
     return run
 
 
-def phrase_counts(docs: DataFrame, max_words: int = 3, min_count: int = 10, key_bits: int = 64) -> DataFrame:
+def phrase_counts(docs: DataFrame, max_words: int = 3, min_count: int = 10, key_bits: int = KEY_BITS) -> DataFrame:
     """``lang``, ``phrase`` and ``a``, its occurrences, for every run of words with at least ``min_count``.
 
     A language's number of words comes as the count of its empty phrase.
@@ -245,7 +251,7 @@ def _run(words: str, first: Column, length: Column) -> Column:
     return F.array_join(F.slice(words, first, length), " ")
 
 
-def collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10, covered_percent: int = 50, top: int = 2000, key_bits: int = 64) -> DataFrame:
+def collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10, covered_percent: int = 50, top: int = 2000, key_bits: int = KEY_BITS) -> DataFrame:
     """The ``top`` phrases of each language whose parts belong together most.
 
     Columns: ``lang``, ``rank``, ``phrase``, ``a`` (occurrences), ``l`` and
