@@ -30,7 +30,7 @@ SHARD_BYTES = 6 << 20
 # Bits of a fingerprint; shared ones are found and counted again.
 KEY_BITS = 56
 # Spans that a task adds up before it sends them on.
-HELD_SPANS = 2_000_000
+HELD_SPANS = 1_500_000
 # Shared fingerprints that are counted again in one pass.
 RECOUNTED = 1_000_000
 

@@ -9,8 +9,9 @@ labelled vectors, and the nearest ones vote with their cosine as weight.
 
 from __future__ import annotations
 
+import pickle
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -104,7 +105,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_documents: int = SAMP
     )
     sizes = {r.quality: r["count"] for r in agreed.groupBy("quality").count().collect()}
     if not sizes:
-        return QualityModel(np.ones(TERMS, np.float32), np.zeros((TERMS, 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0))
+        return _fitted([], [])
     rows = F.coalesce(*[F.when(F.col("quality") == q, F.lit(float(n))) for q, n in sizes.items()])
     chosen = agreed.filter(sample_share(rows, sample_documents, F.col("doc_id")))
 
@@ -113,12 +114,23 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_documents: int = SAMP
             found = [zlib.compress(row.tobytes(), 1) for data, offsets in text_slices(batch.column(1)) for row in term_counts(data, offsets)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["quality", "counts"])
 
-    # The sample's size is bounded, whatever the number of documents.
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learned = [row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns))]
+        # Sorted, so that the model doesn't depend on the order of the rows.
+        labels, counts = zip(*sorted(learned)) if learned else ([], [])
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(tuple(_fitted(labels, counts)))], pa.binary())], ["model"])
+
+    # The sample's size is bounded, whatever the number of documents, so one task can learn from it.
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.col("quality").cast("int").alias("quality"), "text")
-    learned = sample.mapInArrow(count, "quality int, counts binary").collect()
-    counts = np.zeros((len(learned), TERMS), np.float32)
-    for row, r in zip(counts, learned):
-        row[:] = np.frombuffer(zlib.decompress(r.counts), np.float32)
+    model = sample.mapInArrow(count, "quality int, counts binary").repartition(1).mapInArrow(fit, "model binary")
+    return QualityModel(*pickle.loads(model.first().model))
+
+
+def _fitted(labels: Sequence[int], packed: Sequence[bytes]) -> QualityModel:
+    """The model from the packed term counts of labelled documents."""
+    if not labels:
+        return QualityModel(np.ones(TERMS, np.float32), np.zeros((TERMS, 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0))
+    counts = np.stack([np.frombuffer(zlib.decompress(row), np.float32) for row in packed])
     weights = (1 + np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0)))).astype(np.float32)
     terms = _weighted(counts, weights)
     del counts
@@ -126,24 +138,29 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_documents: int = SAMP
     squares, axes = np.linalg.eigh(terms @ terms.T)
     strong = np.flatnonzero(squares > 1e-6 * squares.max(initial=0))[::-1][:LATENT]
     projection = np.ascontiguousarray(terms.T @ (axes[:, strong] / np.sqrt(squares[strong])), np.float32)
-    return QualityModel(weights, projection, _unit(terms @ projection), np.array([r.quality for r in learned], float))
+    return QualityModel(weights, projection, _unit(terms @ projection), np.array(labels, float))
 
 
 def _vote(counts: np.ndarray, model: QualityModel) -> np.ndarray:
-    """Share of good labels among each row's nearest neighbours, weighted by cosine."""
+    """Share of good labels among each row's nearest neighbours, weighted by cosine.
+
+    A row without terms is like no neighbour, so all labelled texts vote.
+    """
     cosines = _unit(_weighted(counts, model.weights) @ model.projection) @ model.vectors.T
     k = min(NEIGHBOURS, len(model.labels))
     near = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
     weight = np.maximum(np.take_along_axis(cosines, near, axis=1), 1e-6)
-    return (weight * model.labels[near]).sum(axis=1) / weight.sum(axis=1)
+    share = (weight * model.labels[near]).sum(axis=1) / weight.sum(axis=1)
+    return np.where(counts.any(axis=1), share, model.labels.mean())
 
 
 def quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``docs`` with a column ``score`` from 0 (poor) to 1 (good) for each whole text.
 
-    Null texts count as empty. Empty texts are like no other text, so all
-    neighbours are equally near and some of them vote. Without any learned
-    label the score is 1: nothing speaks against a text.
+    Null texts count as empty. Empty texts are like no other text, so they get
+    the share of good ones among all labelled texts. Without any learned label
+    the score is 1: nothing speaks against a text. Repeated rows each get the
+    same score, and columns are kept whatever their names.
     """
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "score")]
     schema = docs.select(*others, "text", F.lit(1.0).alias("score")).schema
