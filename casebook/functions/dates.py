@@ -18,7 +18,7 @@ def parse_short_date(col: Column) -> Column:
     year_text = F.get(parts, 2)
     yy = year_text.try_cast("int")
     year = F.when(yy < 50, yy + 2000).otherwise(yy + 1900)
-    well_formed = (F.size(parts) == 3) & (F.length(year_text) == 2) & yy.isNotNull()
+    well_formed = (F.size(parts) == 3) & year_text.rlike("^[0-9]{2}$")
     canonical = F.concat_ws("-", year.cast("string"), month.cast("string"), day.cast("string"))
     return F.when(well_formed, F.try_to_date(canonical, "y-M-d"))
 

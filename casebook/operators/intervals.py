@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Interval tables of up to this many rows are sent to every task.
-BROADCAST_ROWS = 100_000
-
 
 def attribute_intervals(
     events: DataFrame,
@@ -15,32 +12,32 @@ def attribute_intervals(
     time_col: str,
     start_col: str,
     end_col: str,
-    max_broadcast_rows: int = BROADCAST_ROWS,
+    times: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join ``events`` to every interval with ``start <= time <= end``.
 
     An event inside several intervals appears once per interval; an event in
     none, or with a NULL time, appears once with NULL interval columns.
 
-    A small interval table (checked by row count) is broadcast, and the
-    range condition is evaluated next to each event with no shuffle of the
-    events. A large one is expanded to one row per calendar day it touches
-    between the first and the last event, so the match becomes an equi-join on
-    the day plus the range condition, which Spark runs as a partitioned hash
-    or sort-merge join. An interval without an end in sight costs no more days
-    than the events span.
+    Each interval is entered under the calendar days it touches, so the match
+    is an equality join on the day, and the exact bounds are compared only
+    there. Days before the first and after the last event are left out: an
+    interval without an end in sight costs no more days than the events span.
+    That span is read from ``times``, a table with the same ``time_col`` that is
+    cheaper to read than ``events``, where one is given.
     """
-    condition = (F.col(time_col) >= F.col(start_col)) & (F.col(time_col) <= F.col(end_col))
-    if intervals.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
-        return events.join(F.broadcast(intervals), condition, "left")
     day = "__day"
-    span = events.agg(F.to_date(F.min(time_col)).alias("__first"), F.to_date(F.max(time_col)).alias("__last"))
-    first, last = F.greatest(F.to_date(start_col), "__first"), F.least(F.to_date(end_col), "__last")
+    read = events if times is None else times
+    first = read.agg(F.to_date(F.min(time_col))).scalar()
+    last = read.agg(F.to_date(F.max(time_col))).scalar()
+    bounds = intervals.withColumns(
+        {"__first": F.greatest(F.to_date(start_col), first), "__last": F.least(F.to_date(end_col), last)}
+    )
     by_day = (
-        intervals.crossJoin(F.broadcast(span))
-        .filter(first <= last)
-        .withColumn(day, F.explode(F.sequence(first, last)))
+        bounds.filter(F.col("__first") <= F.col("__last"))
+        .withColumn(day, F.explode(F.sequence("__first", "__last")))
         .drop("__first", "__last")
     )
     keyed = events.withColumn(day, F.to_date(time_col))
-    return keyed.join(by_day, (keyed[day] == by_day[day]) & condition, "left").drop(day)
+    inside = (F.col(time_col) >= F.col(start_col)) & (F.col(time_col) <= F.col(end_col))
+    return keyed.join(by_day, (keyed[day] == by_day[day]) & inside, "left").drop(day)

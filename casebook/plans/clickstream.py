@@ -297,9 +297,8 @@ def campaign_visit_summary(
     overlapping campaigns each get the event; unmatched events get a NULL
     campaign. Events of cookies unknown to ``users`` are dropped.
 
-    Plan: the events are shuffled once, by visit; campaign and page lookups
-    are broadcast, and the per-(visit, campaign) summary is built inside
-    those partitions. Only the summary rows meet the users table, so the
+    Plan: the events are shuffled once, by visit. Campaigns are looked up by
+    day, and the per-(visit, campaign) summary is built inside those partitions. Only the summary rows meet the users table, so the
     join on cookie_id moves one row per visit and campaign, and adaptive
     execution splits the partition of a very busy cookie.
     """
@@ -317,6 +316,7 @@ def campaign_visit_summary(
         "event_time",
         "__start",
         "__end",
+        times=events,
     )
     cart_item = F.when(
         _is(CART_ADD) & F.col("product_category").isNotNull(),

@@ -113,31 +113,30 @@ def interests_in_every_month(metrics: DataFrame, interest_map: DataFrame) -> Dat
     )
 
 
-def interest_month_coverage(metrics: DataFrame) -> DataFrame:
-    """Interests per number of months present, with the cumulative share of interests
-    having at least that many months, 2 dp."""
+def _covered(metrics: DataFrame) -> DataFrame:
+    """Interests per number of months present, those with at least that many (``reached``) and all (``known``)."""
     per_count = months_per_interest(metrics).groupBy("total_months").agg(
         F.count(F.lit(1)).alias("interests")
     )
     # One row per distinct month count: a handful of rows, so one window partition is fine.
     down = Window.orderBy(F.col("total_months").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    everything = Window.partitionBy()
-    return per_count.select(
-        "total_months",
-        "interests",
-        exact_pct(F.sum("interests").over(down), F.sum("interests").over(everything)).alias(
-            "cumulative_percentage"
-        ),
+    return per_count.withColumns(
+        {"reached": F.sum("interests").over(down), "known": F.sum("interests").over(Window.partitionBy())}
     )
 
 
+def interest_month_coverage(metrics: DataFrame) -> DataFrame:
+    """Interests per number of months present, with the cumulative share of interests
+    having at least that many months, 2 dp."""
+    share = exact_pct(F.col("reached"), F.col("known"))
+    return _covered(metrics).select("total_months", "interests", share.alias("cumulative_percentage"))
+
+
 def coverage_threshold(metrics: DataFrame, share: float = 90.0) -> DataFrame:
     """One row: the largest month count at which interests with at least that many
     months reach ``share`` percent of all interests (the coverage cut-off)."""
-    coverage = interest_month_coverage(metrics)
-    return coverage.filter(F.col("cumulative_percentage") >= share).agg(
-        F.max("total_months").alias("threshold")
-    )
+    reached = 100 * F.col("reached") >= share * F.col("known")
+    return _covered(metrics).filter(reached).agg(F.max("total_months").alias("threshold"))
 
 
 def interest_pruning_impact(metrics: DataFrame, share: float = 90.0) -> DataFrame:

@@ -285,6 +285,58 @@ def subscription_cohort_retention(subs: DataFrame) -> DataFrame:
     )
 
 
+# Monthly value of each paid plan in twelfths of a cent, so that sums are exact.
+MONTHLY_VALUE = {BASIC_MONTHLY: 990 * 12, PRO_MONTHLY: 1990 * 12, PRO_ANNUAL: 19900}
+
+
+def recurring_revenue_changes(subs: DataFrame) -> DataFrame:
+    """How monthly recurring revenue moved in each month, from new to leaving subscribers.
+
+    A customer's value at a month's end follows from their latest plan by then.
+    Only months in which a customer changed plans are compared with the state
+    before, so the work grows with the changes and not with the months. Their
+    sums per month then add up to the running revenue.
+    """
+    plan = F.max(F.struct("start_date", "plan_id"))["plan_id"]
+    values = F.create_map(*[F.lit(x) for pair in MONTHLY_VALUE.items() for x in pair])
+    dated = subs.filter(F.col("start_date").isNotNull())
+    ends = dated.groupBy("customer_id", F.trunc("start_date", "month").alias("month")).agg(plan.alias("plan_id"))
+    ends = ends.withColumn("value", F.coalesce(values[F.col("plan_id")], F.lit(0)).cast("long"))
+    own = Window.partitionBy("customer_id").orderBy("month")
+    earlier = own.rowsBetween(Window.unboundedPreceding, -1)
+    moves = ends.select(
+        "month",
+        "value",
+        F.coalesce(F.lag("value").over(own), F.lit(0)).alias("old"),
+        (F.coalesce(F.max("value").over(earlier), F.lit(0)) > 0).alias("paid_before"),
+    )
+    rise, value, old = F.col("value") - F.col("old"), F.col("value"), F.col("old")
+    total = lambda condition, amount, name: F.sum(F.when(condition, amount).otherwise(0)).alias(name)
+    by_month = moves.groupBy("month").agg(
+        total((old == 0) & ~F.col("paid_before"), rise, "new_revenue"),
+        total((old == 0) & F.col("paid_before"), rise, "returned"),
+        total((old > 0) & (rise > 0), rise, "expansion"),
+        total((value > 0) & (rise < 0), -rise, "contraction"),
+        total((old > 0) & (value == 0), old, "churned"),
+        F.sum((value > 0).cast("long") - (old > 0).cast("long")).alias("joined"),
+    )
+    span = dated.agg(F.min("start_date").alias("first"), F.max("start_date").alias("last")).filter("first IS NOT NULL")
+    months = span.select(F.explode(F.expr("sequence(trunc(first, 'month'), trunc(last, 'month'), interval 1 month)")).alias("month"))
+    # One row per month: few enough for one window.
+    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    growth = F.col("new_revenue") + F.col("returned") + F.col("expansion") - F.col("contraction") - F.col("churned")
+    running = months.join(by_month, "month", "left").fillna(0).withColumns(
+        {"growth": growth, "closing": F.sum(growth).over(so_far), "paying_customers": F.sum("joined").over(so_far)}
+    )
+    money = lambda amount, name: (amount / 1200).alias(name)
+    return running.select(
+        "month",
+        money(F.col("closing") - F.col("growth"), "opening"),
+        *[money(F.col(c), c) for c in ("new_revenue", "returned", "expansion", "contraction", "churned", "closing")],
+        "paying_customers",
+    )
+
+
 # Price of each charge and months between charges, by plan_id.
 PLAN_CHARGES = {BASIC_MONTHLY: ("9.90", 1), PRO_MONTHLY: ("19.90", 1), PRO_ANNUAL: ("199.00", 12)}
 
@@ -382,6 +434,10 @@ def run_subscription_cohort_retention(spark: SparkSession, root: str) -> DataFra
     return subscription_cohort_retention(_subs(spark, root))
 
 
+def run_recurring_revenue_changes(spark: SparkSession, root: str) -> DataFrame:
+    return recurring_revenue_changes(read_table(spark, root, "subscriptions"))
+
+
 def run_subscription_payments(spark: SparkSession, root: str) -> DataFrame:
     """Build the payments and store them as a table; returns the stored table."""
     return write_table(subscription_payments(_subs(spark, root)), "subscription_payments")
@@ -518,3 +574,27 @@ SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY payment
        plan_id, plan_name, CAST(amount AS DECIMAL(5,2)) AS amount
 FROM d
 """
+
+RECURRING_REVENUE_CHANGES_SQL = """
+WITH price(plan_id, value) AS (VALUES (1, 11880), (2, 23880), (3, 19900)),
+m AS (SELECT unnest(generate_series((SELECT date_trunc('month', min(start_date)) FROM subscriptions),
+                                    (SELECT max(start_date) FROM subscriptions), INTERVAL 1 MONTH))::DATE AS month),
+held AS (
+  SELECT month, customer_id, arg_max(plan_id, (start_date, plan_id)) AS plan_id
+  FROM m JOIN subscriptions ON start_date <= last_day(month) GROUP BY 1, 2
+),
+v AS (
+  SELECT month, customer_id, coalesce(value, 0) AS value,
+         coalesce(lag(coalesce(value, 0)) OVER w, 0) AS old,
+         coalesce(max(coalesce(value, 0)) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS most
+  FROM held LEFT JOIN price USING (plan_id) WINDOW w AS (PARTITION BY customer_id ORDER BY month)
+)
+SELECT month, sum(old) / 1200.0::DOUBLE AS opening,
+       coalesce(sum(value) FILTER (WHERE old = 0 AND most = 0), 0) / 1200.0::DOUBLE AS new_revenue,
+       coalesce(sum(value) FILTER (WHERE old = 0 AND most > 0), 0) / 1200.0::DOUBLE AS returned,
+       coalesce(sum(value - old) FILTER (WHERE old > 0 AND value > old), 0) / 1200.0::DOUBLE AS expansion,
+       coalesce(sum(old - value) FILTER (WHERE value > 0 AND value < old), 0) / 1200.0::DOUBLE AS contraction,
+       coalesce(sum(old) FILTER (WHERE old > 0 AND value = 0), 0) / 1200.0::DOUBLE AS churned,
+       sum(value) / 1200.0::DOUBLE AS closing, count(*) FILTER (WHERE value > 0) AS paying_customers
+FROM v GROUP BY month
+"""

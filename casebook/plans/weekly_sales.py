@@ -221,15 +221,16 @@ def sales_change_by_year(
     """The before-and-after comparison for every year present, anchored on its
     ``month``/``day``.
 
-    A row can only fall into the windows of the anchors of its own year and
-    the two neighbouring years (windows are shorter than a year), so each
-    row is offered to those three anchors and the sums are taken per anchor
-    year in one aggregation. Years without rows of their own are left out.
+    Sales are summed per week first. A week can only fall into the windows of
+    the anchors of its own year and the two neighbouring years (windows are
+    shorter than a year), so those few sums are offered to three anchors each.
+    Years without rows of their own are left out.
     """
     if max(weeks) * 7 >= 365:
         raise ValueError("windows must be shorter than a year")
     dated = clean.filter(F.col("week_date").isNotNull())
-    offered = dated.select(
+    weekly = dated.groupBy("week_date", "calendar_year").agg(F.sum("sales").alias("sales"))
+    offered = weekly.select(
         "week_date",
         "calendar_year",
         "sales",

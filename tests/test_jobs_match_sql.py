@@ -5,11 +5,11 @@ from __future__ import annotations
 
 import pytest
 
-from casebook.plans import banking, clickstream, delivery, interests, subscriptions, weekly_sales
-from casebook.streaming import page_activity
+from casebook.plans import banking, clickstream, delivery, interests, journeys, subscriptions, weekly_sales
+from casebook.streaming import abandoned_checkouts, page_activity
 from oracle import assert_same_rows
 
-MODULES = [clickstream, delivery, subscriptions, banking, weekly_sales, interests, page_activity]
+MODULES = [clickstream, delivery, subscriptions, banking, weekly_sales, interests, journeys, page_activity, abandoned_checkouts]
 
 
 def _cases():

@@ -60,17 +60,16 @@ def test_percentiles_of_many_values_without_shuffle_reuse(spark):
     assert all(np.allclose(got[g], want[g]) for g in want)
 
 
-def test_open_ended_interval_in_both_strategies(spark):
+def test_open_ended_intervals(spark):
     t = dt.datetime
     events = spark.createDataFrame([(1, t(2021, 1, 1)), (2, t(2021, 3, 1))], "e int, ts timestamp_ntz")
     rows = [(10, t(1, 1, 1), t(9999, 12, 31)), (11, t(2021, 2, 1), t(9999, 12, 31)), (12, t(2022, 1, 1), t(9999, 12, 31))]
     intervals = spark.createDataFrame(rows, "i int, s timestamp_ntz, x timestamp_ntz")
-    for limit in (100, 1):
-        got = attribute_intervals(events, intervals, "ts", "s", "x", max_broadcast_rows=limit)
-        assert sorted((r.e, r.i) for r in got.collect()) == [(1, 10), (2, 10), (2, 11)]
+    got = attribute_intervals(events, intervals, "ts", "s", "x")
+    assert sorted((r.e, r.i) for r in got.collect()) == [(1, 10), (2, 10), (2, 11)]
 
 
-def test_interval_attribution_both_strategies_agree(spark):
+def test_interval_attribution_equals_brute_force(spark):
     t = dt.datetime
     events = spark.createDataFrame(
         [(1, t(2021, 1, 1, 12)), (2, t(2021, 1, 5, 0)), (3, t(2021, 1, 9, 12)), (4, None), (5, t(2021, 2, 1))],
@@ -86,9 +85,9 @@ def test_interval_attribution_both_strategies_agree(spark):
         for e, ts in [(r.e, r.ts) for r in events.collect()]
         for i in ([r.i for r in intervals.collect() if ts is not None and r.s <= ts <= r.x] or [None])
     )
-    for limit in (100, 1):
-        got = attribute_intervals(events, intervals, "ts", "s", "x", max_broadcast_rows=limit)
-        assert sorted((r.e, r.i) for r in got.collect()) == brute
+    got = attribute_intervals(events, intervals, "ts", "s", "x")
+    assert sorted((r.e, r.i) for r in got.collect()) == brute
+    assert "NestedLoop" not in got._jdf.queryExecution().executedPlan().toString()
 
 
 def test_stored_tables_keep_names_with_dots(spark):
