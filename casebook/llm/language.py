@@ -28,6 +28,15 @@ EVIDENCE_WORDS = 10
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
+def _words(text: str) -> Iterator[str]:
+    """Runs of letters; signs such as ½ or ² are none."""
+    for run in _LETTERS.findall(text):
+        if run.isalpha():
+            yield run
+        else:
+            yield from "".join(c if c.isalpha() else " " for c in run).split()
+
+
 class LanguageModel(NamedTuple):
     """Rows of ``scores``, log frequencies in a column per language, for words and for n-grams."""
 
@@ -52,7 +61,7 @@ class LanguageModel(NamedTuple):
         rows, owner, share = [], [], []
         total = np.zeros((len(tokens), len(self.languages) + 1))
         for i, token in enumerate(tokens):
-            for word in _LETTERS.findall(token.lower()):
+            for word in _words(token.lower()):
                 found = self.word_rows(word)
                 rows += found
                 owner += [i] * len(found)

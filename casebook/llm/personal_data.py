@@ -2,10 +2,12 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers have formats to
 match. They also seed a search for identifiers of unknown format. The words
-around each seed, and around every other token with several digits, form lexical
+around each seed, and around everything else that holds digits, form lexical
 patterns. Patterns and tokens make a graph that is scored in rounds: a pattern
-is as reliable as the tokens it surrounds, and a token is as credible as the
-reliable patterns around it. Tokens that reach a high score are identifiers.
+is as reliable as the share of seeds and found identifiers among the tokens
+that are known to be one thing or the other, and a token is as credible as the
+reliable patterns around it. Dates, times, amounts and short numbers are known
+to be no identifiers. Tokens that reach a high score are identifiers.
 """
 
 from __future__ import annotations
@@ -22,13 +24,13 @@ from casebook.sources.store import write_table
 
 KINDS = ("email", "ip", "card", "phone")
 DISCOVERED = "id"
-# A pattern counts from so many distinct credible tokens, and from this mean score of all its tokens.
+# A pattern counts from so many distinct credible tokens, and from this share of them among its known tokens.
 PATTERN_SUPPORT = 3
 PATTERN_SCORE = 0.8
 TOKEN_SCORE = 0.9
 ROUNDS = 3
-# An identifier of unknown format has so many digits at least.
-TOKEN_DIGITS = 5
+# Longer runs of digits are data, not identifiers.
+MOST_DIGITS = 30
 # Characters on either side in which the context words are looked for.
 CONTEXT = 60
 
@@ -39,6 +41,12 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _SPACE = re.compile(r"\s")
+_MORE_DIGITS = re.compile(r" [0-9][0-9-]*(?=\s|[.,;:!?)]|$)")
+# Numbers that are no identifiers: short and grouped ones, amounts, shares, dates, times and ordinals.
+_ORDINARY = re.compile(
+    r"[-+~]?[$€£]?(?:[0-9]{1,4}|[0-9]{1,3}(?:[,.][0-9]{3})+)(?:[.,][0-9]+)?(?:[%€$£°]|st|nd|rd|th|s)?"
+    r"|[0-9]{1,4}([./-])[0-9]{1,2}\1[0-9]{1,4}|[0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?"
+)
 _EDGES = "\"'.,;:!?()[]{}<>|"
 
 
@@ -82,8 +90,11 @@ def known_formats(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _other_tokens(text: str, known: list[tuple[str, int, int]]) -> Iterator[tuple[int, int]]:
-    """Spans of tokens with several digits that overlap no known format."""
+def _other_tokens(text: str, known: list[tuple[str, int, int]]) -> Iterator[tuple[int, int, bool | None]]:
+    """Spans with digits that overlap no known format, and False for those known to be no identifier.
+
+    Groups of digits with one space between them belong together.
+    """
     taken = iter(sorted((start, end) for _, start, end in known))
     start, end = next(taken, (len(text), len(text)))
     digit = _DIGIT.search(text)
@@ -95,18 +106,26 @@ def _other_tokens(text: str, known: list[tuple[str, int, int]]) -> Iterator[tupl
         last = space.start() if space else len(text)
         while end <= first and start < len(text):
             start, end = next(taken, (len(text), len(text)))
+        while last <= start and (more := _MORE_DIGITS.match(text, last)) and more.end() <= start:
+            last = more.end()
         token = text[first:last]
         core = token.strip(_EDGES)
-        if start >= last and len(_digits(core)) >= TOKEN_DIGITS:
+        if start >= last and core:
             begin = first + token.index(core)
-            yield begin, begin + len(core)
+            ordinary = _ORDINARY.fullmatch(core) or len(_digits(core)) > MOST_DIGITS
+            yield begin, begin + len(core), False if ordinary else None
         digit = _DIGIT.search(text, last)
 
 
+def _nearest(context: str, cut: bool) -> str:
+    """``context`` without its first word if that may have been cut in two."""
+    return context[space.start() :] if cut and (space := _SPACE.search(context)) else "" if cut else context
+
+
 def _patterns(text: str, start: int, end: int) -> list[str]:
     """The two words before a span, and the words on either side of it, in lower case."""
-    before = text[max(0, start - CONTEXT) : start].lower().split()[-2:]
-    after = text[end : end + CONTEXT].lower().split()[:1]
+    before = _nearest(text[max(0, start - CONTEXT) : start], start > CONTEXT).lower().split()[-2:]
+    after = _nearest(text[end : end + CONTEXT][::-1], end + CONTEXT < len(text))[::-1].lower().split()[:1]
     found = [f"{before[0]} {before[1]} _"] if len(before) == 2 else []
     return found + [f"{before[-1]} _ {after[0]}"] if before and after else found
 
@@ -122,7 +141,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = value.as_py() or ""
             known = known_formats(text)
             base.append([f"{k}:{a}:{b}" for k, a, b in known])
-            spans = [(a, b, True) for _, a, b in known] + [(a, b, False) for a, b in _other_tokens(text, known)]
+            spans = [(a, b, True) for _, a, b in known] + list(_other_tokens(text, known))
             tokens.append([(a, b, xxhash.xxh64_intdigest(text[a:b].lower().encode()) - (1 << 63), seed, _patterns(text, a, b)) for a, b, seed in spans])
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(base, pa.list_(pa.string())), pa.array(tokens, pa.list_(kind))], ["doc_id", "base", "tokens"])
 
@@ -131,26 +150,30 @@ def score_tokens(links: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """Tokens that reliable patterns vouch for: ``token`` and ``pattern``.
 
     ``links`` has a row for each distinct ``pattern`` around a ``token``, and
-    ``seed``, whether the token has a known format. Each round takes the mean
-    score of the tokens in every pattern, then the chance that at least one of
-    a token's reliable patterns is right.
+    ``seed``: true for a known format, false for what is known to be no
+    identifier, and null for the tokens in question. These speak neither for nor
+    against a pattern until a round finds them credible. Each round takes every
+    pattern's share of credible tokens, then the chance that at least one of a
+    token's reliable patterns is right.
     """
-    scored = links.withColumn("score", F.col("seed").cast("double"))
+    scored = links.withColumn("score", F.coalesce(F.col("seed").cast("double"), F.lit(0.0)))
+    credible = F.count_if(F.col("score") >= TOKEN_SCORE)
     for _ in range(rounds):
         patterns = (
             scored.groupBy("pattern")
-            .agg(F.avg("score").alias("trust"), F.count_if(F.col("score") >= TOKEN_SCORE).alias("support"))
+            # Half a doubt, so that few tokens prove less than many.
+            .agg((credible / (credible + F.count_if(~F.col("seed")) + 0.5)).alias("trust"), credible.alias("support"))
             .filter((F.col("trust") >= PATTERN_SCORE) & (F.col("support") >= PATTERN_SUPPORT))
         )
         vouched = links.join(patterns.select("pattern", "trust"), "pattern")
         credit = vouched.groupBy("token").agg((1 - F.exp(F.sum(F.log(1.000001 - F.col("trust"))))).alias("credit"))
         scored = write_table(
             links.join(credit, "token", "left").select(
-                *links.columns, F.when(F.col("seed"), F.lit(1.0)).otherwise(F.coalesce("credit", F.lit(0.0))).alias("score")
+                *links.columns, F.coalesce(F.col("seed").cast("double"), "credit", F.lit(0.0)).alias("score")
             ),
             "pattern-scores",
         )
-    found = scored.filter(~F.col("seed") & (F.col("score") >= TOKEN_SCORE))
+    found = scored.filter(F.col("seed").isNull() & (F.col("score") >= TOKEN_SCORE))
     return found.join(patterns.select("pattern"), "pattern", "left_semi").select("token", "pattern")
 
 
@@ -170,7 +193,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     by_pattern = tokens.select("place", "start", "end", "token", "seed", F.explode("patterns").alias("pattern"))
     links = write_table(by_pattern.groupBy("pattern", "token").agg(F.max("seed").alias("seed")), "pattern-links")
     spans = (
-        by_pattern.filter(~F.col("seed"))
+        by_pattern.filter(F.col("seed").isNull())
         .join(score_tokens(links), ["token", "pattern"], "left_semi")
         .groupBy("place")
         .agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))

@@ -1,8 +1,8 @@
 """Near-duplicate documents by SimHash fingerprints.
 
 A fingerprint has 64 bits, so documents link when their fingerprints differ
-in few bits. The number of set bits in each 4-bit segment places a
-fingerprint in a 16-dimensional grid. Two fingerprints differ in at least as
+in few bits. The number of set bits in each 2-bit segment places a
+fingerprint in a 32-dimensional grid. Two fingerprints differ in at least as
 many bits as their grid points are apart (Manhattan distance), so only
 neighbouring points can link: each fingerprint is entered at the points around
 its own, an equi-join on points finds the candidates, and the bits decide.
@@ -23,7 +23,7 @@ from casebook.llm.components import connected_components
 from casebook.sources.store import write_table
 
 HASH_SEED = 42
-SEGMENTS = 16
+SEGMENTS = 32
 # Shingle hashes whose bits are counted at once.
 COUNT_AT_ONCE = 1 << 14
 
@@ -67,19 +67,28 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
 
 def _grid_point(value: Column) -> Column:
-    """Bits set in each 4-bit segment, packed into the same segments."""
-    ones = F.lit(0x1111111111111111)
-    return sum((F.shiftrightunsigned(value, i).bitwiseAND(ones) for i in range(1, 4)), value.bitwiseAND(ones))
+    """Bits set in each 2-bit segment, written into the same segments."""
+    low = F.lit(0x5555555555555555)
+    other = F.shiftrightunsigned(value, 1)
+    both, one = value.bitwiseAND(other).bitwiseAND(low), value.bitwiseXOR(other).bitwiseAND(low)
+    return F.shiftleft(both, 1).bitwiseOR(one)
+
+
+def _signed(bits: int) -> Column:
+    return F.lit(bits - (1 << 64) if bits >> 63 else bits)
 
 
 def _around(point: Column, radius: int) -> Column:
     """All grid points within ``radius`` steps of ``point``."""
 
     def near(p: Column) -> Column:
-        levels = [(1 << (4 * s), F.shiftrightunsigned(p, 4 * s).bitwiseAND(F.lit(15))) for s in range(SEGMENTS)]
-        up = [F.when(level < 4, p + one) for one, level in levels]
-        down = [F.when(level > 0, p - one) for one, level in levels]
-        return F.array_compact(F.array(p, *up, *down))
+        steps = []
+        for at in range(0, 2 * SEGMENTS, 2):
+            level = F.shiftrightunsigned(p, at).bitwiseAND(F.lit(3))
+            # Swapping the low bit goes between 0 and 1, swapping both between 1 and 2.
+            steps.append(F.when(level < 2, p.bitwiseXOR(_signed(1 << at))))
+            steps.append(F.when(level > 0, p.bitwiseXOR(_signed(3 << at))))
+        return F.array_compact(F.array(p, *steps))
 
     points = near(point) if radius else F.array(point)
     for _ in range(radius - 1):

@@ -11,6 +11,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from casebook.llm import benchmark_overlap, exact_copies, language, ngram_model, page_text, personal_data, pieces, quality, simhash, token_files
@@ -18,6 +19,10 @@ from casebook.llm import benchmark_overlap, exact_copies, language, ngram_model,
 SYLLABLES = ["ba", "ko", "ti", "Re", "lu", "né", "st"]
 
 
+def lower_ascii(text) -> str:
+    return re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+
+
 def sentence(pick: random.Random, words: int) -> str:
     return " ".join("".join(pick.choices(SYLLABLES, k=pick.randint(1, 4))) for _ in range(words))
 
@@ -78,7 +83,13 @@ def test_benchmark_passages(spark, texts):
 
 
 def test_near_copies(docs, texts):
-    prints = [simhash.fingerprint(t) for t in texts]
+    def own_print(text):
+        words = re.findall("[^\x20\x09-\x0D]+", lower_ascii(text))
+        n = min(3, len(words))
+        hashes = [xxhash.xxh64_intdigest(" ".join(words[i : i + n]), 42) for i in range(len(words) - n + 1 if n else 0)]
+        return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+    prints = [own_print(t) for t in texts]
     root = list(range(len(texts)))
     for _ in texts:
         for a, b in itertools.combinations(range(len(texts)), 2):
@@ -175,12 +186,39 @@ def test_pattern_finds_identifier_of_unknown_format(spark):
     assert found[99].found == ["id:15:26"] and found[3].base == ["email:15:33"] and found[100].base == []
 
 
+def test_identifiers_among_many_of_their_kind(spark):
+    # Made-up addresses, member numbers in groups, and amounts in a context of their own.
+    rows = [(i, f"to join please contact user{i}@mail.example now or later") for i in range(14)]
+    rows += [(20 + i, f"to join please contact 555 {i}23 456{i} now or later") for i in range(6)]
+    rows += [(40 + i, f"they sold about {i}{i} of them for user{i}@mail.example today") for i in range(10)]
+    rows += [(60, "they sold about 77x88 of them")]
+    found = {r.doc_id: r.found for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: f for i, f in found.items() if f} == {20 + i: ["id:23:35"] for i in range(6)}
+
+
+def test_known_formats_equal_plain_patterns():
+    pick = random.Random(6)
+    ip = r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda t: True),
+        "ip": (ip, lambda t: all(int(part) <= 255 for part in t.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda t: 16 <= len(d := re.sub("[^0-9]", "", t)) <= 19 and check_digit(d)),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda t: 8 <= len(re.sub("[^0-9]", "", t)) <= 15),
+    }
+    check_digit = lambda d: sum(int(c) if i % 2 == 0 else sum(map(int, str(2 * int(c)))) for i, c in enumerate(reversed(d))) % 10 == 0
+    texts = ["".join(pick.choices("0123456789..-- +()@aé", k=pick.randint(0, 90))) for _ in range(3000)]
+    texts += ["4111 1111 1111 1111 and 4111-1111-1111-1112", "1.2.3.4.5.6.7.8", "+49 (0)30 123456 x", "256.1.1.1 255.001.1.1"]
+    for text in texts:
+        want = [(kind, *m.span()) for kind, (pattern, good) in kinds.items() for m in re.finditer(pattern, text) if good(m[0])]
+        assert personal_data.known_formats(text) == want
+
+
 def test_language_and_quality_of_odd_rows(spark):
     pick = random.Random(4)
     rows = [(i, " ".join(pick.choices(["the", "and", "with"] if i % 2 else ["der", "und", "mit"], k=12)), "en" if i % 2 else "de") for i in range(60)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     model = language.fit_languages(docs)
-    ask = spark.createDataFrame([(1, "withal andy"), (2, "undt mitt"), (3, None), (4, "12 !"), (5, "")], "doc_id long, text string")
+    ask = spark.createDataFrame([(1, "withal andy"), (2, "undt mitt"), (3, None), (4, "12 ½ ² !"), (5, "")], "doc_id long, text string")
     assert [r.lang_pred for r in language.predict_languages(ask, model).orderBy("doc_id").collect()] == ["en", "de", "und", "und", "und"]
     labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
     noisy = docs.withColumn("text", F.when(F.col("doc_id") % 2 == 0, F.upper("text")).otherwise(F.col("text")))
