@@ -248,6 +248,30 @@ def test_languages_with_little_text_draw_no_others(spark):
     assert all(found[i] == lang for i, _, lang in rows if lang != "yy")
 
 
+def test_main_text_of_pages_in_other_layouts(spark, data_dir):
+    """Made-up pages: comments below the article, German class names, and text directly in the article."""
+    told = ["The council met on Tuesday to discuss the new bridge, and after a long debate it agreed to build it next year."]
+    told.append("Work will start in spring, said the mayor, who had asked for more money from the state. Two roads will be closed.")
+    links = "<ul>" + "".join(f'<li><a href="/{x}">{x}</a></li>' for x in ("Home", "News", "Sport", "Weather")) + "</ul>"
+    text = "<h1>Bridge agreed</h1>" + "".join(f"<p>{t}</p>" for t in told)
+    made = {
+        "comments": f'<header>{links}</header><article>{text}</article><div class="feedback"><h3>3 comments</h3><p><b>Ann</b> I like it.</p><p><b>Bob</b> Too expensive, as always.</p></div>',
+        "german": f'<div class="kopf">{links}</div><div class="inhalt">{text}</div><div class="fuss">Impressum <a href="/d">Datenschutz</a></div>',
+        "direct": f'<nav>{links}</nav><article>{told[0]}<div class="ad">Buy now!</div>{told[1]}</article><footer>Copyright 2020</footer>',
+    }
+    pages = spark.createDataFrame([(k, "", f"<body>{v}</body>") for k, v in made.items()], "page_id string, url string, html string")
+    source = spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet")
+    trees = page_text.fit_main_text(source)
+    found = {r.page_id: r.text.split("\n\n") for r in page_text.extract_main_text(pages, trees).collect()}
+    assert found == {"comments": ["Bridge agreed", *told], "german": ["Bridge agreed", *told], "direct": told}
+
+    # The articles of the stored pages stand in one element each.
+    whole = lambda html: page_text.join_text(page := page_text.read_page(html), np.ones(len(page.tags), bool))
+    html = {r.page_id: r.html for r in source.collect()}
+    for r in page_text.extract_main_text(source, trees).collect():
+        assert r.text == whole(re.search("<article>.*</article>", html[r.page_id], re.S)[0])
+
+
 def test_main_text_of_many_copies_of_few_pages(spark):
     html = "<html><body><nav><a href=/>home</a></nav><article><h1>Title {0}</h1><p>The story of number {0} is told here at some length.</p></article></body></html>"
     pages = spark.range(3000).select(F.col("id").alias("page_id"), F.lit("").alias("url"), F.format_string(html.replace("{0}", "%1$d"), F.col("id") % 2).alias("html"))
