@@ -31,7 +31,7 @@ from casebook.llm.folds import sample_share
 # Bounds of the model: pages learned from, trees, and their depth.
 SAMPLE_PAGES = 300
 # Tasks that the learned pages are spread over.
-LEARNING_TASKS = 3
+LEARNING_TASKS = 12
 TREES = 40
 DEPTH = 5
 PAGES_AT_ONCE = 200
@@ -410,9 +410,7 @@ def fit_main_text(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> Trees |
     for token, pages_for, pages_against in tokens.agg(F.count_if("main"), F.count_if(~F.col("main"))).collect():
         if pages_for + pages_against >= TOKEN_PAGES:
             leaning[token] = np.log((pages_for + 0.5) / (pages_against + 0.5))
-    examples = spread.mapInArrow(_examples(leaning), "features array<double>, label double")
-    # Every tree level adds up statistics of each task, so a bounded sample is best kept in few.
-    examples = examples.coalesce(LEARNING_TASKS).persist()
+    examples = spread.mapInArrow(_examples(leaning), "features array<double>, label double").persist()
     if not rows or examples.select("label").distinct().count() < 2:
         examples.unpersist()
         return None
