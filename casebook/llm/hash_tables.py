@@ -1,17 +1,20 @@
 """Sums by 64-bit key, kept as sorted arrays that workers map into memory.
 
 A table is cut into shards by the leading bits of its keys, which must be
-spread evenly, as those of hashes are. Each shard is one file with its sorted
-keys and one with their values, so its size is bounded and a look-up of sorted
-keys walks through it once.
+spread evenly, as those of hashes are. Each shard is one file, whose size is
+bounded. As a shard implies the leading bits, it stores only the next 46 of each
+key: the first 14 of them as an index into the sorted rest. Few distinct rows of
+values occur, so each key has the number of its row.
 """
 
 from __future__ import annotations
 
 import io
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +22,14 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from casebook.llm.store import open_store
+from casebook.llm.wordhash import mix
 
 # Keys that one row of a shuffle holds at most.
 PACKED_KEYS = 500
+# Shards that one table keeps open at once; each takes one of the process's open files.
+OPEN_SHARDS = 64
+# Bits of a key that the index of a shard, and its sorted array, stand for.
+INDEX_BITS, SORTED_BITS = 14, 32
 # Columns of the rows that keyed_rows makes.
 KEYED = "shard int, n int, keys binary, sums binary"
 
@@ -38,7 +46,7 @@ def sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nda
 
     The first column of ``keys`` tells them apart; others go along with it.
     """
-    order = np.argsort(keys[:, 0], kind="stable")
+    order = np.argsort(keys[:, 0])
     keys = keys[order]
     first = np.flatnonzero(np.append(True, keys[1:, 0] != keys[:-1, 0])[: len(keys)])
     return keys[first], np.add.reduceat(values[order], first, axis=0) if len(first) else values
@@ -63,7 +71,7 @@ def keyed_rows(keys: np.ndarray, values: np.ndarray, shards: int) -> pa.RecordBa
     return pa.RecordBatch.from_arrays(columns, ["shard", "n", "keys", "sums"])
 
 
-def store_sums(rows: DataFrame, folder: str, columns: int, stored: int, derive: Derive, schema: str) -> DataFrame:
+def store_sums(rows: DataFrame, folder: str, shards: int, columns: int, stored: int, derive: Derive, schema: str) -> DataFrame:
     """Add up ``rows`` by key, store the shards, and return what ``derive`` makes of each.
 
     Rows have ``columns`` values, of which the first ``stored`` are stored. The
@@ -76,9 +84,7 @@ def store_sums(rows: DataFrame, folder: str, columns: int, stored: int, derive:
         store.create_dir(root)
         for shard, keys, values in _by_shard(batches, columns):
             keys, values = sum_by_key(keys, values)
-            kept = values[:, :stored]
-            for name, array in (("keys", keys[:, 0]), ("values", kept.astype(np.min_scalar_type(kept.max(initial=0))))):
-                put_array(store, f"{root}/{shard}-{name}.npy", array)
+            put_arrays(store, f"{root}/{shard}", _shard_arrays(keys[:, 0], values[:, :stored], shards))
             yield from derive(keys, values)
 
     return rows.repartition("shard").sortWithinPartitions("shard").mapInArrow(run, schema)
@@ -103,53 +109,104 @@ def _by_shard(batches: Iterator[pa.RecordBatch], columns: int) -> Iterator[tuple
         yield gathered()
 
 
-def put_array(store: fs.FileSystem, path: str, array: np.ndarray) -> None:
+def _places(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where keys belong within their shard: the number in its index, and the bits that follow."""
+    bits = keys * np.uint64(shards) >> np.uint64(64 - INDEX_BITS - SORTED_BITS)
+    return (bits >> np.uint64(SORTED_BITS)).astype(np.int64), bits.astype(np.uint32)
+
+
+def _shard_arrays(keys: np.ndarray, values: np.ndarray, shards: int) -> list[np.ndarray]:
+    """The index, the sorted keys, the row number of each, and the distinct rows of values."""
+    index, rest = _places(keys, shards)
+    order = np.lexsort([rest, index])
+    starts = np.searchsorted(index[order], np.arange((1 << INDEX_BITS) + 1)).astype(np.uint32)
+    mixed = np.zeros(len(values), np.uint64)
+    for column in values.T.astype(np.uint64):
+        mixed = mix(mixed + column + np.uint64(1))
+    _, first, number = np.unique(mixed, return_index=True, return_inverse=True)
+    return [starts, rest[order], number[order].astype(np.min_scalar_type(len(first))), values[first]]
+
+
+def put_arrays(store: fs.FileSystem, path: str, arrays: list[np.ndarray]) -> None:
+    """Write some arrays into one file and put it in place whole."""
     own = f"{path}.{uuid.uuid4().hex}"
     buffer = io.BytesIO()
-    np.save(buffer, array)
+    for array in arrays:
+        np.save(buffer, array)
+        buffer.write(bytes(-buffer.tell() % 64))
     with store.open_output_stream(own) as out:
         out.write(buffer.getbuffer())
     store.move(own, path)
 
 
+class OpenShards:
+    """The arrays of a table's shards, mapped into memory; those opened longest ago are closed."""
+
+    def __init__(self, folder: str):
+        self.folder = folder
+        self.open: dict[int, list[np.ndarray]] = {}
+
+    def get(self, shard: int) -> list[np.ndarray]:
+        """The arrays of a shard; none if no key fell into it."""
+        if shard not in self.open:
+            if len(self.open) >= OPEN_SHARDS:
+                del self.open[next(iter(self.open))]
+            store, root = open_store(self.folder)
+            path = f"{root}/{shard}"
+            absent = store.get_file_info(path).type == fs.FileType.NotFound
+            self.open[shard] = [] if absent else map_arrays(store, path)
+        return self.open[shard]
+
+
 class MappedSums:
     """Looks keys up in the shards of a stored table."""
 
     def __init__(self, folder: str, shards: int, columns: int):
-        self.folder, self.shards, self.columns = folder, shards, columns
-        self.open: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        self.shards, self.columns = shards, columns
+        self.files = OpenShards(folder)
 
     def get(self, keys: np.ndarray) -> np.ndarray:
         """The values of each key, zeros for absent ones. Keys must be sorted."""
         found = np.zeros((len(keys), self.columns))
         cuts = np.searchsorted(shard_of(keys, self.shards), np.arange(self.shards + 1))
         for shard in np.flatnonzero(np.diff(cuts)):
-            own, values = self._shard(int(shard))
-            if len(own):
-                wanted = keys[cuts[shard] : cuts[shard + 1]]
-                at = np.minimum(np.searchsorted(own, wanted), len(own) - 1)
-                found[cuts[shard] : cuts[shard + 1]] = values[at] * (own[at] == wanted)[:, None]
+            if arrays := self.files.get(int(shard)):
+                starts, own, numbers, rows = arrays
+                at, there = _search(starts, own, *_places(keys[cuts[shard] : cuts[shard + 1]], self.shards))
+                found[cuts[shard] : cuts[shard + 1]][there] = rows[numbers[at[there]]]
         return found
 
-    def _shard(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
-        if shard not in self.open:
-            store, root = open_store(self.folder)
-            paths = [f"{root}/{shard}-{name}.npy" for name in ("keys", "values")]
-            if store.get_file_info(paths[0]).type == fs.FileType.NotFound:  # no key fell into it
-                self.open[shard] = np.zeros(0, np.uint64), np.zeros((0, self.columns))
-            else:
-                self.open[shard] = map_array(store, paths[0]), map_array(store, paths[1])
-        return self.open[shard]
+
+def _search(starts: np.ndarray, own: np.ndarray, index: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where in ``own`` each wanted key is, by halving its part of the array, and whether it is there."""
+    first, end = starts[index].astype(np.int64), starts[index + 1].astype(np.int64)
+    last, stop = len(own) - 1, end
+    for _ in range(int((end - first).max(initial=0)).bit_length()):
+        middle = (first + end) >> 1
+        below = (middle < end) & (own[np.minimum(middle, last)] < wanted)
+        first, end = np.where(below, middle + 1, first), np.where(below, end, middle)
+    return first, (first < stop) & (own[np.minimum(first, last)] == wanted)
 
 
-def map_array(store: fs.FileSystem, path: str) -> np.ndarray:
-    """Map a file into memory; one in a remote store by way of an unnamed local copy."""
+def map_arrays(store: fs.FileSystem, path: str) -> list[np.ndarray]:
+    """Map what :func:`put_arrays` wrote; a file in a remote store by way of an unnamed local copy."""
     if isinstance(store, fs.LocalFileSystem):
-        return np.load(path, mmap_mode="r")
-    with store.open_input_stream(path) as file, tempfile.TemporaryFile() as copy:
-        while part := file.read(1 << 24):
+        with open(path, "rb") as file:
+            return _views(file)
+    with store.open_input_stream(path) as source, tempfile.TemporaryFile() as copy:
+        while part := source.read(1 << 24):
             copy.write(part)
-        copy.seek(0)
-        np.lib.format.read_magic(copy)
-        shape, _, dtype = np.lib.format.read_array_header_1_0(copy)
-        return np.memmap(copy, dtype, "r", copy.tell(), shape)
+        copy.flush()
+        return _views(copy)
+
+
+def _views(file: BinaryIO) -> list[np.ndarray]:
+    data, arrays = np.memmap(file, np.uint8, "r"), []
+    file.seek(0)
+    while file.tell() < len(data):
+        np.lib.format.read_magic(file)
+        shape, by_column, dtype = np.lib.format.read_array_header_1_0(file)
+        end = file.tell() + math.prod(shape) * dtype.itemsize
+        arrays.append(data[file.tell() : end].view(dtype).reshape(shape, order="F" if by_column else "C"))
+        file.seek(end + -end % 64)
+    return arrays

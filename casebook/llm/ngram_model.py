@@ -8,6 +8,10 @@ with the word's share of all distinct pairs, and this with one equal share for
 each known word and one for all unknown words. The discounts depend on whether
 a count is one, two or more.
 
+The triples are counted in eight parts by their middle word, one part after the
+other, and the shuffle files of a part are deleted before the next. All that
+follows two words, and all that comes before two words, is then in one part.
+
 A word is known by 64 hash bits where words are counted alone, and by 42 of
 them within pairs and triples. Words that agree in those 42 bits share their
 pairs: about one in 100,000 words among 50 million distinct ones.
@@ -25,13 +29,13 @@ from pyspark.sql import functions as F
 
 from casebook.llm.folds import in_fold
 from casebook.llm.hash_tables import KEYED, MappedSums, keyed_rows, store_sums, sum_by_key
-from casebook.llm.store import use_small_batches
+from casebook.llm.store import open_store, released_shuffles, use_small_batches
 from casebook.llm.wordhash import byte_table, find_words, mix, text_slices
 from casebook.session import shared_dir
 from casebook.sources.store import new_folder
 
 # Bytes of training text for each shard of the model's tables.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 # Slices of text whose tokens are counted or looked up together.
 SLICES_AT_ONCE = 4
 
@@ -40,8 +44,13 @@ _START, _END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
 # A word within pairs and triples is known by the leading 42 bits of its hash.
 _CUT, _PART = np.uint64(22), np.uint64(20)
 _PART_BITS, _WORD_BITS = np.uint64((1 << 20) - 1), np.uint64((1 << 42) - 1)
+# Leading bits of the middle word that tell the parts which are counted one after the other.
+_PART_OF, _PARTS = np.uint64(61), 8
+_BELOW_PART = np.uint64(3)
+# Stands in for the second word in keys of contexts.
+_NO_WORD = np.uint64((1 << 64) - 1)
 # Keys whose parts are counted together.
-KEYS_AT_ONCE = 1 << 18
+KEYS_AT_ONCE = 1 << 19
 
 
 class TripleModel(NamedTuple):
@@ -91,36 +100,48 @@ def _tokens(own: list[np.ndarray], bounds: list[np.ndarray]) -> Tokens:
 
 
 def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Keys of word pairs, whose leading bits are spread evenly, and what :func:`pair_words` needs besides."""
-    return np.stack([(first << _CUT) ^ mix(second), second], axis=1)
+    """Keys of word pairs, which begin with the first word's part, and what :func:`pair_words` needs besides."""
+    return np.stack([(first << _CUT) ^ (mix(second) >> _BELOW_PART), second], axis=1)
 
 
 def pair_words(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The words that :func:`pair_keys` was given."""
-    return (keys[:, 0] ^ mix(keys[:, 1])) >> _CUT, keys[:, 1]
+    return (keys[:, 0] ^ (mix(keys[:, 1]) >> _BELOW_PART)) >> _CUT, keys[:, 1]
+
+
+def context_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Keys of word pairs as the context of a third; they begin with the second word's part."""
+    return np.stack([(second << _CUT) ^ (mix(~first) >> _BELOW_PART), np.full_like(first, _NO_WORD)], axis=1)
 
 
 def triple_keys(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
-    """Keys of three words in a row, made like those of pairs."""
-    rest = (second & _PART_BITS) << np.uint64(42) | third
-    return np.stack([(first << _CUT | second >> _PART) ^ mix(rest), rest], axis=1)
+    """Keys of three words in a row, made like those of pairs; they begin with the second word's part."""
+    rest = (first & _PART_BITS) << np.uint64(42) | third
+    return np.stack([(second << _CUT | first >> _PART) ^ (mix(rest) >> _BELOW_PART), rest], axis=1)
 
 
 def triple_words(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The words that :func:`triple_keys` was given."""
-    lead, rest = keys[:, 0] ^ mix(keys[:, 1]), keys[:, 1]
-    return lead >> _CUT, (lead << _PART | rest >> np.uint64(42)) & _WORD_BITS, rest & _WORD_BITS
+    lead, rest = keys[:, 0] ^ (mix(keys[:, 1]) >> _BELOW_PART), keys[:, 1]
+    return (lead << _PART | rest >> np.uint64(42)) & _WORD_BITS, lead >> _CUT, rest & _WORD_BITS
+
+
+def _triples_of(part: int) -> Callable[[Tokens], np.ndarray]:
+    """Finds the triples whose middle word belongs to a part."""
 
+    def find(tokens: Tokens) -> np.ndarray:
+        at = np.flatnonzero(tokens.before >> _PART_OF == part)
+        return triple_keys(*(words[at] >> _CUT for words in (tokens.earlier, tokens.before, tokens.own)))
 
-def _triples(tokens: Tokens) -> np.ndarray:
-    return triple_keys(tokens.earlier >> _CUT, tokens.before >> _CUT, tokens.own >> _CUT)
+    return find
 
 
 def _counter(keys: Callable[[Tokens], np.ndarray], shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for tokens in read_tokens(batch.column(0)):
-                yield keyed_rows(*sum_by_key(keys(tokens), np.ones((len(tokens.own), 1), np.int64)), shards)
+                found = keys(tokens)
+                yield keyed_rows(*sum_by_key(found, np.ones((len(found), 1), np.int64)), shards)
 
     return count
 
@@ -155,28 +176,32 @@ def fit_triples(docs: DataFrame) -> TripleModel:
     spark = docs.sparkSession
     use_small_batches(spark)
     texts = docs.select("text")
-    shards = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES
+    shards = _PARTS * (1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (_PARTS * SHARD_BYTES))
     folder = new_folder(shared_dir(spark), "word-triples")
 
-    # Pairs and words have the same first columns: the sum of what follows them, how many
-    # followers have a count of one, two and more, and how many distinct words come before them.
-    # Columns for totals come next: counts of 3 and 4, and for words also the pairs' counts of 1 to 4.
+    # Contexts of two words and of one have the same first columns: the sum of what follows them, and
+    # how many followers have a count of one, two and more. For words, the number of distinct words
+    # before them is next. Columns for totals come last: counts of 3 and 4, and for words also the
+    # triples' counts of 1 to 4. A pair that closes triples has their number in its first column.
     def of_pairs(triples: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
         for i in range(0, len(triples), KEYS_AT_ONCE):
             first, second, third = triple_words(triples[i : i + KEYS_AT_ONCE])
             n = counts[i : i + KEYS_AT_ONCE, 0]
-            opens = _columns(len(n), 7, c0=n, c1=n == 1, c2=n == 2, c3=n > 2, c5=n == 3, c6=n == 4)
-            keys = np.concatenate([pair_keys(first, second), pair_keys(second, third)])
-            yield keyed_rows(*sum_by_key(keys, np.concatenate([opens, _columns(len(n), 7, c4=1)])), shards)
+            opens = _columns(len(n), 6, c0=n, c1=n == 1, c2=n == 2, c3=n > 2, c4=n == 3, c5=n == 4)
+            yield keyed_rows(*sum_by_key(context_keys(first, second), opens), shards)
+            yield keyed_rows(*sum_by_key(pair_keys(second, third), _columns(len(n), 6, c0=1)), shards)
 
     def of_words(pairs: np.ndarray, values: np.ndarray) -> Iterator[pa.RecordBatch]:
+        closing = pairs[:, 1] != _NO_WORD
+        counts = values[~closing].sum(axis=0)
+        pairs, closes = pairs[closing], values[closing, 0]
+        yield keyed_rows(np.zeros((1, 1), np.uint64), _columns(1, 11, c7=counts[1], c8=counts[2], c9=counts[4], c10=counts[5]), shards)
         for i in range(0, len(pairs), KEYS_AT_ONCE):
             first, second = pair_words(pairs[i : i + KEYS_AT_ONCE])
-            v = values[i : i + KEYS_AT_ONCE]
-            n = v[:, 4]
-            opens = _columns(len(n), 11, c0=n, c1=n == 1, c2=n == 2, c3=n > 2, c5=n == 3, c6=n == 4, c7=v[:, 1], c8=v[:, 2], c9=v[:, 5], c10=v[:, 6])
+            n = closes[i : i + KEYS_AT_ONCE]
+            opens = _columns(len(n), 11, c0=n, c1=n == 1, c2=n == 2, c3=n > 2, c5=n == 3, c6=n == 4)
             keys = np.concatenate([first, second])[:, None] << _CUT
-            yield keyed_rows(*sum_by_key(keys, np.concatenate([opens, _columns(len(n), 11, c4=n > 0)])), shards)
+            yield keyed_rows(*sum_by_key(keys, np.concatenate([opens, _columns(len(n), 11, c4=1)])), shards)
 
     def totals(_: np.ndarray, values: np.ndarray) -> Iterator[pa.RecordBatch]:
         closed = values[:, 4]
@@ -186,12 +211,17 @@ def fit_triples(docs: DataFrame) -> TripleModel:
     def sizes(_: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([int(counts.sum())]), pa.array([len(counts)])], ["t0", "t1"])
 
-    triples = texts.mapInArrow(_counter(_triples, shards), KEYED)
-    pairs = store_sums(triples, f"{folder}/triples", 1, 1, of_pairs, KEYED)
-    words = store_sums(pairs, f"{folder}/pairs", 7, 5, of_words, KEYED)
-    t = _add_up(store_sums(words, f"{folder}/contexts", 11, 5, totals, ", ".join(f"t{i} long" for i in range(16))))
-    alone = texts.mapInArrow(_counter(lambda tokens: tokens.own[:, None], shards), KEYED)
-    tokens, distinct = _add_up(store_sums(alone, f"{folder}/words", 1, 1, sizes, "t0 long, t1 long"))
+    with released_shuffles(spark):
+        for part in range(_PARTS):
+            triples = texts.mapInArrow(_counter(_triples_of(part), shards), KEYED)
+            pairs = store_sums(triples, f"{folder}/triples", shards, 1, 1, of_pairs, KEYED)
+            store_sums(pairs, f"{folder}/pairs", shards, 6, 4, of_words, KEYED).write.parquet(f"{folder}/found-words/part={part}")
+        words = spark.read.schema(KEYED).parquet(f"{folder}/found-words").select("shard", "n", "keys", "sums")
+        t = _add_up(store_sums(words, f"{folder}/contexts", shards, 11, 5, totals, ", ".join(f"t{i} long" for i in range(16))))
+        store, root = open_store(folder)
+        store.delete_dir(f"{root}/found-words")
+        alone = texts.mapInArrow(_counter(lambda tokens: tokens.own[:, None], shards), KEYED)
+        tokens, distinct = _add_up(store_sums(alone, f"{folder}/words", shards, 1, 1, sizes, "t0 long, t1 long"))
     by_triple, by_pair, by_word = (_discounts(np.array(n)) for n in (t[7:11], [t[1], t[2], t[5], t[6]], t[11:15]))
     mass = float(by_word[1:] @ np.array([t[11], t[12], t[15]]))
     return TripleModel(folder, shards, tokens, distinct, t[4], by_triple, by_pair, by_word, mass / max(t[4], 1))
@@ -206,12 +236,12 @@ def _discounted(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
 
 
 class TripleScorer:
-    """Log10 probabilities of tokens; keeps the model's files mapped."""
+    """Log10 probabilities of tokens, looked up in the model's files."""
 
     def __init__(self, model: TripleModel):
         self.model = model
         self.triples = MappedSums(f"{model.folder}/triples", model.shards, 1)
-        self.pairs = MappedSums(f"{model.folder}/pairs", model.shards, 5)
+        self.pairs = MappedSums(f"{model.folder}/pairs", model.shards, 4)
         self.contexts = MappedSums(f"{model.folder}/contexts", model.shards, 5)
         self.words = MappedSums(f"{model.folder}/words", model.shards, 1)
 
@@ -225,10 +255,10 @@ class TripleScorer:
         base = (count + 0.5) / (m.tokens + 0.5 * (m.words + 1))
 
         earlier, before, last = tokens.earlier >> _CUT, tokens.before >> _CUT, tokens.own >> _CUT
-        pair = _found(self.pairs, pair_keys(before, last)[:, 0], [4])[:, 0]
+        pair = _found(self.pairs, pair_keys(before, last)[:, 0], [0])[:, 0]
         chance = _after(_found(self.contexts, before << _CUT, range(4)), pair, m.pair_discounts, share[at])
         triple = _found(self.triples, triple_keys(earlier, before, last)[:, 0], [0])[:, 0]
-        chance = _after(_found(self.pairs, pair_keys(earlier, before)[:, 0], range(4)), triple, m.triple_discounts, chance)
+        chance = _after(_found(self.pairs, context_keys(earlier, before)[:, 0], range(4)), triple, m.triple_discounts, chance)
         return count[at], np.log10(base)[at], np.log10(chance)
 
 

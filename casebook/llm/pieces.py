@@ -31,7 +31,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casebook.llm.hash_tables import map_array, put_array, shard_of
+from casebook.llm.hash_tables import OpenShards, put_arrays, shard_of
 from casebook.llm.store import open_store, use_small_batches
 from casebook.llm.wordhash import Words, find_units, spread, text_slices
 from casebook.session import shared_dir
@@ -200,23 +200,22 @@ def store_paths(docs: DataFrame, pieces: Pieces) -> StoredPaths:
 def _save_shard(store: fs.FileSystem, path: str, rows: list[tuple[int, bytes]]) -> None:
     keys = np.array([key for key, _ in rows], np.int64).view(np.uint64)
     order = np.argsort(keys)
-    put_array(store, f"{path}-keys.npy", keys[order])
-    put_array(store, f"{path}-ends.npy", np.cumsum([len(rows[i][1]) // 4 for i in order]).astype(np.uint32))
-    put_array(store, f"{path}-ids.npy", np.frombuffer(b"".join(rows[i][1] for i in order), "<u4"))
+    ends = np.cumsum([len(rows[i][1]) // 4 for i in order]).astype(np.uint32)
+    put_arrays(store, path, [keys[order], ends, np.frombuffer(b"".join(rows[i][1] for i in order), "<u4")])
 
 
 class _Paths:
-    """Looks up the ids of units; keeps the stored arrays mapped."""
+    """Looks up the ids of units in the stored arrays."""
 
     def __init__(self, stored: StoredPaths):
-        self.stored, self.open = stored, {}
+        self.stored, self.files = stored, OpenShards(stored.folder)
 
     def get(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The number of ids of each of the sorted ``keys``, and all their ids in turn."""
         cuts = np.searchsorted(shard_of(keys, self.stored.shards), np.arange(self.stored.shards + 1))
         counts, ids = [np.zeros(0, int)], [np.zeros(0, np.uint32)]
         for shard in np.flatnonzero(np.diff(cuts)):
-            own, ends, values = self._shard(int(shard))
+            own, ends, values = self.files.get(int(shard))
             at = np.searchsorted(own, keys[cuts[shard] : cuts[shard + 1]])
             last = ends[at].astype(int)
             first = np.where(at > 0, ends[at - 1], 0).astype(int)
@@ -224,12 +223,6 @@ class _Paths:
             ids.append(values[spread(first, last - first)])
         return np.concatenate(counts), np.concatenate(ids)
 
-    def _shard(self, shard: int) -> list[np.ndarray]:
-        if shard not in self.open:
-            store, root = open_store(self.stored.folder)
-            self.open[shard] = [map_array(store, f"{root}/{shard}-{name}.npy") for name in ("keys", "ends", "ids")]
-        return self.open[shard]
-
 
 def _find_units(data: np.ndarray, offsets: np.ndarray) -> Words:
     """The units of texts that begin with a space: each run of spaces with what follows."""

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -16,6 +18,18 @@ def use_small_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
 
 
+@contextmanager
+def released_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Delete the shuffle files of each query as soon as it ends, not when memory is next cleaned."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def open_store(folder: str) -> tuple[fs.FileSystem, str]:
     """The store of a folder named by URI or by an absolute path, and the path there."""
     return fs.FileSystem.from_uri(re.sub(r"^file:/+", "/", folder))
