@@ -143,7 +143,7 @@ class OpenShards:
     """The arrays of a table's shards, mapped into memory; those opened longest ago are closed."""
 
     def __init__(self, folder: str):
-        self.folder = folder
+        self.store, self.root = open_store(folder)
         self.open: dict[int, list[np.ndarray]] = {}
 
     def get(self, shard: int) -> list[np.ndarray]:
@@ -151,10 +151,9 @@ class OpenShards:
         if shard not in self.open:
             if len(self.open) >= OPEN_SHARDS:
                 del self.open[next(iter(self.open))]
-            store, root = open_store(self.folder)
-            path = f"{root}/{shard}"
-            absent = store.get_file_info(path).type == fs.FileType.NotFound
-            self.open[shard] = [] if absent else map_arrays(store, path)
+            path = f"{self.root}/{shard}"
+            absent = self.store.get_file_info(path).type == fs.FileType.NotFound
+            self.open[shard] = [] if absent else map_arrays(self.store, path)
         return self.open[shard]
 
 
@@ -201,7 +200,7 @@ def map_arrays(store: fs.FileSystem, path: str) -> list[np.ndarray]:
 
 
 def _views(file: BinaryIO) -> list[np.ndarray]:
-    data, arrays = np.memmap(file, np.uint8, "r"), []
+    data, arrays = np.asarray(np.memmap(file, np.uint8, "r")), []
     file.seek(0)
     while file.tell() < len(data):
         np.lib.format.read_magic(file)

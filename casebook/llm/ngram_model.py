@@ -30,14 +30,15 @@ from pyspark.sql import functions as F
 from casebook.llm.folds import in_fold
 from casebook.llm.hash_tables import KEYED, MappedSums, keyed_rows, store_sums, sum_by_key
 from casebook.llm.store import open_store, released_shuffles, use_small_batches
-from casebook.llm.wordhash import byte_table, find_words, mix, text_slices
+from casebook.llm.wordhash import SLICE_BYTES, byte_table, find_words, mix, text_slices
 from casebook.session import shared_dir
 from casebook.sources.store import new_folder
 
 # Bytes of training text for each shard of the model's tables.
 SHARD_BYTES = 2 << 20
-# Slices of text whose tokens are counted or looked up together.
-SLICES_AT_ONCE = 4
+# Slices of text whose tokens are counted or looked up together, and their bytes.
+SLICES_AT_ONCE = 8
+BYTES_AT_ONCE = SLICES_AT_ONCE * SLICE_BYTES
 
 _WORDS = byte_table(b" \t\n\v\f\r")
 _START, _END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
@@ -76,7 +77,7 @@ class Tokens(NamedTuple):
     bounds: np.ndarray
 
 
-def read_tokens(column: pa.Array) -> Iterator[Tokens]:
+def read_tokens(column: pa.Array | pa.ChunkedArray) -> Iterator[Tokens]:
     """The words of each text, then one end token, for runs of documents."""
     own, bounds = [], [np.zeros(1, int)]
     for data, offsets in text_slices(column):
@@ -90,6 +91,19 @@ def read_tokens(column: pa.Array) -> Iterator[Tokens]:
         yield _tokens(own, bounds)
 
 
+def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Consecutive batches put together until they hold enough text, as each look-up goes through all shards."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= BYTES_AT_ONCE:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _tokens(own: list[np.ndarray], bounds: list[np.ndarray]) -> Tokens:
     tokens, ends = np.concatenate(own), np.concatenate(bounds)
     before = np.roll(tokens, 1)
@@ -138,8 +152,8 @@ def _triples_of(part: int) -> Callable[[Tokens], np.ndarray]:
 
 def _counter(keys: Callable[[Tokens], np.ndarray], shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for tokens in read_tokens(batch.column(0)):
+        for rows in gathered(batches):
+            for tokens in read_tokens(rows.column(0)):
                 found = keys(tokens)
                 yield keyed_rows(*sum_by_key(found, np.ones((len(found), 1), np.int64)), shards)
 
@@ -288,13 +302,13 @@ def score_texts(docs: DataFrame, model: TripleModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = TripleScorer(model)
-        for batch in batches:
-            first = 0
-            for tokens in read_tokens(batch.column(1)):
+        for table in gathered(batches):
+            first, ids = 0, table.column(0).combine_chunks()
+            for tokens in read_tokens(table.column(1)):
                 count, base, score = scorer.score(tokens)
                 starts = tokens.bounds[:-1]
                 sums = [np.diff(tokens.bounds), *(np.add.reduceat(x, starts) for x in ((count > 0).astype(int), base, score))]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(starts)), *map(pa.array, sums)], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+                yield pa.RecordBatch.from_arrays([ids.slice(first, len(starts)), *map(pa.array, sums)], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
                 first += len(starts)
 
     return rows.mapInArrow(run, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")
