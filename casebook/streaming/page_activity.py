@@ -65,11 +65,14 @@ def hourly_page_activity(events: DataFrame) -> DataFrame:
     """Running page views, cart adds and purchases per page and hour of event time.
 
     Repeated events count once; events without a time or page are left out.
+    Hours are those of the recorded time, whatever the session's time zone.
     """
+    # date_trunc would go through the session's time zone, which skips an hour in spring.
+    hour = F.expr("event_time - make_dt_interval(0, 0, minute(event_time), extract(SECOND FROM event_time))")
     kept = events.filter(F.col("event_time").isNotNull() & F.col("page_id").isNotNull())
     return (
         kept.dropDuplicates(["visit_id", "sequence_number"])
-        .groupBy(F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("window_start"), "page_id")
+        .groupBy(hour.alias("window_start"), "page_id")
         .agg(
             F.count_if(_is(PAGE_VIEW)).alias("views"),
             F.count_if(_is(CART_ADD)).alias("cart_adds"),

@@ -79,3 +79,15 @@ def test_stream_counts_worked_out_by_hand(spark):
     assert [tuple(r) for r in visits.collect()] == [("v", "c", view[5], cart[5], 2, 1, 1, False)]
     hours = _resume_twice(spark, page_activity.hourly_page_activity, ["window_start", "page_id"], source, f"{work}/hours")
     assert sorted(map(tuple, hours.collect())) == [(dt.datetime(2021, 1, 1, 9), 3, 1, 0, 0), (dt.datetime(2021, 1, 1, 10), 3, 0, 1, 0)]
+
+
+def test_hours_do_not_depend_on_the_time_zone(spark):
+    # Clocks in New York skipped the hour from 2:00 on this day.
+    columns = "visit_id string, page_id int, event_type int, sequence_number int, event_time timestamp_ntz"
+    events = spark.createDataFrame([("v", 3, 1, 1, dt.datetime(2021, 3, 14, 2, 30, 5, 7))], columns)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert [r.window_start for r in page_activity.hourly_page_activity(events).collect()] == [dt.datetime(2021, 3, 14, 2)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
