@@ -3,10 +3,11 @@
 import hashlib
 import itertools
 import os
+import math
 import random
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from casebook.llm import benchmark_overlap, exact_copies, language, ngram_model, page_text, personal_data, pieces, quality, simhash, token_files
+from casebook.llm import benchmark_overlap, exact_copies, hash_tables, language, ngram_model, page_text, personal_data, pieces, quality, simhash, token_files
 
 SYLLABLES = ["ba", "ko", "ti", "Re", "lu", "né", "st"]
 
@@ -161,6 +162,63 @@ def test_word_probabilities_sum_to_one(spark):
     assert scores[-2].n_tokens == 1
 
 
+def plain_discounts(counts) -> list[float]:
+    n = [sum(c == k for c in counts) for k in range(5)]
+    share = n[1] / (n[1] + 2 * n[2]) if n[1] else 0
+    found = [k - (k + 1) * share * n[k + 1] / n[k] if n[k] and n[k + 1] else 0.5 for k in (1, 2, 3)]
+    return [0.0, *(d if 0 < d < k else 0.5 for k, d in enumerate(found, 1))]
+
+
+def test_word_probabilities_match_plain_counts(spark):
+    pick = random.Random(8)
+    texts = [" ".join(pick.choices("a b c d E é".split(), [9, 5, 3, 2, 1, 1], k=pick.randint(0, 12))) for _ in range(80)] + [None]
+
+    def triples(text):
+        words = ["<s>", "<s>", *re.findall(r"[^\x20\x09-\x0D]+", lower_ascii(text)), "</s>"]
+        return list(zip(words, words[1:], words[2:]))
+
+    three = Counter(t for text in texts for t in triples(text))
+    two = Counter(t[1:] for t in three)
+    one = Counter(t[1] for t in two)
+    known = [plain_discounts(c.values()) for c in (one, two, three)]
+
+    def chance(word, before):
+        if not before:
+            kept = max(one[word] - known[0][min(one[word], 3)], 0)
+            return (kept + sum(known[0][min(c, 3)] for c in one.values()) / (len(one) + 1)) / len(two)
+        counts, discounts = (three, known[2]) if len(before) == 2 else (two, known[1])
+        after = {t[-1]: c for t, c in counts.items() if t[:-1] == before}
+        shorter = chance(word, before[1:])
+        if not after:
+            return shorter
+        own, total = after.get(word, 0), sum(after.values())
+        return (max(own - discounts[min(own, 3)], 0) + sum(discounts[min(c, 3)] for c in after.values()) * shorter) / total
+
+    ask = [*texts, "a b z a", "z z", "e É a b c d"]
+    model = ngram_model.fit_triples(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    got = ngram_model.score_texts(spark.createDataFrame(list(enumerate(ask)), "doc_id long, text string"), model).collect()
+    assert len(got) == len(ask)
+    for row in got:
+        assert row.score == pytest.approx(sum(math.log10(chance(t[2], t[:2])) for t in triples(ask[row.doc_id])))
+
+
+def test_more_shards_than_files_kept_open(spark, monkeypatch):
+    # Made-up words in many small shards, with only a few of these open at a time.
+    pick = random.Random(4)
+    docs = spark.createDataFrame([(i, sentence(pick, 40)) for i in range(50)], "doc_id long, text string")
+    few = ngram_model.fit_triples(docs)
+    monkeypatch.setattr(ngram_model, "SHARD_BYTES", 20)
+    many = ngram_model.fit_triples(docs)
+    assert many.shards > 200
+    own = pa.array([r.text for r in docs.collect()])
+    monkeypatch.setattr(hash_tables, "OPEN_SHARDS", 3)
+    scorers = [ngram_model.TripleScorer(model) for model in (few, many)]
+    for tokens in ngram_model.read_tokens(own):
+        first, second = (scorer.score(tokens) for scorer in scorers)
+        assert all((a == b).all() for a, b in zip(first, second))
+    assert len(scorers[1].triples.files.open) <= 3
+
+
 def test_word_depends_on_the_two_before_it(spark):
     # After "b" alone, "x" and "y" are equally likely.
     rows = [(i, t) for i, t in enumerate(["a b x", "c b y"] * 20)]
