@@ -2,8 +2,8 @@
 
 import hashlib
 import itertools
-import os
 import math
+import os
 import random
 import re
 import zlib
