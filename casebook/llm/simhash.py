@@ -20,12 +20,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.llm.components import connected_components
+from casebook.operators import partition_by_rows
 from casebook.sources.store import write_table
 
 HASH_SEED = 42
 SEGMENTS = 32
 # Shingle hashes whose bits are counted at once.
 COUNT_AT_ONCE = 1 << 14
+# Fingerprints whose neighbouring grid points one task lists, up to 65 for each.
+PRINTS_PER_TASK = 100_000
 
 
 def fingerprint(text: str | None, shingle_words: int = 3) -> int:
@@ -101,14 +104,16 @@ def near_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
 
     A fingerprint has a fixed number of neighbours within that distance, so
     the pairs grow no faster than the fingerprints, however many documents
-    are near copies of each other.
+    are near copies of each other. The entries at grid points outnumber the
+    fingerprints many times, which Spark's size estimates leave out, so the
+    join is told to shuffle them instead of sending them through the driver.
     """
-    own = prints.select("fingerprint").distinct()
+    own = partition_by_rows(prints.select("fingerprint"), "fingerprint", rows_per_task=PRINTS_PER_TASK).distinct()
     point = _grid_point(F.col("fingerprint"))
     left = own.select(F.col("fingerprint").alias("a"), F.explode(_around(point, max_bits // 2)).alias("point"))
     right = own.select(F.col("fingerprint").alias("b"), F.explode(_around(point, -(-max_bits // 2))).alias("point"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    return left.join(right, "point").filter((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
+    return left.join(right.hint("merge"), "point").filter((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
 
 
 def near_copy_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
@@ -124,13 +129,13 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     prints = write_table(fingerprints(docs, shingle_words), "fingerprints")
     roots = connected_components(near_fingerprints(prints, max_bits))
     smallest = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
-    classes = smallest.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+    classes = smallest.join(roots.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left").select(
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")
     )
     classes = write_table(classes, "fingerprint-classes")
     named = classes.groupBy("root").agg(F.min("least").alias("component_id"))
-    by_print = classes.join(named, "root").select("fingerprint", "component_id")
-    return prints.join(by_print, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    by_print = classes.join(named.hint("merge"), "root").select("fingerprint", "component_id")
+    return prints.join(by_print.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
@@ -141,7 +146,7 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     """
     groups = near_copy_groups(docs, shingle_words, max_bits)
     kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("__kept"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("__kept")), "left_semi")
+    return docs.join(kept.hint("merge"), F.col("doc_id").eqNullSafe(F.col("__kept")), "left_semi")
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

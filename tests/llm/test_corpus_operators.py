@@ -347,3 +347,11 @@ def test_quality_tells_texts_apart_by_their_words(spark):
     model = quality.fit_quality(docs.select("doc_id", "text"), docs.filter("doc_id < 300").select("doc_id", "quality"))
     scored = quality.quality_scores(docs.filter("doc_id >= 300").select("doc_id", "text"), model).collect()
     assert all((r.score >= quality.THRESHOLD) == (r.doc_id % 2 == 1) for r in scored)
+
+
+def test_near_copy_search_shuffles_its_grid_points(spark, capsys):
+    pairs = simhash.near_fingerprints(spark.range(200).select(F.xxhash64("id").alias("fingerprint")))
+    pairs.collect()
+    pairs.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
