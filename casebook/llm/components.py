@@ -19,7 +19,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     takes a number of rounds that grows with the logarithm of the graph's
     size, however long its chains. Rounds only take minima and joins, so no
     task holds all neighbours of a node, and each round is stored, so a lost
-    executor costs one round at most.
+    executor costs one round at most. The joins shuffle both sides, so no
+    round sends nodes through the driver.
     """
     a, b = links.columns
     edges = links.filter(F.col(a) != F.col(b)).select(
@@ -39,7 +40,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.union(edges.select("root", "node"))
     least = both.groupBy("node").agg(F.min("root").alias("least"))
     return (
-        both.join(least, "node")
+        both.join(least.hint("merge"), "node")
         .filter(F.col("root") > F.col("node"))
         .select(F.col("root").alias("node"), F.least("least", "node").alias("root"))
         .distinct()
@@ -49,5 +50,5 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every smaller neighbour of a node, and the node, to the smallest one."""
     least = edges.groupBy("node").agg(F.min("root").alias("least"))
-    moved = edges.join(least, "node").filter(F.col("root") != F.col("least")).select(F.col("root").alias("node"), F.col("least").alias("root"))
+    moved = edges.join(least.hint("merge"), "node").filter(F.col("root") != F.col("least")).select(F.col("root").alias("node"), F.col("least").alias("root"))
     return moved.union(least).distinct()
