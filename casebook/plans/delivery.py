@@ -25,7 +25,7 @@ from casebook.functions import (
     strip_suffix,
     trunc_mean,
 )
-from casebook.operators import top_k
+from casebook.operators import partition_by_rows, top_k
 from casebook.sources import read_table, write_table
 
 # Units that runners type after a distance (kilometres) or a duration (minutes).
@@ -145,8 +145,10 @@ def with_topping_names(rows: DataFrame, ids: str, toppings: DataFrame, names: st
     """Add ``names``, a map from the topping ids in the list ``ids`` to their names.
 
     Ids without a name are absent; lists without a named topping get a NULL map.
+    Most rows share few lists, so only the lists are held in memory and the
+    rows pass by unsorted.
     """
-    named = names_of_lists(rows, ids, toppings, names)
+    named = names_of_lists(rows, ids, toppings, names).hint("shuffle_hash")
     return rows.join(named, F.col(ids) == F.col("__list"), "left").drop("__list")
 
 
@@ -404,9 +406,9 @@ def order_item_labels(orders: DataFrame, recipes: DataFrame, toppings: DataFrame
             ).alias("order_item"),
         )
     )
-    return labelled.dropDuplicates(
-        ["order_id", "customer_id", "pizza_name", "extras", "exclusions"]
-    ).select("order_id", "customer_id", "order_item")
+    # The text follows from the other columns, so whole rows are compared.
+    by_order = partition_by_rows(labelled, "order_id", counted=orders)
+    return by_order.distinct().select("order_id", "customer_id", "order_item")
 
 
 def pizza_ingredient_labels(ingredients: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
@@ -430,7 +432,7 @@ def pizza_ingredient_labels(ingredients: DataFrame, recipes: DataFrame, toppings
     )
     label = F.concat(F.col("pizza_name"), F.lit(": "), F.coalesce("__text", F.lit("")))
     return (
-        ingredients.join(texts, F.col("final_ingredients") == F.col("__list"), "left")
+        ingredients.join(texts.hint("shuffle_hash"), F.col("final_ingredients") == F.col("__list"), "left")
         .join(pizza_names, "pizza_id")
         .select("order_id", label.alias("ingredients_list"))
     )
