@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casebook.functions import ratio_pct, trunc_div, trunc_mean
-from casebook.operators import exact_percentiles
+from casebook.operators import exact_percentiles, partition_by_rows
 
 
 def line_revenue() -> Column:
@@ -52,7 +52,7 @@ def product_sales_totals(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def per_transaction(sales: DataFrame) -> DataFrame:
     """One row per transaction: distinct products, gross revenue and discounts."""
-    return sales.groupBy("txn_id").agg(
+    return partition_by_rows(sales, "txn_id").groupBy("txn_id").agg(
         F.count_distinct("prod_id").alias("products"),
         F.sum(line_revenue()).alias("revenue"),
         F.sum(line_discount()).alias("discounts"),

@@ -3,7 +3,7 @@
 import pytest
 
 from casebook.operators import partition_by_rows
-from casebook.plans import delivery
+from casebook.plans import delivery, retail
 
 
 def test_partitions_follow_the_rows(spark):
@@ -20,12 +20,17 @@ def _labels(spark):
     return delivery.order_item_labels(orders, recipes, toppings)
 
 
+def _transactions(spark):
+    return retail.per_transaction(spark.createDataFrame([(1, 1, 1, 1, 0)] * 2, "txn_id long, prod_id long, qty long, price int, discount long"))
+
+
 @pytest.mark.parametrize(
     "job, rows",
     [
         (_labels, 1),
+        (_transactions, 1),
     ],
-    ids=["labels"],
+    ids=["labels", "transactions"],
 )
 def test_groupings_spread_their_rows_by_number(spark, capsys, job, rows):
     found = job(spark)
