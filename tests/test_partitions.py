@@ -3,7 +3,7 @@
 import pytest
 
 from casebook.operators import partition_by_rows
-from casebook.plans import delivery, retail
+from casebook.plans import clickstream, delivery, retail
 
 
 def test_partitions_follow_the_rows(spark):
@@ -13,6 +13,11 @@ def test_partitions_follow_the_rows(spark):
     assert partition_by_rows(ids, "id").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
+def _events(spark):
+    rows = [("v", "c", 1, 1, 1), ("v", "c", 1, 1, 1), ("v", "c", 1, 2, 2)]
+    return spark.createDataFrame(rows, "visit_id string, cookie_id string, page_id int, event_type int, sequence_number int")
+
+
 def _labels(spark):
     orders = spark.createDataFrame([(1, 1, 1, [2], [])] * 2, "order_id long, customer_id long, pizza_id int, extras array<int>, exclusions array<int>")
     recipes = spark.createDataFrame([(1, "Plain")], "pizza_id int, pizza_name string")
@@ -27,10 +32,11 @@ def _transactions(spark):
 @pytest.mark.parametrize(
     "job, rows",
     [
+        (lambda spark: clickstream.visit_page_counts(_events(spark)), 1),
         (_labels, 1),
         (_transactions, 1),
     ],
-    ids=["labels", "transactions"],
+    ids=["visits", "labels", "transactions"],
 )
 def test_groupings_spread_their_rows_by_number(spark, capsys, job, rows):
     found = job(spark)
