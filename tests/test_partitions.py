@@ -33,10 +33,11 @@ def _transactions(spark):
     "job, rows",
     [
         (lambda spark: clickstream.visit_page_counts(_events(spark)), 1),
+        (lambda spark: clickstream.distinct_events(_events(spark)), 2),
         (_labels, 1),
         (_transactions, 1),
     ],
-    ids=["visits", "labels", "transactions"],
+    ids=["visits", "events", "labels", "transactions"],
 )
 def test_groupings_spread_their_rows_by_number(spark, capsys, job, rows):
     found = job(spark)
