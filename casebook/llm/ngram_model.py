@@ -19,7 +19,7 @@ pairs: about one in 100,000 words among 50 million distinct ones.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -28,17 +28,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.llm.folds import in_fold
-from casebook.llm.hash_tables import KEYED, MappedSums, keyed_rows, store_sums, sum_by_key
+from casebook.llm.hash_tables import KEYED, MappedSums, group_keys, keyed_rows, pick_rows, shards_in_file, store_sums, sum_by_key
 from casebook.llm.store import open_store, released_shuffles, use_small_batches
-from casebook.llm.wordhash import SLICE_BYTES, byte_table, find_words, mix, text_slices
+from casebook.llm.wordhash import byte_table, find_words, mix, text_slices
 from casebook.session import shared_dir
 from casebook.sources.store import new_folder
 
 # Bytes of training text for each shard of the model's tables.
 SHARD_BYTES = 2 << 20
-# Slices of text whose tokens are counted or looked up together, and their bytes.
-SLICES_AT_ONCE = 8
-BYTES_AT_ONCE = SLICES_AT_ONCE * SLICE_BYTES
+# Bytes of text whose tokens are counted or looked up together, and of the slices whose words
+# are found one after the other, which the processor's cache can hold.
+BYTES_AT_ONCE = 8 << 20
+CACHED_BYTES = 1 << 16
 
 _WORDS = byte_table(b" \t\n\v\f\r")
 _START, _END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
@@ -79,14 +80,15 @@ class Tokens(NamedTuple):
 
 def read_tokens(column: pa.Array | pa.ChunkedArray) -> Iterator[Tokens]:
     """The words of each text, then one end token, for runs of documents."""
-    own, bounds = [], [np.zeros(1, int)]
-    for data, offsets in text_slices(column):
+    own, bounds, size = [], [np.zeros(1, int)], 0
+    for data, offsets in text_slices(column, CACHED_BYTES):
         words = find_words(data, offsets, _WORDS)
         own.append(np.insert(words.hashes, words.bounds[1:], _END))
         bounds.append(words.bounds[1:] + np.arange(1, len(offsets)) + bounds[-1][-1])
-        if len(own) == SLICES_AT_ONCE:
+        size += len(data)
+        if size >= BYTES_AT_ONCE:
             yield _tokens(own, bounds)
-            own, bounds = [], [np.zeros(1, int)]
+            own, bounds, size = [], [np.zeros(1, int)], 0
     if own:
         yield _tokens(own, bounds)
 
@@ -115,7 +117,7 @@ def _tokens(own: list[np.ndarray], bounds: list[np.ndarray]) -> Tokens:
 
 def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Keys of word pairs, which begin with the first word's part, and what :func:`pair_words` needs besides."""
-    return np.stack([(first << _CUT) ^ (mix(second) >> _BELOW_PART), second], axis=1)
+    return np.stack([(first << _CUT) ^ (mix(second) >> _BELOW_PART), second]).T
 
 
 def pair_words(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -125,13 +127,13 @@ def pair_words(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def context_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Keys of word pairs as the context of a third; they begin with the second word's part."""
-    return np.stack([(second << _CUT) ^ (mix(~first) >> _BELOW_PART), np.full_like(first, _NO_WORD)], axis=1)
+    return np.stack([(second << _CUT) ^ (mix(~first) >> _BELOW_PART), np.full_like(first, _NO_WORD)]).T
 
 
 def triple_keys(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
     """Keys of three words in a row, made like those of pairs; they begin with the second word's part."""
     rest = (first & _PART_BITS) << np.uint64(42) | third
-    return np.stack([(second << _CUT | first >> _PART) ^ (mix(rest) >> _BELOW_PART), rest], axis=1)
+    return np.stack([(second << _CUT | first >> _PART) ^ (mix(rest) >> _BELOW_PART), rest]).T
 
 
 def triple_words(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -145,7 +147,7 @@ def _triples_of(part: int) -> Callable[[Tokens], np.ndarray]:
 
     def find(tokens: Tokens) -> np.ndarray:
         at = np.flatnonzero(tokens.before >> _PART_OF == part)
-        return triple_keys(*(words[at] >> _CUT for words in (tokens.earlier, tokens.before, tokens.own)))
+        return triple_keys(*(np.take(words, at) >> _CUT for words in (tokens.earlier, tokens.before, tokens.own)))
 
     return find
 
@@ -174,7 +176,7 @@ def _discounts(counts_of_counts: np.ndarray) -> np.ndarray:
 
 def _columns(rows: int, width: int, **columns: np.ndarray) -> np.ndarray:
     """Zeros, but for the columns given by number as ``c0``, ``c1``, …"""
-    values = np.zeros((rows, width), np.int64)
+    values = np.zeros((rows, width), np.int64, order="F")
     for name, column in columns.items():
         values[:, int(name[1:])] = column
     return values
@@ -190,7 +192,10 @@ def fit_triples(docs: DataFrame) -> TripleModel:
     spark = docs.sparkSession
     use_small_batches(spark)
     texts = docs.select("text")
-    shards = _PARTS * (1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (_PARTS * SHARD_BYTES))
+    in_part = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (_PARTS * SHARD_BYTES)
+    # A file is written with one part, so it holds no shards of two.
+    joined = shards_in_file(_PARTS * in_part)
+    shards = _PARTS * joined * -(-in_part // joined)
     folder = new_folder(shared_dir(spark), "word-triples")
 
     # Contexts of two words and of one have the same first columns: the sum of what follows them, and
@@ -207,8 +212,8 @@ def fit_triples(docs: DataFrame) -> TripleModel:
 
     def of_words(pairs: np.ndarray, values: np.ndarray) -> Iterator[pa.RecordBatch]:
         closing = pairs[:, 1] != _NO_WORD
-        counts = values[~closing].sum(axis=0)
-        pairs, closes = pairs[closing], values[closing, 0]
+        counts = [column[~closing].sum() for column in values.T]
+        pairs, closes = pick_rows(pairs, np.flatnonzero(closing)), values[closing, 0]
         yield keyed_rows(np.zeros((1, 1), np.uint64), _columns(1, 11, c7=counts[1], c8=counts[2], c9=counts[4], c10=counts[5]), shards)
         for i in range(0, len(pairs), KEYS_AT_ONCE):
             first, second = pair_words(pairs[i : i + KEYS_AT_ONCE])
@@ -262,30 +267,31 @@ class TripleScorer:
     def score(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each token: its count in training, its smoothed frequency, and its probability by the model."""
         m = self.model
-        own, at = np.unique(tokens.own, return_inverse=True)
+        own, _, at = group_keys(tokens.own)
         count = self.words.get(own)[:, 0]
         closes = self.contexts.get(own >> _CUT << _CUT)[:, 4]
         share = _discounted(closes, m.word_discounts) / max(m.pairs, 1) + (m.word_mass if m.pairs else 1.0) / (m.words + 1)
         base = (count + 0.5) / (m.tokens + 0.5 * (m.words + 1))
 
         earlier, before, last = tokens.earlier >> _CUT, tokens.before >> _CUT, tokens.own >> _CUT
-        pair = _found(self.pairs, pair_keys(before, last)[:, 0], [0])[:, 0]
-        chance = _after(_found(self.contexts, before << _CUT, range(4)), pair, m.pair_discounts, share[at])
-        triple = _found(self.triples, triple_keys(earlier, before, last)[:, 0], [0])[:, 0]
-        chance = _after(_found(self.pairs, context_keys(earlier, before)[:, 0], range(4)), triple, m.triple_discounts, chance)
+        pair = _found(self.pairs, pair_keys(before, last)[:, 0], slice(1))[:, 0]
+        chance = _after(_found(self.contexts, before << _CUT, slice(4)), pair, m.pair_discounts, share[at])
+        triple = _found(self.triples, triple_keys(earlier, before, last)[:, 0], slice(1))[:, 0]
+        chance = _after(_found(self.pairs, context_keys(earlier, before)[:, 0], slice(4)), triple, m.triple_discounts, chance)
         return count[at], np.log10(base)[at], np.log10(chance)
 
 
-def _found(sums: MappedSums, keys: np.ndarray, columns: Sequence[int]) -> np.ndarray:
+def _found(sums: MappedSums, keys: np.ndarray, columns: slice) -> np.ndarray:
     """Some columns of a stored table for keys in any order."""
-    distinct, at = np.unique(keys, return_inverse=True)
-    return sums.get(distinct)[:, list(columns)][at]
+    distinct, _, at = group_keys(keys)
+    return pick_rows(sums.get(distinct)[:, columns], at)
 
 
 def _after(context: np.ndarray, counts: np.ndarray, discounts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     """Probabilities after a context from ``counts`` there and those after the ``shorter`` context."""
     total = np.maximum(context[:, 0], 1)
-    mass = np.where(context[:, 0] > 0, context[:, 1:] @ discounts[1:] / total, 1.0)
+    taken = sum(column * discount for column, discount in zip(context.T[1:], discounts[1:]))
+    mass = np.where(context[:, 0] > 0, taken / total, 1.0)
     return _discounted(counts, discounts) / total + mass * shorter
 
 

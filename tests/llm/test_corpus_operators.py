@@ -217,6 +217,17 @@ def test_more_shards_than_files_kept_open(spark, monkeypatch):
         first, second = (scorer.score(tokens) for scorer in scorers)
         assert all((a == b).all() for a, b in zip(first, second))
     assert len(scorers[1].triples.files.open) <= 3
+    # A look-up of many keys opens a bounded number of files, however many shards there are.
+    assert len(os.listdir(scorers[1].words.files.root)) <= hash_tables.FILES < many.shards
+
+
+def test_keys_that_differ_in_their_last_bits_are_sorted():
+    keys = np.array([9 << 50 | low for low in (3, 1, 2, 1, 0)] + [7], np.uint64)
+    order, found = hash_tables.sort_keys(keys)
+    assert order.tolist() == np.argsort(keys, kind="stable").tolist()
+    assert found.tolist() == sorted(keys.tolist())
+    distinct, first, number = hash_tables.group_keys(keys)
+    assert len(distinct) == 5 and (keys[first] == distinct).all() and (distinct[number] == keys).all()
 
 
 def test_word_depends_on_the_two_before_it(spark):
