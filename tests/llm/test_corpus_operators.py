@@ -349,6 +349,21 @@ def test_main_text_of_many_copies_of_few_pages(spark):
     assert page_text.extract_main_text(pages, trees).filter(F.col("text").contains("is told here")).count() == 3000
 
 
+def test_main_text_is_learned_in_one_task(spark, monkeypatch):
+    """Each further task would store statistics of its own for every level of every tree."""
+    monkeypatch.setattr(page_text, "TREES", 5)
+    html = "<body><nav><a href=/>home</a></nav><article><p>The story of number %d is told here at some length.</p></article></body>"
+    pages = spark.range(40).select(F.format_string(html, "id").alias("html"))
+    spark.sparkContext.setJobGroup("main text", "learning")
+    try:
+        assert page_text.fit_main_text(pages) is not None
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup("main text") for stage in tracker.getJobInfo(job).stageIds]
+    assert np.median([stage.numCompletedTasks for stage in stages if stage and stage.numCompletedTasks]) == 1
+
+
 def test_quality_tells_texts_apart_by_their_words(spark):
     # Made-up words of equal lengths in the same punctuation, so only the vocabulary differs.
     pick = random.Random(6)
