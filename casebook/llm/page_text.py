@@ -34,6 +34,7 @@ SAMPLE_PAGES = 300
 LEARNING_TASKS = 12
 TREES = 40
 DEPTH = 5
+BINS = 32
 PAGES_AT_ONCE = 200
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -394,6 +395,18 @@ def _examples(leaning: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Itera
     return run
 
 
+def _binned(cuts: list[np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each feature as the number of its ``cuts`` that lie below it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = np.array(batch.column(0).to_pylist())
+            places = np.stack([np.searchsorted(c, rows[:, i]) for i, c in enumerate(cuts)], axis=1).astype(float)
+            yield pa.RecordBatch.from_arrays([pa.array(places.tolist(), pa.list_(pa.float64())), batch.column(1)], ["features", "label"])
+
+    return run
+
+
 def fit_main_text(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> Trees | None:
     """Learn which elements hold the main text.
 
@@ -412,13 +425,19 @@ def fit_main_text(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> Trees |
             leaning[token] = np.log((pages_for + 0.5) / (pages_against + 0.5))
     examples = spread.mapInArrow(_examples(leaning), "features array<double>, label double")
     # Every task that learns stores its own statistics for each level of each tree. The sample's size is
-    # bounded, whatever the number of pages, so one task can learn from it. Sorted, as bins depend on the order.
+    # bounded, whatever the number of pages, so one task can learn from it.
     examples = examples.repartition(1).sortWithinPartitions("features", "label").persist()
     if not rows or examples.select("label").distinct().count() < 2:
         examples.unpersist()
         return None
-    learner = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=1, maxBins=32)
-    model = learner.fit(examples.select(array_to_vector("features").alias("features"), "label"))
+    # The trees choose among exact quantiles of all examples, so they don't depend on a random draw of rows.
+    shares = F.array(*[F.lit(k / (BINS - 2)) for k in range(BINS - 1)])
+    width = node_features(Page(), leaning).shape[1]
+    cuts = [np.unique(c) for c in examples.agg(*[F.percentile(F.col("features")[i], shares).alias(f"c{i}") for i in range(width)]).first()]
+    binned = examples.mapInArrow(_binned(cuts), examples.schema).persist()
+    learner = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=1, maxBins=BINS)
+    model = learner.fit(binned.select(array_to_vector("features").alias("features"), "label"))
+    binned.unpersist()
     examples.unpersist()
     roots, nodes = [], []
 
@@ -427,7 +446,7 @@ def fit_main_text(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> Trees |
         nodes.append([0, 0.0, at, at, weight * node.prediction()])
         if node.subtreeDepth():
             split = node.split()
-            nodes[at][:2] = split.featureIndex(), split.threshold()
+            nodes[at][:2] = split.featureIndex(), cuts[split.featureIndex()][int(split.threshold())]
             nodes[at][2:4] = add(node.leftChild(), weight), add(node.rightChild(), weight)
         return at
 
