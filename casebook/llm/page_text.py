@@ -30,7 +30,7 @@ from casebook.llm.folds import sample_share
 
 # Bounds of the model: pages learned from, trees, and their depth.
 SAMPLE_PAGES = 300
-# Tasks that the learned pages are spread over.
+# Tasks that compose pages to learn from.
 LEARNING_TASKS = 12
 TREES = 40
 DEPTH = 5
@@ -206,7 +206,7 @@ def node_features(page: Page, leaning: np.ndarray) -> np.ndarray:
         ],
         axis=1,
     )
-    return np.concatenate([own, groups, above], axis=1)
+    return np.concatenate([own, groups, above, groups[up]], axis=1)
 
 
 class Trees(NamedTuple):
@@ -410,7 +410,10 @@ def fit_main_text(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> Trees |
     for token, pages_for, pages_against in tokens.agg(F.count_if("main"), F.count_if(~F.col("main"))).collect():
         if pages_for + pages_against >= TOKEN_PAGES:
             leaning[token] = np.log((pages_for + 0.5) / (pages_against + 0.5))
-    examples = spread.mapInArrow(_examples(leaning), "features array<double>, label double").persist()
+    examples = spread.mapInArrow(_examples(leaning), "features array<double>, label double")
+    # Every task that learns stores its own statistics for each level of each tree. The sample's size is
+    # bounded, whatever the number of pages, so one task can learn from it. Sorted, as splits depend on the order.
+    examples = examples.repartition(1).sortWithinPartitions("features", "label").persist()
     if not rows or examples.select("label").distinct().count() < 2:
         examples.unpersist()
         return None

@@ -349,6 +349,15 @@ def test_main_text_of_many_copies_of_few_pages(spark):
     assert page_text.extract_main_text(pages, trees).filter(F.col("text").contains("is told here")).count() == 3000
 
 
+def test_main_text_features_tell_what_an_element_lies_in():
+    """A heading right in an article, or in a notice within it."""
+    page = page_text.read_page("<article><h2>Title</h2><aside><h2>Title</h2></aside></article>")
+    features = page_text.node_features(page, np.zeros(page_text.TOKEN_HASHES))
+    groups = [[tag in group for group in page_text.TAG_GROUPS] for tag in ("article", "aside")]
+    inside = [features[i, -len(page_text.TAG_GROUPS) :].tolist() for i, tag in enumerate(page.tags) if tag == "h2"]
+    assert inside == groups
+
+
 def test_main_text_is_learned_in_one_task(spark, monkeypatch):
     """Each further task would store statistics of its own for every level of every tree."""
     monkeypatch.setattr(page_text, "TREES", 5)
